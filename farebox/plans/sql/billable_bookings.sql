@@ -1,0 +1,4 @@
+-- Published transport bookings whose greatest stored status text is '2'.
+SELECT p.ID, p.post_date
+FROM posts p JOIN ({eav_pivot}) w ON p.ID = w.post_id
+WHERE p.post_type = 'chbs_booking' AND p.post_status = 'publish' AND w.booking_status_id = '2'

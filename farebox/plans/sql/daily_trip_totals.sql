@@ -1,0 +1,5 @@
+-- Trips, Main Trip legs, amount and distance per service day.
+SELECT CAST(post_date AS DATE) AS service_day, count(*) AS trips,
+  count(*) FILTER (WHERE FORM_ID = '1044') AS main_trips,
+  CAST(sum(ORDER_TOTAL_AMOUNT) AS DECIMAL(22,2)) AS amount, CAST(sum(DISTANCE) AS DECIMAL(22,4)) AS distance
+FROM ({invoice_lines}) AS lines GROUP BY 1

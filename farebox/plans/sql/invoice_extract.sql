@@ -1,92 +1,4 @@
--- Invoice lines of billable bookings, written for DuckDB over the site tables.
--- Leg miles use integer arithmetic: with u = kilometres * 10000, tenths of a mile
--- rounded half away from zero are sign(u) * ((|u| * 125 + 100584) // 201168).
-WITH wide AS (
-  SELECT post_id,
-    max(CASE WHEN meta_key = 'chbs_form_element_field' THEN meta_value END) AS form,
-    max(CASE WHEN meta_key = 'chbs_booking_form_id' THEN meta_value END) AS form_id,
-    max(CASE WHEN meta_key = 'chbs_base_location_distance' THEN meta_value END) AS t_km1,
-    max(CASE WHEN meta_key = 'chbs_distance' THEN meta_value END) AS t_km2,
-    max(CASE WHEN meta_key = 'chbs_base_location_return_distance' THEN meta_value END) AS t_km3,
-    max(CASE WHEN meta_key = 'chbs_comment' THEN meta_value END) AS note,
-    max(CASE WHEN meta_key = 'chbs_price_delivery_value' THEN meta_value END) AS t_r1,
-    max(CASE WHEN meta_key = 'chbs_price_distance_value' THEN meta_value END) AS t_r2,
-    max(CASE WHEN meta_key = 'chbs_price_delivery_return_value' THEN meta_value END) AS t_r3,
-    max(CASE WHEN meta_key = 'chbs_price_initial_value' THEN meta_value END) AS t_fee,
-    max(CASE WHEN meta_key = 'chbs_price_round_value' THEN meta_value END) AS t_adj,
-    max(CASE WHEN meta_key = 'chbs_coordinate' THEN meta_value END) AS route,
-    max(CASE WHEN meta_key = 'chbs_booking_status_id' THEN meta_value END) AS status,
-    max(CASE WHEN meta_key = 'chbs_duration' THEN meta_value END) AS d2,
-    max(CASE WHEN meta_key = 'chbs_base_location_duration' THEN meta_value END) AS d1,
-    max(CASE WHEN meta_key = 'chbs_base_location_return_duration' THEN meta_value END) AS d3,
-    max(CASE WHEN meta_key = 'chbs_waypoint_duration' THEN meta_value END) AS dw
-  FROM postmeta
-  WHERE meta_key IN ('chbs_form_element_field', 'chbs_booking_form_id', 'chbs_base_location_distance',
-    'chbs_base_location_return_distance', 'chbs_distance', 'chbs_comment', 'chbs_price_delivery_value',
-    'chbs_price_delivery_return_value', 'chbs_price_initial_value', 'chbs_price_distance_value',
-    'chbs_price_distance_return_value', 'chbs_price_round_value', 'chbs_coordinate', 'chbs_booking_status_id',
-    'chbs_duration', 'chbs_base_location_duration', 'chbs_base_location_return_duration', 'chbs_waypoint_duration')
-  GROUP BY post_id
-),
-billable AS (
-  SELECT p.ID, p.post_date, w.*
-  FROM posts p JOIN wide w ON p.ID = w.post_id
-  WHERE p.post_type = 'chbs_booking' AND p.post_status = 'publish' AND w.status = '2'
-),
-nums AS (
-  SELECT *,
-    coalesce(round(CAST(nullif(regexp_extract(t_km1, '^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 4), 0) AS km1,
-    coalesce(round(CAST(nullif(regexp_extract(t_km2, '^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 4), 0) AS km2,
-    coalesce(round(CAST(nullif(regexp_extract(t_km3, '^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 4), 0) AS km3,
-    coalesce(round(CAST(nullif(regexp_extract(t_r1, '^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 4), 0) AS r1,
-    coalesce(round(CAST(nullif(regexp_extract(t_r2, '^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 4), 0) AS r2,
-    coalesce(round(CAST(nullif(regexp_extract(t_r3, '^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 4), 0) AS r3,
-    coalesce(round(CAST(nullif(regexp_extract(t_fee, '^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 4), 0) AS fee,
-    coalesce(round(CAST(nullif(regexp_extract(t_adj, '^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))', 1), '') AS DECIMAL(38,10)), 4), 0) AS adj
-  FROM billable
-),
-miles AS (
-  SELECT *,
-    CAST(sign(km1) * ((abs(CAST(km1 * 10000 AS HUGEINT)) * 125 + 100584) // 201168) AS DECIMAL(18,0)) / 10 AS mi1,
-    CAST(sign(km2) * ((abs(CAST(km2 * 10000 AS HUGEINT)) * 125 + 100584) // 201168) AS DECIMAL(18,0)) / 10 AS mi2,
-    CAST(sign(km3) * ((abs(CAST(km3 * 10000 AS HUGEINT)) * 125 + 100584) // 201168) AS DECIMAL(18,0)) / 10 AS mi3
-  FROM nums
-),
-priced AS (
-  SELECT *,
-    CAST(CAST(mi1 AS DECIMAL(12,1)) * r1 AS DECIMAL(30,6)) AS x1,
-    CAST(CAST(mi2 AS DECIMAL(12,1)) * r2 AS DECIMAL(30,6)) AS x2,
-    CAST(CAST(mi3 AS DECIMAL(12,1)) * r3 AS DECIMAL(30,6)) AS x3
-  FROM miles
-)
-SELECT
-  ID,
-  strftime(post_date, '%m/%d/%Y') AS Date_of_Service,
-  strftime(post_date, '%I:%M %p') AS Time_of_Service,
-  CASE WHEN form IS NULL OR form = 'a:0:{}' THEN ''
-       ELSE trim(split_part(split_part(form, '";}i:1;a:12:', 1), '"', -1) || ' ' ||
-                 split_part(split_part(form, '";}i:2;a:12:', 1), '"', -1), ' ') END AS Patient_Name,
-  CASE WHEN form IS NULL OR form = 'a:0:{}' THEN ''
-       ELSE split_part(split_part(form, '";}i:3;a:12:', 1), '"', -1) END AS dob_value,
-  CASE WHEN form IS NULL OR form = 'a:0:{}' THEN ''
-       ELSE split_part(split_part(form, '";}i:4;a:12:', 1), '"', -1) END AS CSN_MRN,
-  form_id AS FORM_ID,
-  CASE form_id WHEN '1806' THEN 'LH Wheelchair' WHEN '1882' THEN 'LH Stretcher'
-    WHEN '1933' THEN 'LH Bariatric Wheelchair' WHEN '1934' THEN 'LH Bariatric Stretcher'
-    WHEN '1044' THEN 'Main Trip' ELSE 'Unknown Form ' || coalesce(form_id, '') END AS LEVEL_OF_SERVICE,
-  coalesce(split_part(split_part(split_part(route, 'i:0;a:5:', -1), '";s:8:', 1), '"', -1), '') AS PICKUP_LOCATION,
-  coalesce(split_part(split_part(split_part(route, 'i:1;a:5:', -1), '";s:8:', 1), '"', -1), '') AS DROPOFF_LOCATION,
-  CAST(km1 + km3 AS DECIMAL(13,4)) AS Miles,
-  coalesce(note, '') AS NOTES,
-  '' AS WAIT_TIME,
-  CAST(round(fee + round(x1, 2) + round(x2, 2) + round(x3, 2) + adj, 2) AS DECIMAL(12,2)) AS ORDER_TOTAL_AMOUNT,
-  CAST(mi1 + mi2 + mi3 AS DECIMAL(12,4)) AS DISTANCE,
-  CAST((CASE WHEN regexp_full_match(coalesce(d1, ''), '[0-9]+') THEN CAST(d1 AS BIGINT) ELSE 0 END
-      + CASE WHEN regexp_full_match(coalesce(d2, ''), '[0-9]+') THEN CAST(d2 AS BIGINT) ELSE 0 END
-      + CASE WHEN regexp_full_match(coalesce(d3, ''), '[0-9]+') THEN CAST(d3 AS BIGINT) ELSE 0 END
-      + CASE WHEN regexp_full_match(coalesce(dw, ''), '[0-9]+') THEN CAST(dw AS BIGINT) ELSE 0 END) // 60 AS VARCHAR)
-    || ':' || lpad(CAST((CASE WHEN regexp_full_match(coalesce(d1, ''), '[0-9]+') THEN CAST(d1 AS BIGINT) ELSE 0 END
-      + CASE WHEN regexp_full_match(coalesce(d2, ''), '[0-9]+') THEN CAST(d2 AS BIGINT) ELSE 0 END
-      + CASE WHEN regexp_full_match(coalesce(d3, ''), '[0-9]+') THEN CAST(d3 AS BIGINT) ELSE 0 END
-      + CASE WHEN regexp_full_match(coalesce(dw, ''), '[0-9]+') THEN CAST(dw AS BIGINT) ELSE 0 END) % 60 AS VARCHAR), 2, '0') AS DURATION
-FROM priced
+-- The 16 invoice columns, without the service timestamp.
+SELECT ID, Date_of_Service, Time_of_Service, Patient_Name, dob_value, CSN_MRN, FORM_ID, LEVEL_OF_SERVICE,
+  PICKUP_LOCATION, DROPOFF_LOCATION, Miles, NOTES, WAIT_TIME, ORDER_TOTAL_AMOUNT, DISTANCE, DURATION
+FROM ({invoice_lines}) AS lines

@@ -1,0 +1,6 @@
+-- Trips, amount and first and last service per patient triple as written.
+SELECT Patient_Name, dob_value, CSN_MRN, count(*) AS trips, CAST(sum(ORDER_TOTAL_AMOUNT) AS DECIMAL(22,2)) AS amount,
+  min(post_date) AS first_service, max(post_date) AS last_service
+FROM ({invoice_lines}) AS lines
+WHERE NOT (Patient_Name = '' AND dob_value = '' AND CSN_MRN = '')
+GROUP BY 1, 2, 3

@@ -1,0 +1,6 @@
+-- Billing period totals from the invoice lines, Main Trip and unreadable forms left out.
+SELECT count(*) AS Trip_Count, CAST(sum(ORDER_TOTAL_AMOUNT) AS DECIMAL(22,2)) AS Biweekly_Order_Total,
+  CAST(sum(DISTANCE) AS DECIMAL(22,4)) AS Biweekly_Distance_Total
+FROM ({invoice_lines}) AS lines
+WHERE CAST(post_date AS DATE) BETWEEN DATE '2026-06-16' AND DATE '2026-06-30'
+  AND TRY_CAST(trim(FORM_ID) AS INTEGER) IS NOT NULL AND TRY_CAST(trim(FORM_ID) AS INTEGER) <> 1044

@@ -1,0 +1,4 @@
+-- Trips, amount and distance per pickup and dropoff pair.
+SELECT PICKUP_LOCATION, DROPOFF_LOCATION, count(*) AS trips,
+  CAST(sum(ORDER_TOTAL_AMOUNT) AS DECIMAL(22,2)) AS amount, CAST(sum(DISTANCE) AS DECIMAL(22,4)) AS distance
+FROM ({invoice_lines}) AS lines GROUP BY 1, 2

@@ -36,9 +36,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder; a fresh local folder only in local mode."""
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if base:
-        return base
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-"))
