@@ -84,7 +84,7 @@ def run_tsv_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tsv_to_csv_lines(lines: DataFrame) -> DataFrame:
     """Each tab-separated line as a CSV record: same fields, CSV quoting; '' becomes '""'."""
     fields = F.split(F.col("line"), "\t", -1)
-    joined = F.array_join(F.transform(fields, csv_field), ",")
+    joined = F.array_join(F.transform(fields, lambda f: csv_field(f)), ",")
     return lines.select("export_file", "line_no", F.when(F.col("line") == "", F.lit('""')).otherwise(joined).alias("csv_line"))
 
 
