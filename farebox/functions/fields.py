@@ -20,8 +20,8 @@ EMPTY_ARRAY = "a:0:{}"
 
 # Longest leading number: optional spaces, a sign, digits with an optional fraction, and an
 # optional exponent.  Group 1 is the number without the spaces.
+# An exponent without digits ('5e') is not matched: the optional group backtracks.
 _NUMBER_PREFIX = r"^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-_NUMBER_PREFIX_NO_EXP = r"^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
 
 # A plain decimal: sign, digits, optional fraction; nothing else, no spaces.
 PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -43,9 +43,7 @@ def numeric_prefix(text: Column) -> Column:
     is rounded half away from zero to four places; 10^8 or more raises an error rather
     than silently billing a wrong amount.
     """
-    with_exp = F.regexp_extract(text, _NUMBER_PREFIX, 1)
-    # An exponent without digits after it ('5e') is not part of the number.
-    number = F.when(with_exp == "", F.regexp_extract(text, _NUMBER_PREFIX_NO_EXP, 1)).otherwise(with_exp)
+    number = F.regexp_extract(text, _NUMBER_PREFIX, 1)
     exact = F.when(number != "", number.try_cast("decimal(38,10)"))
     rounded = F.round(exact, 4)
     too_big = F.abs(rounded) >= F.lit(Decimal("100000000"))

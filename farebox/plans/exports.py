@@ -20,9 +20,8 @@ from farebox.plans import reporting
 from farebox.plans.invoice import INVOICE_COLUMNS, invoice_extract, load_inputs
 from farebox.plans.reporting import PERIOD_END, PERIOD_START
 from farebox.plans.users import recent_records
-from farebox.schemas import EXTRACT_FIELDS
 from farebox.session import run_dir
-from farebox.sources.csv_files import csv_sink, read_by_header, read_records, write_lines
+from farebox.sources.csv_files import csv_sink, read_by_header, read_csv_text
 from farebox.sources.tables import read_table
 
 
@@ -41,7 +40,7 @@ def export_invoice_csv(spark: SparkSession, tables_dir: str, base: str, first=No
 def run_invoice_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the invoice extract and return the records as a reader sees them."""
     path, _ = export_invoice_csv(spark, tables_dir, run_dir(spark, "invoice-export"))
-    return read_text_fields(spark, path, INVOICE_COLUMNS).select(*INVOICE_COLUMNS)
+    return read_csv_text(spark, path, INVOICE_COLUMNS)
 
 
 def wall_time_text(ts) -> F.Column:
@@ -208,8 +207,8 @@ def billing_cycle(spark: SparkSession, tables_dir: str, base: str, start=PERIOD_
     content and never needs an earlier partial result removed.
     """
     export_path, _ = export_invoice_csv(spark, tables_dir, f"{base}/export", start, end)
-    lines = read_by_header(spark, export_path, EXTRACT_FIELDS, empty_as_text=True)
-    converted = reporting.convert_lines(lines, keep=["source_file", "position"])
+    lines = read_csv_text(spark, export_path, INVOICE_COLUMNS)
+    converted = reporting.convert_lines(lines)
     table = reporting.reload_reporting_table(
         converted, f"{base}/pct_dump", f"{base}/pct_dump_quarantine", f"{base}/staging"
     )

@@ -33,7 +33,4 @@ def sf001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    odd = data_root / "odd"
-    if not odd.exists():
-        odd = data_root.parent / "odd"
-    return str(odd)
+    return str(data_root / "odd")
