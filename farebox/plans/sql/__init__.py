@@ -1,7 +1,8 @@
 """Reference SQL for DuckDB over the site tables, used to test the Spark plans.
 
 Each ``<name>.sql`` states what the query of that name returns.  Placeholders name
-shared parts: ``{invoice_lines}``, ``{eav_pivot}`` and ``{booking_keys}``.
+shared parts: ``{invoice_lines}``, ``{eav_pivot}``, ``{billable_bookings}`` and ``{booking_keys}``;
+literal braces are doubled.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ def names() -> list[str]:
 def reference_sql(name: str) -> str:
     """The DuckDB statement for ``name`` with its shared parts filled in."""
     keys = ", ".join(f"'{k}'" for k in booking_keys())
+    pivot = (_HERE / "eav_pivot.sql").read_text().format(booking_keys=keys)
     parts = {
         "booking_keys": keys,
-        "eav_pivot": (_HERE / "eav_pivot.sql").read_text().format(booking_keys=keys),
+        "eav_pivot": pivot,
         "invoice_lines": (_HERE / "invoice_lines.sql").read_text(),
+        "billable_bookings": (_HERE / "billable_bookings.sql").read_text().format(eav_pivot=pivot),
     }
     text = (_HERE / f"{name}.sql").read_text()
     return text if name == "invoice_lines" else text.format(**parts)

@@ -1,0 +1,3 @@
+-- Every post header joined to its pivoted attributes.
+SELECT p.ID, p.post_date, p.post_type, p.post_status, w.* EXCLUDE (post_id)
+FROM posts p JOIN ({eav_pivot}) w ON p.ID = w.post_id

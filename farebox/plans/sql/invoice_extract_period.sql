@@ -1,0 +1,5 @@
+-- Invoice lines of service days 2025-05-02 to 2025-05-15, whole last day included.
+SELECT ID, Date_of_Service, Time_of_Service, Patient_Name, dob_value, CSN_MRN, FORM_ID, LEVEL_OF_SERVICE,
+  PICKUP_LOCATION, DROPOFF_LOCATION, Miles, NOTES, WAIT_TIME, ORDER_TOTAL_AMOUNT, DISTANCE, DURATION
+FROM ({invoice_lines}) AS lines
+WHERE post_date >= TIMESTAMP '2025-05-02 00:00:00' AND post_date < TIMESTAMP '2025-05-16 00:00:00'

@@ -1,0 +1,5 @@
+-- Billable bookings of 2026-06-16..30 saved again at or after 2026-07-01 00:00.
+SELECT b.ID, b.post_date, p.post_modified
+FROM ({billable_bookings}) b JOIN posts p ON p.ID = b.ID
+WHERE b.post_date >= TIMESTAMP '2026-06-16 00:00:00' AND b.post_date < TIMESTAMP '2026-07-01 00:00:00'
+  AND p.post_modified >= TIMESTAMP '2026-07-01 00:00:00'

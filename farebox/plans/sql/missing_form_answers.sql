@@ -1,0 +1,4 @@
+-- Billable bookings whose form answers are absent or the empty array.
+SELECT b.ID, CASE WHEN w.form_element_field IS NULL THEN 'absent' ELSE 'empty' END AS reason
+FROM ({billable_bookings}) b JOIN ({eav_pivot}) w ON b.ID = w.post_id
+WHERE w.form_element_field IS NULL OR w.form_element_field = 'a:0:{{}}'

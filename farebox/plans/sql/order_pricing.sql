@@ -1,0 +1,2 @@
+-- Miles, order total and route distance of every billable booking.
+SELECT ID, Miles, ORDER_TOTAL_AMOUNT, DISTANCE FROM ({invoice_lines}) AS lines

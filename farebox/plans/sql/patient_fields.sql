@@ -1,0 +1,2 @@
+-- Patient name, date of birth and record number of every billable booking.
+SELECT ID, Patient_Name, dob_value, CSN_MRN FROM ({invoice_lines}) AS lines

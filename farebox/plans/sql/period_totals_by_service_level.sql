@@ -1,0 +1,6 @@
+-- Trips, amount and distance per level of service for 2026-06-16..30.
+SELECT LEVEL_OF_SERVICE, count(*) AS Trip_Count, CAST(sum(ORDER_TOTAL_AMOUNT) AS DECIMAL(22,2)) AS Order_Total,
+  CAST(sum(DISTANCE) AS DECIMAL(22,4)) AS Distance_Total
+FROM ({invoice_lines}) AS lines
+WHERE CAST(post_date AS DATE) BETWEEN DATE '2026-06-16' AND DATE '2026-06-30'
+GROUP BY 1

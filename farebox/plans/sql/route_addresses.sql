@@ -1,0 +1,2 @@
+-- Pickup and dropoff addresses of every billable booking.
+SELECT ID, PICKUP_LOCATION, DROPOFF_LOCATION FROM ({invoice_lines}) AS lines

@@ -1,0 +1,11 @@
+-- Totals per half-month period, Main Trip and unreadable forms left out.
+SELECT
+  CASE WHEN day(CAST(post_date AS DATE)) <= 15 THEN date_trunc('month', post_date)::DATE
+       ELSE (date_trunc('month', post_date) + INTERVAL 15 DAY)::DATE END AS period_start,
+  CASE WHEN day(CAST(post_date AS DATE)) <= 15 THEN (date_trunc('month', post_date) + INTERVAL 14 DAY)::DATE
+       ELSE last_day(CAST(post_date AS DATE)) END AS period_end,
+  count(*) AS Trip_Count, CAST(sum(ORDER_TOTAL_AMOUNT) AS DECIMAL(22,2)) AS Order_Total,
+  CAST(sum(DISTANCE) AS DECIMAL(22,4)) AS Distance_Total
+FROM ({invoice_lines}) AS lines
+WHERE TRY_CAST(trim(FORM_ID) AS INTEGER) IS NOT NULL AND TRY_CAST(trim(FORM_ID) AS INTEGER) <> 1044
+GROUP BY 1, 2

@@ -1,0 +1,2 @@
+-- Service code and its level of service for every billable booking.
+SELECT ID, FORM_ID, LEVEL_OF_SERVICE FROM ({invoice_lines}) AS lines

@@ -1,0 +1,7 @@
+-- The twenty pickup places with the most invoiced trips, ties by name.
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, PICKUP_LOCATION) AS INTEGER) AS place, PICKUP_LOCATION,
+  count(*) AS trips, CAST(sum(ORDER_TOTAL_AMOUNT) AS DECIMAL(22,2)) AS amount
+FROM ({invoice_lines}) AS lines
+GROUP BY PICKUP_LOCATION
+ORDER BY trips DESC, PICKUP_LOCATION
+LIMIT 20

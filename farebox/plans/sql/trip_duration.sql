@@ -1,0 +1,2 @@
+-- Total minutes and their H:MM text for every billable booking.
+SELECT ID, total_minutes AS DURATION_MINUTES, DURATION FROM ({invoice_lines}) AS lines
