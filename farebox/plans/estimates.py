@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import fields as fx
 from farebox.plans.invoice import INVOICE_COLUMNS, invoice_extract, load_inputs
+from farebox.session import shared_dir
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +53,7 @@ def run_approx_top_pickup_addresses(spark: SparkSession, tables_dir: str, min_sh
     place and task), so the reported share carries no estimation error.  The grouped
     counts are checkpointed once and the total is summed from them.
     """
+    shared_dir(spark)
     counts = _lines(spark, tables_dir).groupBy("PICKUP_LOCATION").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum("n")).first()[0] or 0
