@@ -104,21 +104,27 @@ def status_raises(rows: DataFrame, prior: DataFrame) -> DataFrame:
     return raised.select("post_id", "meta_id", F.coalesce(before, F.col("prior")).alias("previous"), "status")
 
 
-def start_status_feed(meta: DataFrame, feed: str, state: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Append a change row whenever a stored status raises a booking's effective status."""
+def start_status_feed(
+    meta: DataFrame, feed: str, state: str, checkpoint: str, trigger_once: bool = True, buckets: int = 64
+) -> StreamingQuery:
+    """Append a change row whenever a stored status raises a booking's effective status.
+
+    The effective status per post is kept in hash buckets of post_id; a batch reads and
+    rewrites only the buckets of the posts it carries.
+    """
     rows = meta.where((F.col("meta_key") == "chbs_booking_status_id") & F.col("meta_value").isNotNull()).select(
         "post_id", "meta_id", F.col("meta_value").alias("status")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if logs.batch_done(spark, feed, batch_id) and logs.batch_done(spark, state, batch_id, "v-"):
+        if logs.batch_done(spark, feed, batch_id) and logs.bucketed_done(spark, state, batch_id):
             return
-        prior = logs.snapshot_before(spark, state, batch_id, STATUS_STATE)
-        raises = status_raises(batch, prior)
-        logs.append_batch(raises, feed, batch_id)
+        touched = sorted(r[0] for r in batch.select(logs.bucket_of([F.col("post_id")], buckets)).distinct().collect())
+        prior = logs.read_buckets(spark, state, batch_id, STATUS_STATE, touched)
+        logs.append_batch(status_raises(batch, prior), feed, batch_id)
         new_state = prior.unionByName(batch.select("post_id", "status")).groupBy("post_id").agg(F.max("status").alias("status"))
-        logs.write_snapshot(new_state, state, batch_id)
+        logs.write_buckets(new_state.withColumn("bucket", logs.bucket_of([F.col("post_id")], buckets)), state, batch_id, touched)
 
     return _start(rows, handle, checkpoint, trigger_once)
 
@@ -240,57 +246,88 @@ def day_totals(lines: DataFrame) -> DataFrame:
 
 
 def start_invoice_stream(
-    posts: DataFrame, meta: DataFrame, work: str, checkpoint: str, trigger_once: bool = True
+    posts: DataFrame, meta: DataFrame, work: str, checkpoint: str, trigger_once: bool = True, buckets: int = 64
 ) -> StreamingQuery:
     """Maintain invoice lines and per-day totals as headers and attributes change.
 
-    Per batch: new header and attribute snapshots are written; the lines of the posts
-    touched by the batch are recomputed from them (a booking that stops being billable
-    loses its line); then the day totals of every day a touched line left or entered
-    are recomputed from the new lines.  Snapshots are keyed by batch id, so a replayed
-    batch rebuilds exactly the same versions.
+    State (current headers, attribute maxima, invoice lines, day totals) is kept in
+    hash buckets of its key.  Per batch, only the buckets of the posts and days it
+    touches are read and rewritten: headers are replaced, attribute maxima merged, the
+    lines of touched posts recomputed (a booking that stops being billable loses its
+    line), and the totals of every day a touched line left or entered recomputed.  All
+    writes are keyed by batch id, so a replayed batch rebuilds the same versions.
     """
     headers_base, pivot_base = f"{work}/headers", f"{work}/pivot"
     lines_base, days_base = f"{work}/lines", f"{work}/days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if logs.batch_done(spark, days_base, batch_id, "v-"):
+        if logs.bucketed_done(spark, days_base, batch_id):
+            return
+        batch = batch.withColumn("bucket", logs.bucket_of([F.col("ID")], buckets))
+        touched_buckets = sorted(r[0] for r in batch.select("bucket").distinct().collect())
+        if not touched_buckets:
             return
-        old_headers = logs.snapshot_before(spark, headers_base, batch_id, HEADER_SCHEMA)
-        old_pivot = logs.snapshot_before(spark, pivot_base, batch_id, PIVOT_SCHEMA)
-        old_lines = logs.snapshot_before(spark, lines_base, batch_id, LINE_SCHEMA)
-        old_days = logs.snapshot_before(spark, days_base, batch_id, DAY_SCHEMA)
+
+        def state(base, schema):
+            rows = logs.read_buckets(spark, base, batch_id, schema, touched_buckets)
+            return rows
 
         new_h = batch.where(F.col("kind") == "h").select(*HEADER_SCHEMA.names)
-        headers = old_headers.join(new_h.select("ID"), "ID", "left_anti").unionByName(new_h)
+        headers = state(headers_base, HEADER_SCHEMA).join(new_h.select("ID"), "ID", "left_anti").unionByName(new_h)
         delta = batch.where(F.col("kind") == "m").groupBy(F.col("ID").alias("post_id")).agg(*_pivot_columns())
-        pivot = old_pivot.unionByName(delta).groupBy("post_id").agg(*[F.max(a).alias(a) for a in BOOKING_ATTRIBUTES])
-        logs.write_snapshot(headers, headers_base, batch_id)
-        logs.write_snapshot(pivot, pivot_base, batch_id)
-        headers = logs.latest_snapshot(spark, headers_base, HEADER_SCHEMA)
-        pivot = logs.latest_snapshot(spark, pivot_base, PIVOT_SCHEMA)
+        pivot = state(pivot_base, PIVOT_SCHEMA).unionByName(delta).groupBy("post_id").agg(
+            *[F.max(a).alias(a) for a in BOOKING_ATTRIBUTES]
+        )
+        logs.write_buckets(headers.withColumn("bucket", logs.bucket_of([F.col("ID")], buckets)), headers_base, batch_id, touched_buckets)
+        logs.write_buckets(pivot.withColumn("bucket", logs.bucket_of([F.col("post_id")], buckets)), pivot_base, batch_id, touched_buckets)
+        headers = logs.read_buckets(spark, headers_base, batch_id + 1, HEADER_SCHEMA, touched_buckets)
+        pivot = logs.read_buckets(spark, pivot_base, batch_id + 1, PIVOT_SCHEMA, touched_buckets)
 
         touched = batch.select("ID").distinct()
         billable = published_bookings(headers.join(touched, "ID")).join(
             pivot.where(F.col("booking_status_id") == BILLABLE_STATUS), F.col("ID") == F.col("post_id")
         ).drop("post_id")
         fresh = invoice_lines(billable, keep=["post_date"]).withColumn("service_day", fx.day_of(F.col("post_date"))).drop("post_date")
+        old_lines = state(lines_base, LINE_SCHEMA)
         lines = old_lines.join(touched, "ID", "left_anti").unionByName(fresh)
-        logs.write_snapshot(lines, lines_base, batch_id)
-        lines = logs.latest_snapshot(spark, lines_base, LINE_SCHEMA)
-
-        days = old_lines.join(touched, "ID").select("service_day").unionByName(fresh.select("service_day")).distinct()
-        recomputed = day_totals(lines.join(days, "service_day"))
-        kept_days = old_days.join(days, "service_day", "left_anti")
-        logs.write_snapshot(kept_days.unionByName(recomputed), days_base, batch_id)
+        logs.write_buckets(lines.withColumn("bucket", logs.bucket_of([F.col("ID")], buckets)), lines_base, batch_id, touched_buckets)
+
+        # Day totals are additive: take out the touched posts' old lines, add their new ones.
+        leaving = day_totals(old_lines.join(touched, "ID"))
+        entering = day_totals(fresh)
+        changed = leaving.select("service_day").unionByName(entering.select("service_day")).distinct()
+        changed = changed.withColumn("bucket", logs.bucket_of([F.col("service_day")], buckets))
+        day_buckets = sorted(r[0] for r in changed.select("bucket").distinct().collect())
+        if not day_buckets:
+            logs.write_buckets(spark.createDataFrame([], T.StructType(DAY_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])), days_base, batch_id, [])
+            return
+        negated = leaving.select(
+            "service_day", (-F.col("trips")).alias("trips"), (-F.col("main_trips")).alias("main_trips"),
+            (-F.col("amount")).alias("amount"), (-F.col("distance")).alias("distance"),
+        )
+        current = logs.read_buckets(spark, days_base, batch_id, DAY_SCHEMA, day_buckets)
+        merged = (
+            current.unionByName(entering)
+            .unionByName(negated)
+            .groupBy("service_day")
+            .agg(
+                F.sum("trips").alias("trips"),
+                F.sum("main_trips").alias("main_trips"),
+                F.sum("amount").cast("decimal(22,2)").alias("amount"),
+                F.sum("distance").cast("decimal(22,4)").alias("distance"),
+            )
+            .where(F.col("trips") > 0)
+        )
+        new_days = merged.withColumn("bucket", logs.bucket_of([F.col("service_day")], buckets))
+        logs.write_buckets(new_days, days_base, batch_id, day_buckets)
 
     return _start(change_events(posts, meta), handle, checkpoint, trigger_once)
 
 
 def current_invoice_lines(spark: SparkSession, work: str) -> DataFrame:
-    return logs.latest_snapshot(spark, f"{work}/lines", LINE_SCHEMA).select(*INVOICE_COLUMNS)
+    return logs.read_buckets(spark, f"{work}/lines", 1 << 62, LINE_SCHEMA).select(*INVOICE_COLUMNS)
 
 
 def current_day_totals(spark: SparkSession, work: str) -> DataFrame:
-    return logs.latest_snapshot(spark, f"{work}/days", DAY_SCHEMA)
+    return logs.read_buckets(spark, f"{work}/days", 1 << 62, DAY_SCHEMA)

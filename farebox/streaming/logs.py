@@ -75,3 +75,102 @@ def snapshot_before(spark: SparkSession, base: str, batch_id: int, schema) -> Da
 
 def latest_snapshot(spark: SparkSession, base: str, schema) -> DataFrame:
     return snapshot_before(spark, base, 1 << 62, schema)
+
+
+# ---- bucketed snapshots -----------------------------------------------------------------
+#
+# Large state is split into hash buckets of its key.  A batch rewrites only the buckets
+# its rows touch: it writes them, partitioned by bucket, into a new version folder and
+# then lists the touched buckets in ``_buckets`` (the version counts as finished only
+# once that list exists).  A bucket's current data is its folder in the newest version
+# that touched it; a touched bucket without a folder there is empty.
+
+BUCKET_LIST = "_buckets"
+
+
+def bucket_of(key_cols, buckets: int):
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int")
+
+
+def _bucket_versions(spark: SparkSession, base: str, before: int) -> dict[int, str | None]:
+    """Bucket -> folder of its newest data written by a batch before ``before``
+    (None when that batch left the bucket empty)."""
+    from farebox.sources.store import exists
+
+    fs, jpath, jvm = _fs(spark, base)
+    if not fs.exists(jpath):
+        return {}
+    found: dict[int, str | None] = {}
+    done: set[int] = set()
+    for status in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("v-")):
+            continue
+        batch = int(name[2:].split("-")[0])
+        folder = f"{base.rstrip('/')}/{name}"
+        if batch >= before or batch in done or not exists(spark, f"{folder}/{BUCKET_LIST}"):
+            continue
+        done.add(batch)
+        listed = _read_small(spark, f"{folder}/{BUCKET_LIST}")
+        for token in listed.split():
+            b = int(token)
+            path = f"{folder}/bucket={b}"
+            found[b] = path if exists(spark, path) else None
+    return found
+
+
+def _read_small(spark: SparkSession, path: str) -> str:
+    fs, jpath, jvm = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def read_buckets(spark: SparkSession, base: str, before: int, schema, buckets: list[int] | None = None) -> DataFrame:
+    """Current rows of the given buckets (all when None) as of batch ``before``."""
+    versions = _bucket_versions(spark, base, before)
+    wanted = versions if buckets is None else {b: versions.get(b) for b in buckets}
+    paths = sorted(p for p in wanted.values() if p)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_buckets(df: DataFrame, base: str, batch_id: int, buckets: list[int], bucket_col: str = "bucket") -> None:
+    """Write the new rows of ``buckets`` (``df`` holds exactly those, with ``bucket_col``)
+    as the version of ``batch_id`` unless that version is already finished."""
+    from farebox.sources.store import exists, write_text_file
+
+    spark = df.sparkSession
+    fs, jpath, jvm = _fs(spark, base)
+    if fs.exists(jpath):
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith(f"v-{batch_id:012d}-") and exists(spark, f"{base.rstrip('/')}/{name}/{BUCKET_LIST}"):
+                return
+    folder = _folder(base, "v-", batch_id)
+    df.write.partitionBy(bucket_col).parquet(folder)
+    write_text_file(spark, f"{folder}/{BUCKET_LIST}", "\n".join(str(b) for b in sorted(buckets)) + "\n")
+
+
+def bucketed_done(spark: SparkSession, base: str, batch_id: int) -> bool:
+    from farebox.sources.store import exists
+
+    fs, jpath, _ = _fs(spark, base)
+    if not fs.exists(jpath):
+        return False
+    return any(
+        s.getPath().getName().startswith(f"v-{batch_id:012d}-")
+        and exists(spark, f"{base.rstrip('/')}/{s.getPath().getName()}/{BUCKET_LIST}")
+        for s in fs.listStatus(jpath)
+    )
