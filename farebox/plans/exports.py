@@ -11,7 +11,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
@@ -53,8 +52,9 @@ def wall_time_text(ts) -> F.Column:
 def run_recent_records_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample export: newest users since 2026 as one CSV file, newest first."""
     rows = recent_records(read_table(spark, tables_dir, "site_users"))
-    text = rows.select(F.col("id"), F.col("email"), wall_time_text(F.col("created_at")).alias("created_at"), F.col("created_at").alias("_ts"))
-    path, _ = csv_sink(text.drop("_ts"), run_dir(spark, "recent-records"), single_file=True)
+    text = rows.select(F.col("id"), F.col("email"), wall_time_text(F.col("created_at")).alias("created_at"))
+    # The fixed-width wall-time text sorts like the timestamp it renders.
+    path, _ = csv_sink(text, run_dir(spark, "recent-records"), single_file=True, order_by=[F.desc("created_at")])
     back = read_text_fields(spark, path, ["id", "email", "created_at"])
     return back.orderBy("position").select("id", "email", "created_at")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import fields as fx
-from farebox.operators.eav import BOOKING_ATTRIBUTES, attribute_map, attribute_max_text, booking_keys, eav_pivot
+from farebox.operators.eav import attribute_map, attribute_max_text, booking_keys, eav_pivot
 from farebox.plans.invoice import BILLABLE_STATUS, BOOKING_TYPE, billable_attributes, in_day_range, published_bookings
 from farebox.plans.reporting import PERIOD_END, PERIOD_START
 from farebox.sources.tables import read_table
@@ -169,5 +169,3 @@ def run_late_changed_bookings(
         "ID", "post_date", "post_modified"
     )
 
-
-__all__ = [n for n in dir() if n.startswith("run_")] + ["BOOKING_ATTRIBUTES"]
