@@ -169,3 +169,15 @@ def run_late_changed_bookings(
         "ID", "post_date", "post_modified"
     )
 
+
+
+def run_bookings_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published bookings per effective status (greatest stored text, NULL when none is
+    stored), counting those without any booking attribute apart, and whether it bills."""
+    posts = published_bookings(read_table(spark, tables_dir, "posts")).select("ID")
+    wide = eav_pivot(_meta(spark, tables_dir), ["booking_status_id"])
+    joined = posts.join(wide, posts.ID == wide.post_id, "left")
+    return joined.groupBy(F.col("booking_status_id").alias("status")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(F.col("post_id").isNull()).alias("without_attributes"),
+    ).select("status", "bookings", "without_attributes", F.coalesce(F.col("status") == BILLABLE_STATUS, F.lit(False)).alias("billable"))

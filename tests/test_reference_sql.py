@@ -37,6 +37,7 @@ JOBS = {
     "period_totals_by_service_level": reports.run_period_totals_by_service_level,
     "semi_monthly_totals": reports.run_semi_monthly_totals,
     "top_pickup_locations": reports.run_top_pickup_locations,
+    "bookings_by_status": quality.run_bookings_by_status,
     "shared_emails": users.run_shared_emails,
 }
 
