@@ -10,11 +10,12 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from farebox.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from farebox.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=8, app="farebox-tests")
     session.sparkContext.setLogLevel("ERROR")
     yield session

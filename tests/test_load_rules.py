@@ -8,6 +8,7 @@ from decimal import Decimal
 from farebox.plans import reporting
 from farebox.schemas import EXTRACT_FIELDS
 
+# A made-up extract line: the patient, record number and places are invented.
 GOOD = {
     "ID": "101", "Date_of_Service": "06/16/2026", "Time_of_Service": "12:05 AM", "Patient_Name": "Zoë Sample",
     "dob_value": "01/02/1950", "CSN_MRN": "M1", "FORM_ID": "1806", "LEVEL_OF_SERVICE": "LH Wheelchair",
