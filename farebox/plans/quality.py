@@ -165,7 +165,9 @@ def run_late_changed_bookings(
     cutoff = cutoff or dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     posts = read_table(spark, tables_dir, "posts").where(in_day_range("post_date", start, end))
     billable = billable_attributes(posts, _meta(spark, tables_dir))
-    return billable.where(F.col("post_modified") >= F.lit(cutoff).cast("timestamp_ntz")).select(
+    # A text literal cast to timestamp_ntz is read as wall time, whatever the session zone.
+    bound = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return billable.where(F.col("post_modified") >= bound).select(
         "ID", "post_date", "post_modified"
     )
 
