@@ -87,13 +87,13 @@ def tsv_to_csv_lines(lines: DataFrame) -> DataFrame:
     return lines.select("export_file", "line_no", F.when(F.col("line") == "", F.lit('""')).otherwise(joined).alias("csv_line"))
 
 
-def write_csv_per_file(csv_lines: DataFrame, path: str) -> dict[str, int]:
-    """Write one CSV file per export_file, lines in order; returns records per file.
+def write_csv_per_file(csv_lines: DataFrame, path: str) -> DataFrame:
+    """Write one CSV file per export_file, lines in order; returns records per file
+    (``export_file``, ``records``, header included) as a lazy DataFrame.
 
     Each file is one unit of output, so its lines meet in one task: the repartition is
     by file, and lines are sorted by number inside it.
     """
-    counts = {r["export_file"]: r["n"] for r in csv_lines.groupBy("export_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     (
         csv_lines.repartition("export_file")
         .sortWithinPartitions("export_file", "line_no")
@@ -102,7 +102,7 @@ def write_csv_per_file(csv_lines: DataFrame, path: str) -> dict[str, int]:
         .option("lineSep", "\n")
         .text(path)
     )
-    return counts
+    return csv_lines.groupBy("export_file").agg(F.count(F.lit(1)).alias("records"))
 
 
 def run_tsv_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
