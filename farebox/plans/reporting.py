@@ -307,3 +307,22 @@ def run_upload_out_of_period_lines(spark: SparkSession, tables_dir: str) -> Data
         | ~F.col("Date_of_Service").between(F.col("period_start"), F.col("period_end"))
     )
     return with_period.where(outside)
+
+
+def reload_from_files(spark: SparkSession, path: str, table_base: str, quarantine_base: str, staging: str) -> DataFrame:
+    """Replace the reporting table from landed extract CSV files under ``path``.
+
+    Fields are matched by each file's header, so 16-column files (with Miles) and
+    15-column files load alike and Miles is ignored; a reporting column missing from a
+    file's header reads as a missing field and fails those lines into the quarantine.
+    Empty fields of present columns read as '' (and so load as NULL).
+    """
+    from farebox.schemas import EXTRACT_FIELDS
+    from farebox.sources.csv_files import read_by_header
+
+    lines = read_by_header(spark, path, EXTRACT_FIELDS, empty_as_text=True)
+    converted = convert_lines(
+        lines.withColumnRenamed("source_file", "upload_file").withColumnRenamed("position", "line_no"),
+        keep=["upload_file", "line_no"],
+    )
+    return reload_reporting_table(converted, table_base, quarantine_base, staging)
