@@ -8,7 +8,10 @@ expanded by Spark.  Malformed, NULL and empty routes give no rows.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -89,7 +92,12 @@ def _decode_batch(texts: pd.Series) -> pd.Series:
 
 
 def route_points(text_col):
-    """Column of decoded points (NULL for unreadable routes), decoded per Arrow batch."""
+    """Column of decoded points (NULL for unreadable routes), decoded per Arrow batch.
+
+    The decoder is shipped to the Python workers by value, so executors need only
+    pandas and pyarrow, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return pandas_udf(_decode_batch, POINTS_TYPE)(text_col)
 
 
