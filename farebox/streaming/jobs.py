@@ -41,29 +41,52 @@ def _pivot_columns():
     return [F.max(F.when(F.col("meta_key") == KEY_PREFIX + a, F.col("meta_value"))).alias(a) for a in BOOKING_ATTRIBUTES]
 
 
-def start_meta_pivot(meta: DataFrame, target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+def start_meta_pivot(
+    meta: DataFrame, target: str, checkpoint: str, trigger_once: bool = True, compact_every: int = 8
+) -> StreamingQuery:
     """Keep the wide attribute table current as attribute rows stream in.
 
     A stateful streaming aggregation holds each post's running maxima; in update mode
     every batch hands over the posts it changed, with their full current row, and
     those rows are appended to a batch log.  The table is the newest row per post
-    (upsert by post_id on read); since maxima only grow, that is also the maximum
-    over the whole log.
+    (upsert by post_id on read).  Every ``compact_every`` batches the table so far is
+    written as a compacted version, so readers fold only the latest compacted version
+    and the log entries after it.
     """
     agg = meta.where(F.col("meta_key").isin(booking_keys())).groupBy("post_id").agg(*_pivot_columns())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         logs.append_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), target, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            view = _pivot_view(batch.sparkSession, target, batch_id + 1)
+            logs.write_snapshot(view, f"{target}/compacted", batch_id)
 
     return _start(agg, handle, checkpoint, trigger_once, "update")
 
 
+_PIVOT_LOG_SCHEMA = T.StructType(PIVOT_SCHEMA.fields + [T.StructField("_batch", T.LongType())])
+
+
+def _pivot_view(spark: SparkSession, target: str, upto: int) -> DataFrame:
+    """Newest row per post from batches before ``upto``, keeping the batch it came from."""
+    compacted = {b: p for b, p in logs._finished(spark, f"{target}/compacted", "v-").items() if b < upto}
+    since = max(compacted) if compacted else -1
+    entries = sorted(p for b, p in logs._finished(spark, target, "b-").items() if since < b < upto)
+    parts = [spark.read.schema(_PIVOT_LOG_SCHEMA).parquet(compacted[since])] if compacted else []
+    if entries:
+        parts.append(spark.read.schema(_PIVOT_LOG_SCHEMA).parquet(*entries))
+    if not parts:
+        return spark.createDataFrame([], _PIVOT_LOG_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    best = rows.groupBy("post_id").agg(
+        F.max_by(F.struct(*BOOKING_ATTRIBUTES), F.col("_batch")).alias("r"), F.max("_batch").alias("_batch")
+    )
+    return best.select("post_id", *[F.col(f"r.{a}").alias(a) for a in BOOKING_ATTRIBUTES], "_batch")
+
+
 def current_pivot(spark: SparkSession, target: str) -> DataFrame:
     """The wide attribute table: for each post, its row from the latest batch."""
-    schema = T.StructType(PIVOT_SCHEMA.fields + [T.StructField("_batch", T.LongType())])
-    rows = logs.read_log(spark, target, schema)
-    best = rows.groupBy("post_id").agg(F.max_by(F.struct(*BOOKING_ATTRIBUTES), F.col("_batch")).alias("r"))
-    return best.select("post_id", *[F.col(f"r.{a}").alias(a) for a in BOOKING_ATTRIBUTES])
+    return _pivot_view(spark, target, 1 << 62).drop("_batch")
 
 
 # ---- status change feed -----------------------------------------------------------------
