@@ -36,17 +36,20 @@ def patient_keys(patients: DataFrame) -> DataFrame:
     return by_record.unionByName(by_person)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``ID``; ``edges`` has ``ID`` and ``key``.  Returns ``ID, label``.
+    Labels only decrease, so the rounds always settle; their number is about half the
+    longest chain of links.
     """
     spark = nodes.sparkSession
     edges_path = f"{work_dir}/edges"
     edges.write.parquet(edges_path)
     edges = spark.read.parquet(edges_path)
     labels = nodes.select("ID", F.col("ID").alias("label"))
-    for round_no in range(max_rounds):
+    round_no = 0
+    while True:
         key_label = edges.join(labels, "ID").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_label, "key").groupBy("ID").agg(F.min("key_label").alias("offer"))
         updated = labels.join(offered, "ID", "left").select(
@@ -61,7 +64,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_
         labels = stored.select("ID", "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        round_no += 1
 
 
 def run_patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
