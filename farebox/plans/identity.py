@@ -3,8 +3,10 @@ shared (normalized name, date of birth) pair, closed under chains.
 
 Connected components by min-label propagation over the booking-key graph: each
 booking points at up to two key nodes (never all pairs within a group).  A round takes
-each key's smallest booking label, then each booking's smallest key label; it repeats
-until no label changes.  Every round is written to the shared folder, cutting lineage
+each key's smallest booking label and offers it both to the key's bookings and to the
+bookings their labels name (hooking whole trees), then jumps: a booking also takes the
+label that its label's booking held.  Long chains thus settle in a number of rounds
+that grows far slower than their length.  It repeats until no label changes.  Every round is written to the shared folder, cutting lineage
 so that a lost executor recomputes one round, not all of them.  A key held by a third of
 all bookings is pre-aggregated map-side, and the edge join on it is split by adaptive
 skew handling.
@@ -40,8 +42,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> D
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``ID``; ``edges`` has ``ID`` and ``key``.  Returns ``ID, label``.
-    Labels only decrease, so the rounds always settle; their number is about half the
-    longest chain of links.
+    Labels only decrease and always name a node of the same component, so the rounds
+    always settle, on the component's smallest id.
     """
     spark = nodes.sparkSession
     edges_path = f"{work_dir}/edges"
@@ -50,12 +52,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> D
     labels = nodes.select("ID", F.col("ID").alias("label"))
     round_no = 0
     while True:
-        key_label = edges.join(labels, "ID").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("ID").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "ID", "left").select(
+        linked = edges.join(labels, "ID")
+        key_label = linked.groupBy("key").agg(F.min("label").alias("key_label"))
+        # A key's smallest label goes to each member and to the node that member's
+        # label names, so a whole tree of labels moves at once.
+        offered = (
+            linked.join(key_label, "key")
+            .select(F.explode(F.array("ID", "label")).alias("ID"), "key_label")
+            .groupBy("ID")
+            .agg(F.min("key_label").alias("offer"))
+        )
+        propagated = labels.join(offered, "ID", "left").select(
             "ID",
+            F.col("label").alias("old_label"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
+        )
+        # The jump reads last round's labels: the label of a node is in its component,
+        # so the label that node held is too.  A giant component makes one label hot;
+        # the left side of this join is the one adaptive skew handling splits.
+        held = labels.select(F.col("ID").alias("label"), F.col("label").alias("held"))
+        jumped = F.least(F.col("label"), F.coalesce(F.col("held"), F.col("label")))
+        updated = propagated.join(held, "label", "left").select(
+            "ID", jumped.alias("label"), (jumped < F.col("old_label")).alias("changed")
         )
         path = f"{work_dir}/round-{round_no:04d}"
         updated.write.parquet(path)

@@ -50,3 +50,17 @@ def test_chains_join_one_cluster(spark, tmp_path):
     edges = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "ID long, key string")
     labels = {r["ID"]: r["label"] for r in identity.connected_components(nodes, edges, str(tmp_path)).collect()}
     assert labels == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
+def test_long_chain_settles_in_few_rounds(spark, tmp_path):
+    import random
+
+    ids = list(range(1, 201))
+    random.Random(7).shuffle(ids)
+    nodes = spark.createDataFrame([(i,) for i in ids], "ID long")
+    links = [(a, f"k{n}") for n, a in enumerate(ids[:-1])] + [(b, f"k{n}") for n, b in enumerate(ids[1:])]
+    edges = spark.createDataFrame(links, "ID long, key string")
+    labels = {r["ID"]: r["label"] for r in identity.connected_components(nodes, edges, str(tmp_path)).collect()}
+    assert labels == {i: 1 for i in ids}
+    rounds = [p for p in tmp_path.iterdir() if p.name.startswith("round-")]
+    assert len(rounds) <= 20
