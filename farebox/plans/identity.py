@@ -6,10 +6,10 @@ booking points at up to two key nodes (never all pairs within a group).  A round
 each key's smallest booking label and offers it both to the key's bookings and to the
 bookings their labels name (hooking whole trees), then jumps: a booking also takes the
 label that its label's booking held.  Long chains thus settle in a number of rounds
-that grows far slower than their length.  It repeats until no label changes.  Every round is written to the shared folder, cutting lineage
-so that a lost executor recomputes one round, not all of them.  A key held by a third of
-all bookings is pre-aggregated map-side, and the edge join on it is split by adaptive
-skew handling.
+that grows far slower than their length.  It repeats until no label changes.  Every
+round is written to the shared folder, cutting lineage so that a lost executor
+recomputes one round, not all of them.  A key held by a third of all bookings is
+pre-aggregated map-side, and the edge join on it is split by adaptive skew handling.
 """
 
 from __future__ import annotations
