@@ -47,3 +47,36 @@ def test_sixteen_and_fifteen_column_files_load_alike(spark):
         assert r["Date_of_Service"] == dt.date(2026, 6, 16) and r["ORDER_TOTAL_AMOUNT"] == Decimal("97.00")
     quarantine = store.read_current(spark, f"{out}/q").collect()
     assert [(q["ID"], q["bad_columns"]) for q in quarantine] == [(10, ["NOTES"])]
+
+
+def _landed(text):
+    root = tempfile.mkdtemp(prefix="farebox-landed-")
+    with open(f"{root}/extract.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    return root
+
+
+def test_header_read_tells_empty_last_field_from_missing_one(spark):
+    from farebox.sources.csv_files import read_by_header
+
+    root = _landed('a,b,c\n1,,\n2,"x,""y"\n"",\n"multi\nline",5,6\n')
+    rows = read_by_header(spark, root, ["a", "b", "c"], empty_as_text=True).orderBy("position").collect()
+    got = [(r["a"], r["b"], r["c"]) for r in rows]
+    assert got == [("1", "", ""), ("2", 'x,"y', None), ("", "", None), ("multi\nline", "5", "6")]
+
+
+def test_short_landed_line_fails_its_missing_fields(spark):
+    fifteen = [c for c in ROW if c != "Miles"]
+    # Hand-written lines of made-up bookings: the first ends in an empty DURATION and
+    # loads; the second stops after NOTES, so its last four fields are missing.
+    full = ["7", "06/16/2026", "12:05 AM", '"Zoë, Sample"', "01/02/1950", "M1", "1806", "LH Wheelchair",
+            "1 First Ave", "2 Second Ave", "note", "", "97.00", "27.9000", ""]
+    short = ["8", *full[1:11]]
+    root = _landed(",".join(fifteen) + "\n" + ",".join(full) + "\n" + ",".join(short) + "\n")
+    out = tempfile.mkdtemp(prefix="farebox-table-")
+    table = reporting.reload_from_files(spark, root, f"{out}/t", f"{out}/q", f"{out}/s")
+    rows = table.collect()
+    assert [(r["ID"], r["DURATION"], r["WAIT_TIME"]) for r in rows] == [(7, None, None)]
+    quarantine = store.read_current(spark, f"{out}/q").collect()
+    missing = ["WAIT_TIME", "ORDER_TOTAL_AMOUNT", "DISTANCE", "DURATION"]
+    assert [(q["ID"], q["bad_columns"]) for q in quarantine] == [(8, missing)]
