@@ -135,6 +135,7 @@ def start_status_feed(
     The effective status per post is kept in hash buckets of post_id; a batch reads and
     rewrites only the buckets of the posts it carries.
     """
+    logs.pin_bucket_count(meta.sparkSession, state, buckets)
     rows = meta.where((F.col("meta_key") == "chbs_booking_status_id") & F.col("meta_value").isNotNull()).select(
         "post_id", "meta_id", F.col("meta_value").alias("status")
     )
@@ -282,6 +283,7 @@ def start_invoice_stream(
     """
     headers_base, pivot_base = f"{work}/headers", f"{work}/pivot"
     lines_base, days_base = f"{work}/lines", f"{work}/days"
+    logs.pin_bucket_count(posts.sparkSession, work, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

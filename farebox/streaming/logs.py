@@ -86,6 +86,24 @@ def latest_snapshot(spark: SparkSession, base: str, schema) -> DataFrame:
 # that touched it; a touched bucket without a folder there is empty.
 
 BUCKET_LIST = "_buckets"
+BUCKET_COUNT = "_bucket_count"
+
+
+def pin_bucket_count(spark: SparkSession, base: str, buckets: int) -> None:
+    """Record the bucket count of the state under ``base`` on first use, and refuse a
+    later run with another count: its keys would hash into other buckets and leave
+    their old rows behind."""
+    from farebox.sources.store import exists, write_text_file
+
+    if buckets < 1:
+        raise ValueError(f"bucket count must be positive, got {buckets}")
+    path = f"{base.rstrip('/')}/{BUCKET_COUNT}"
+    if exists(spark, path):
+        stored = int(_read_small(spark, path).strip())
+        if stored != buckets:
+            raise ValueError(f"state under {base} was kept in {stored} buckets, not {buckets}")
+        return
+    write_text_file(spark, path, f"{buckets}\n")
 
 
 def bucket_of(key_cols, buckets: int):

@@ -39,3 +39,46 @@ def test_status_raises_in_two_batches(spark):
     b = spark.createDataFrame(second, schema)
     out_b = [tuple(r) for r in status_raises(b, spark.createDataFrame(list(prior.items()), "post_id long, status string")).collect()]
     assert sorted(out_a + out_b) == _replay(rows)
+
+
+def test_bucket_count_is_pinned(spark):
+    import tempfile
+
+    import pytest
+
+    from farebox.streaming import logs
+
+    base = tempfile.mkdtemp(prefix="farebox-state-")
+    logs.pin_bucket_count(spark, base, 8)
+    logs.pin_bucket_count(spark, base, 8)
+    with pytest.raises(ValueError):
+        logs.pin_bucket_count(spark, base, 16)
+    with pytest.raises(ValueError):
+        logs.pin_bucket_count(spark, tempfile.mkdtemp(prefix="farebox-state-"), 0)
+
+
+def test_status_feed_refuses_a_new_bucket_count_and_resumes(spark):
+    import tempfile
+
+    import pytest
+
+    from farebox.schemas import POSTMETA
+    from farebox.streaming import jobs
+
+    rng = random.Random(5)
+    rows = [(n, rng.choice([1, 2, 3, 4242]), "chbs_booking_status_id", rng.choice(["1", "2", "3", "10"])) for n in range(120)]
+    landing = tempfile.mkdtemp(prefix="farebox-landing-")
+    spark.createDataFrame(rows[:60], POSTMETA).coalesce(1).write.mode("append").parquet(landing)
+    work = tempfile.mkdtemp(prefix="farebox-feed-")
+
+    def run(buckets):
+        stream = spark.readStream.schema(POSTMETA).option("maxFilesPerTrigger", 1).parquet(landing)
+        jobs.start_status_feed(stream, f"{work}/feed", f"{work}/state", f"{work}/checkpoint", buckets=buckets).awaitTermination()
+
+    run(4)
+    spark.createDataFrame(rows[60:], POSTMETA).coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(ValueError):
+        run(8)
+    run(4)
+    got = sorted(tuple(r) for r in jobs.current_feed(spark, f"{work}/feed").select("post_id", "meta_id", "previous", "status").collect())
+    assert got == _replay([(post, meta_id, status) for meta_id, post, _, status in rows])
