@@ -176,3 +176,19 @@ def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
                 held = []
     if held:
         yield pa.Table.from_batches(held)
+
+
+def chunks(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Tables of whole groups of equal `key`, about `rows` rows each; the rows must come sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            table = pa.Table.from_batches(held)
+            values = table[key].to_numpy()
+            cut = int(np.searchsorted(values, values[-1]))  # the last group may go on
+            if cut:
+                yield table.slice(0, cut)
+            held = table.slice(cut).to_batches()
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
