@@ -36,6 +36,8 @@ PIECE = 64
 # Fragments of one anchor that are sorted together at most.
 CROWD = 4_096
 CHUNK_ROWS = 8_192
+# Text whose anchors are looked for at once; this takes about a hundred times its size.
+ANCHORED_BYTES = 1 << 20
 
 
 def anchors(texts: Texts, length: int, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,7 +198,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts.groupBy("text_key").agg(F.count("*").alias("copies"), F.min("row_key").alias("row_key")).write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
 
-    ranged = map_texts(texts, "text", ["text_key"], T.StructType([T.StructField("ranges", T.ArrayType(RANGE))]), lambda part: _ranges(part, length, piece))
+    ranged = map_texts(texts, "text", ["text_key"], T.StructType([T.StructField("ranges", T.ArrayType(RANGE))]), lambda part: _ranges(part, length, piece), most=ANCHORED_BYTES)
     ranges = ranged.select("document.text_key", F.inline("ranges")).repartition("anchor")
     origin = F.struct("text_key", "first", "last")
     shared = ranges.groupBy("anchor").agg(F.min(origin).alias("low"), F.max(origin).alias("high"), F.ceil(F.count("*") / CROWD).alias("parts")).where("low != high").select("anchor", "parts")

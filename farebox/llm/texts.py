@@ -61,10 +61,10 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         at = end
 
 
-def map_texts(docs: DataFrame, text: str, keep: Sequence[str], added: StructType, compute: Callable[[Texts], list]) -> DataFrame:
+def map_texts(docs: DataFrame, text: str, keep: Sequence[str], added: StructType, compute: Callable[[Texts], list], most: int = SLICE_BYTES) -> DataFrame:
     """One row per document: `document`, a struct of its columns `keep`, then the columns `added`.
 
-    `compute` gets some whole texts and returns one array or list per added column.  The
+    `compute` gets some whole texts, of `most` bytes or so, and returns one array or list per added column.  The
     struct keeps a document's own columns apart from added ones of the same name.
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document"), F.col(f"`{text}`").cast("string").alias("text"))
@@ -75,7 +75,7 @@ def map_texts(docs: DataFrame, text: str, keep: Sequence[str], added: StructType
 
         types = [to_arrow_type(field.dataType) for field in added]
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", most):
                 made = [pa.array(values, kind) for values, kind in zip(compute(Texts.of(part["text"])), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part["document"], *made], schema.names)
 
