@@ -76,7 +76,7 @@ WINDOWS = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), *[T.Stru
 
 
 def _windows(texts: Texts, passage: int) -> list:
-    """Per text, its number of words and its compact windows; places count runs of words."""
+    """Per text, its compact windows; places count runs of words."""
     found = words(texts)
     value, at = shingles(found, SHINGLE)
     text = found.text[at]
@@ -96,7 +96,7 @@ def _windows(texts: Texts, passage: int) -> list:
     rows = rows[:, np.argsort(rows[0], kind="stable")]
     columns = [pa.array(rows[1]), *[pa.array(x.astype(np.int32)) for x in rows[2:]]]
     cuts = np.searchsorted(rows[0], np.arange(len(texts) + 1))
-    return [text_counts(found.text, len(texts)), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(columns, ["key", "hash", "low", "place", "high"]))]
+    return [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(columns, ["key", "hash", "low", "place", "high"]))]
 
 
 def _sequences(texts: Texts) -> list:
@@ -149,19 +149,22 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")).where("doc_id is not null")
     texts = texts.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
 
-    added = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("windows", WINDOWS)])
-    map_texts(texts, "text", ["doc_id", "text_key"], added, lambda part: _windows(part, passage)).select("document.*", *added.names).write.parquet(f"{work}/windows")
-    rows = spark.read.parquet(f"{work}/windows")
-    windows = rows.select("text_key", F.inline("windows")).repartition("key")
+    counted = T.StructType([T.StructField("n_words", T.LongType())])
+    map_texts(texts, "text", ["doc_id", "text_key"], counted, lambda part: [text_counts(words(part).text, len(part))]).select("document.*", "n_words").write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    windows = map_texts(texts, "text", ["text_key"], T.StructType([T.StructField("windows", WINDOWS)]), lambda part: _windows(part, passage))
+    windows = windows.select("document.text_key", F.inline("windows")).repartition("key")
     end = F.struct("text_key", "low", "place", "high")
     ends = windows.groupBy("key").agg(F.min(end).alias("a"), F.max(end).alias("b")).where("a.text_key != b.text_key")
     met = windows.join(ends, "key").withColumn("lead", F.explode(F.array("a", "b"))).where("lead.text_key != text_key")
     in_order = F.col("text_key") < F.col("lead.text_key")
     own = F.struct("text_key", "low", "place", "high")
-    met = met.select("hash", F.when(in_order, own).otherwise(F.col("lead")).alias("x"), F.when(in_order, F.col("lead")).otherwise(own).alias("y")).distinct()
+    met = met.select("hash", F.when(in_order, own).otherwise(F.col("lead")).alias("x"), F.when(in_order, F.col("lead")).otherwise(own).alias("y"))
+    # One shuffle brings a pair's rows together, for dropping repeated ones and for what follows.
+    met = met.select("hash", "x", "y", F.col("x.text_key").alias("x_key"), F.col("y.text_key").alias("y_key")).repartition("x_key", "y_key").distinct()
 
     # Windows of another hash function close behind that overlap by a passage in both texts.
-    by_place = Window.partitionBy("x.text_key", "y.text_key").orderBy("x.place", "hash")
+    by_place = Window.partitionBy("x_key", "y_key").orderBy("x.place", "hash")
     row = F.struct("hash", "x", "y")
     met = met.withColumn("next", F.array(*[F.lead(row, step).over(by_place) for step in range(1, 2 * HASHES)]))
 
@@ -172,11 +175,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     functions = F.array_distinct(F.transform(F.filter("next", lambda other: other.isNotNull() & overlap(other)), lambda other: other["hash"]))
     agreed = met.where(F.size(functions) >= AGREE - 1)
     bounds = [f(F.col(f"{s}.{c}")).alias(f"{s}_{c}") for s in "xy" for f, c in ((F.min, "low"), (F.max, "high"))]
-    agreed.groupBy(F.col("x.text_key").alias("x"), F.col("y.text_key").alias("y")).agg(*bounds).write.parquet(f"{work}/pairs")
+    agreed.groupBy("x_key", "y_key").agg(*bounds).write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
     sides = pairs.select(
-        F.xxhash64("x", "y").alias("pair"),
-        F.inline(F.array(*[F.struct(F.col(s).alias("text_key"), F.col(f"{s}_low").alias("low"), F.col(f"{s}_high").alias("high")) for s in "xy"])),
+        F.xxhash64("x_key", "y_key").alias("pair"),
+        F.inline(F.array(*[F.struct(F.col(f"{s}_key").alias("text_key"), F.col(f"{s}_low").alias("low"), F.col(f"{s}_high").alias("high")) for s in "xy"])),
     )
 
     one_row = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_words").alias("n_words"))
