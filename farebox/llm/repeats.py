@@ -126,30 +126,37 @@ def repeated_starts(fragments: list[bytes], origin: np.ndarray, length: int) ->
     return [starts[k] for k in kind]
 
 
-RANGE = T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType()), T.StructField("anchor", T.LongType())])
+RANGE = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("content", T.LongType()), T.StructField("firsts", T.ArrayType(T.LongType())), T.StructField("width", T.LongType())])
 
 
 def _ranges(texts: Texts, length: int, piece: int) -> list:
+    """Per text, its runs of starts with one anchor; those that cover equal bytes are one row."""
     first, last, anchor = anchors(texts, length, piece)
     text = np.searchsorted(texts.offsets, first, side="right") - 1
-    base, cuts = texts.offsets[text], np.searchsorted(text, np.arange(len(texts) + 1))
-    rows = pa.StructArray.from_arrays([pa.array(first - base), pa.array(last - base), pa.array(anchor)], ["first", "last", "anchor"])
-    return [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), rows)]
+    content = range_hashes(texts.data, first, last + length).view(np.int64)
+    order = np.lexsort((first, content, text))
+    first, last, anchor, text, content = (x[order] for x in (first, last, anchor, text, content))
+    new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (content[1:] != content[:-1])][: len(first)])
+    firsts = pa.ListArray.from_arrays(pa.array(np.r_[new, len(first)], pa.int32()), pa.array(first - texts.offsets[text]))
+    rows = pa.StructArray.from_arrays([pa.array(anchor[new]), pa.array(content[new]), firsts, pa.array((last - first)[new])], RANGE.names)
+    return [pa.ListArray.from_arrays(pa.array(np.searchsorted(text[new], np.arange(len(texts) + 1)), pa.int32()), rows)]
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One row per shared range: the bytes that its stretches cover."""
+    """One row per range to be sorted: the bytes that its stretches cover."""
     for batch in batches:
         for part in slices(batch, "text"):
-            texts = Texts.of(part["text"])
-            ranges = part["ranges"]
-            size = np.diff(ranges.offsets.to_numpy())
-            rows = ranges.flatten()
-            base = np.repeat(texts.offsets[:-1], size)
-            first, last = rows.field("first").to_numpy(), rows.field("last").to_numpy()
-            held = [texts.data[a:b].tobytes() for a, b in zip((base + first).tolist(), (base + last + length).tolist(), strict=True)]
-            key = np.repeat(part["text_key"].to_numpy(), size)
-            yield pa.RecordBatch.from_arrays([rows.field("anchor"), rows.field("parts"), pa.array(key), pa.array(first), pa.array(held, pa.binary())], ["anchor", "parts", "text_key", "first", "bytes"])
+            texts, ranges = Texts.of(part["text"]), part["ranges"]
+            text, rows = np.repeat(np.arange(len(part)), np.diff(ranges.offsets.to_numpy())), ranges.flatten()
+            asked = pa.array(np.flatnonzero(rows.field("sorted").to_numpy(zero_copy_only=False)))
+            text, rows = text[asked], rows.take(asked)
+            firsts = rows.field("firsts")
+            first = firsts.flatten().to_numpy()[firsts.offsets.to_numpy()[:-1] - firsts.offsets[0].as_py()]
+            start = texts.offsets[text] + first
+            held = [texts.data[a:b].tobytes() for a, b in zip(start.tolist(), (start + rows.field("width").to_numpy() + length).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [rows.field("anchor"), rows.field("parts"), pa.array(part["text_key"].to_numpy()[text]), pa.array(first), pa.array(held, pa.binary())], ["anchor", "parts", "text_key", "first", "bytes"]
+            )
 
 
 def _sorted_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -171,15 +178,19 @@ REMOVED = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField(
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, spans, kept = [], [], []
-        for text, runs in zip(batch["text"], batch["runs"], strict=True):
+        for text, ranges, runs in zip(batch["text"], batch["ranges"], batch["runs"], strict=True):
             data = np.frombuffer(text.as_py().encode(), np.uint8)
             edge = np.zeros(len(data) + 1, np.int64)
-            ranges = runs.values
-            np.add.at(edge, ranges.field("first").to_numpy(), 1)
-            np.add.at(edge, ranges.field("last").to_numpy() + length, -1)
+            for run in runs.as_py() or ():
+                edge[run["first"]] += 1
+                edge[run["last"] + length] -= 1
+            for known in ranges.as_py():
+                if known["repeated"]:
+                    np.add.at(edge, known["firsts"], 1)
+                    np.add.at(edge, np.array(known["firsts"]) + known["width"] + length, -1)
             gone = np.cumsum(edge[:-1]) > 0
             removed.append(int(gone.sum()))
-            spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+            spans.append(int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum()))
             kept.append(data[~gone].tobytes())
         yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["text_key", *REMOVED.names])
 
@@ -200,9 +211,17 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ranged = map_texts(texts, "text", ["text_key"], T.StructType([T.StructField("ranges", T.ArrayType(RANGE))]), lambda part: _ranges(part, length, piece), most=ANCHORED_BYTES)
     ranges = ranged.select("document.text_key", F.inline("ranges")).repartition("anchor")
-    origin = F.struct("text_key", "first", "last")
-    shared = ranges.groupBy("anchor").agg(F.min(origin).alias("low"), F.max(origin).alias("high"), F.ceil(F.count("*") / CROWD).alias("parts")).where("low != high").select("anchor", "parts")
-    by_text = ranges.join(shared, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("first", "last", "anchor", "parts")).alias("ranges"))
+    origin = F.struct("text_key", "content", "width")
+    shared = ranges.groupBy("anchor").agg(F.min(origin).alias("low"), F.max(origin).alias("high"), F.max(F.size("firsts")).alias("times")).where("low != high or times > 1")
+    ranges.join(shared.select("anchor"), "anchor").write.parquet(f"{work}/shared")
+    ranges = spark.read.parquet(f"{work}/shared")
+
+    # Ranges that cover equal bytes repeat throughout; one of them stands for all in the sorting.
+    contents = ranges.groupBy("anchor", "content").agg(F.min("text_key").alias("lead"), ((F.min("text_key") != F.max("text_key")) | (F.max(F.size("firsts")) > 1)).alias("repeated"))
+    crowds = contents.groupBy("anchor").agg(F.count("*").alias("n"))
+    contents = contents.join(crowds, "anchor").withColumn("parts", F.ceil(F.col("n") / CROWD))
+    told = F.struct("firsts", "width", "anchor", "parts", "repeated", ((F.col("lead") == F.col("text_key")) & (F.col("n") > 1)).alias("sorted"))
+    by_text = ranges.join(contents, ["anchor", "content"]).groupBy("text_key").agg(F.collect_set(told).alias("ranges"))
     texts.select("row_key", "text").join(by_text.join(classes, "text_key"), "row_key").select("text_key", "text", "ranges").write.parquet(f"{work}/candidates")
     candidates = spark.read.parquet(f"{work}/candidates")
 
@@ -212,7 +231,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     cells = met.select(F.xxhash64("anchor", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "text_key", "first", "bytes")
     found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda batches: _sorted_repeats(batches, length), "text_key long, first long, last long")
     runs = found.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    cut = candidates.select("text_key", "text").join(runs, "text_key").mapInArrow(lambda batches: _cut(batches, length), T.StructType([T.StructField("text_key", T.LongType()), *REMOVED]))
+    cut = candidates.join(runs, "text_key", "left").mapInArrow(lambda batches: _cut(batches, length), T.StructType([T.StructField("text_key", T.LongType()), *REMOVED]))
     cut.withColumn("cut_sha256", F.sha2("kept", 256)).dropDuplicates(["text_key"]).write.parquet(f"{work}/cut")
 
     known = classes.select("text_key", "copies").join(spark.read.parquet(f"{work}/cut"), "text_key", "left")
