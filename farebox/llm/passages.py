@@ -154,11 +154,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows = spark.read.parquet(f"{work}/rows")
     windows = map_texts(texts, "text", ["text_key"], T.StructType([T.StructField("windows", WINDOWS)]), lambda part: _windows(part, passage))
     windows = windows.select("document.text_key", F.inline("windows")).repartition("key")
-    end = F.struct("text_key", "low", "place", "high")
+    end = F.struct("text_key", "low", "place", "high", "hash")  # all columns, so that both readers share one shuffle
     ends = windows.groupBy("key").agg(F.min(end).alias("a"), F.max(end).alias("b")).where("a.text_key != b.text_key")
     met = windows.join(ends, "key").withColumn("lead", F.explode(F.array("a", "b"))).where("lead.text_key != text_key")
     in_order = F.col("text_key") < F.col("lead.text_key")
-    own = F.struct("text_key", "low", "place", "high")
+    own = F.struct("text_key", "low", "place", "high", "hash")
     met = met.select("hash", F.when(in_order, own).otherwise(F.col("lead")).alias("x"), F.when(in_order, F.col("lead")).otherwise(own).alias("y"))
     # One shuffle brings a pair's rows together, for dropping repeated ones and for what follows.
     met = met.select("hash", "x", "y", F.col("x.text_key").alias("x_key"), F.col("y.text_key").alias("y_key")).repartition("x_key", "y_key").distinct()
