@@ -27,7 +27,7 @@ from farebox.sources.tables import table_path
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_REPEATS = 2
-SHARDS = 16
+WORDS_PER_SHARD = 8_000_000
 BLOCKS_PER_SHARD = 64
 SLICE_BITS = 12
 SEED = 17
@@ -97,14 +97,15 @@ def deal_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     return owned.groupBy("rank").agg(F.flatten(F.transform(runs, lambda r: F.array_repeat(r["shard"], r["quota"].cast("int")))).alias("shard_of"))
 
 
-def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", keep: Sequence[str] | None = None, shards: int = SHARDS, blocks_per_shard: int = BLOCKS_PER_SHARD, seed: int = SEED) -> DataFrame:
+def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", keep: Sequence[str] | None = None, words_per_shard: int = WORDS_PER_SHARD, blocks_per_shard: int = BLOCKS_PER_SHARD, seed: int = SEED) -> DataFrame:
     """What the mix takes of each document.
 
     Returns `document` (a struct of the columns `keep`, all by default), `size` in words,
     `source_size`, `target` and `copies`: shard and words of each copy taken.  A source
     gives exactly its target in whole words, so one document of it may be cut.  Equal
     seeds give equal mixes.  Documents without words are never taken; repeated rows are
-    documents of their own, and documents without a source are a source.
+    documents of their own, and documents without a source are a source.  The number of
+    shards follows from the size of the mix, so a task's share doesn't grow with it.
     """
     spark, work = docs.sparkSession, run_dir(docs.sparkSession, "mix")
     column = lambda name: F.col(f"`{name}`")
@@ -120,6 +121,7 @@ def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", doc_id
     # Both tables are stored, so Spark knows their size when it chooses how to join them.
     sized.groupBy("source", "source_key", "slice").agg(F.sum("size").alias("slice_size")).write.parquet(f"{work}/slices")
     slices = spark.read.parquet(f"{work}/slices")
+    shards = int(SHARE * (slices.agg(F.sum("slice_size")).first()[0] or 0) // words_per_shard) + 1
     targets = source_targets(slices.groupBy("source", "source_key").agg(F.sum("slice_size").alias("source_size")))
     share = F.col("target") / F.greatest(F.sum("target").over(Window.partitionBy()), F.lit(1.0))
     blocks = F.when(F.col("quota") > 0, F.greatest(F.lit(1), F.round(share * shards * blocks_per_shard))).otherwise(0).cast("long")
@@ -142,15 +144,15 @@ def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", doc_id
     return placed.select("document", "size", "source_size", "target", copies.alias("copies"), "order")
 
 
-def mixed(docs: DataFrame, text: str = "text", shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """The mix itself: the documents' columns and `shard`, each shard in one partition and shuffled."""
-    plan = mix_plan(docs, text=text, shards=shards, seed=seed)
+def mixed(docs: DataFrame, text: str = "text", words_per_shard: int = WORDS_PER_SHARD, seed: int = SEED) -> DataFrame:
+    """The mix itself: the documents' columns and `shard`, each shard whole in one partition and shuffled."""
+    plan = mix_plan(docs, text=text, words_per_shard=words_per_shard, seed=seed)
     taken = plan.select("document", "size", "order", F.posexplode("copies").alias("copy", "taken"))
     pieces = F.regexp_extract_all(F.col("document")[text], F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     cut = F.when(F.col("taken.words") == F.col("size"), F.col("document")[text]).otherwise(F.array_join(F.slice(pieces, F.lit(1), F.col("taken.words").cast("int")), ""))
     columns = [cut.alias(c) if c == text else F.col("document")[c].alias(c) for c in docs.columns if c != "shard"]
     rows = taken.select(*columns, F.col("taken.shard").alias("shard"), F.xxhash64("order", "copy").alias("_place"))
-    return rows.repartition(shards, "shard").sortWithinPartitions("shard", "_place").drop("_place")
+    return rows.repartition("shard").sortWithinPartitions("shard", "_place").drop("_place")
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
