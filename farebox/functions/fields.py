@@ -44,7 +44,7 @@ def numeric_prefix(text: Column) -> Column:
     than silently billing a wrong amount.
     """
     number = F.regexp_extract(text, _NUMBER_PREFIX, 1)
-    exact = F.when(number != "", number.try_cast("decimal(38,10)"))
+    exact = F.when(number != "", number.try_cast("decimal(38,28)"))
     rounded = F.round(exact, 4)
     too_big = F.abs(rounded) >= F.lit(Decimal("100000000"))
     return F.when(

@@ -69,7 +69,7 @@ def _to_time(text: Column) -> Column:
 
 
 def _to_decimal(text: Column, precision: int, scale: int) -> Column:
-    exact = text.try_cast("decimal(38,18)")
+    exact = text.try_cast("decimal(38,28)")
     return F.when(text.rlike(_DECIMAL), F.round(exact, scale).try_cast(f"decimal({precision},{scale})"))
 
 
