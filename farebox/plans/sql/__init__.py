@@ -1,8 +1,7 @@
 """Reference SQL for DuckDB over the site tables, used to test the Spark plans.
 
-Each ``<name>.sql`` states what the query of that name returns.  Placeholders name
-shared parts: ``{invoice_lines}``, ``{eav_pivot}``, ``{billable_bookings}`` and ``{booking_keys}``;
-literal braces are doubled.
+Each ``<name>.sql`` states what the query of that name returns.  ``{booking_keys}`` stands
+for the quoted attribute names of a booking; literal braces are doubled.
 """
 
 from __future__ import annotations
@@ -15,18 +14,10 @@ _HERE = Path(__file__).resolve().parent
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "invoice_lines")
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB statement for ``name`` with its shared parts filled in."""
+    """The DuckDB statement for ``name``."""
     keys = ", ".join(f"'{k}'" for k in booking_keys())
-    pivot = (_HERE / "eav_pivot.sql").read_text().format(booking_keys=keys)
-    parts = {
-        "booking_keys": keys,
-        "eav_pivot": pivot,
-        "invoice_lines": (_HERE / "invoice_lines.sql").read_text(),
-        "billable_bookings": (_HERE / "billable_bookings.sql").read_text().format(eav_pivot=pivot),
-    }
-    text = (_HERE / f"{name}.sql").read_text()
-    return text if name == "invoice_lines" else text.format(**parts)
+    return (_HERE / f"{name}.sql").read_text().format(booking_keys=keys)

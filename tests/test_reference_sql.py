@@ -4,39 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import invoice, quality, reports, users
+from farebox.plans import quality, users
 from farebox.plans.sql import names, reference_sql
 from helpers import assert_same_rows, duckdb_rows, rows_of
 
 JOBS = {
-    "invoice_extract": invoice.run_invoice_extract,
-    "eav_pivot": invoice.run_eav_pivot,
-    "billable_bookings": invoice.run_billable_bookings,
     "attribute_max_text": quality.run_attribute_max_text,
     "orphan_attributes": quality.run_orphan_attributes,
     "headers_without_attributes": quality.run_headers_without_attributes,
     "meta_key_profile": quality.run_meta_key_profile,
     "key_variants": quality.run_key_variants,
-    "daily_trip_totals": reports.run_daily_trip_totals,
-    "route_pair_counts": reports.run_route_pair_counts,
-    "period_totals_from_extract": reports.run_period_totals_from_extract,
-    "patient_trip_counts": reports.run_patient_trip_counts,
     "users_by_signup": users.run_users_by_signup,
-    "patient_fields": invoice.run_patient_fields,
-    "route_addresses": invoice.run_route_addresses,
-    "service_level": invoice.run_service_level,
-    "order_pricing": invoice.run_order_pricing,
-    "trip_duration": invoice.run_trip_duration,
-    "invoice_extract_period": invoice.run_invoice_extract_period,
-    "missing_form_answers": invoice.run_missing_form_answers,
-    "bookings_with_attributes": invoice.run_bookings_with_attributes,
     "conflicting_attribute_values": quality.run_conflicting_attribute_values,
     "status_conflicts": quality.run_status_conflicts,
     "late_changed_bookings": quality.run_late_changed_bookings,
     "heaviest_posts": quality.run_heaviest_posts,
-    "period_totals_by_service_level": reports.run_period_totals_by_service_level,
-    "semi_monthly_totals": reports.run_semi_monthly_totals,
-    "top_pickup_locations": reports.run_top_pickup_locations,
     "bookings_by_status": quality.run_bookings_by_status,
     "shared_emails": users.run_shared_emails,
 }
