@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.fields import numeric_prefix
 from farebox.operators.eav import booking_keys
-from farebox.plans import invoice, reports
+from farebox.plans import invoice, quality, reports
 from farebox.sources.csv_files import read_by_header
 from farebox.sources.tables import read_table
 
@@ -45,6 +46,14 @@ def test_billable_bookings_are_published_with_status_2(spark, request, which):
     assert Counter(r.ID for r in invoice.run_invoice_extract(spark, tables_dir).collect()) == want
 
 
+def test_late_changes_are_saved_after_the_period(spark, sf001):
+    billable = {r.ID for r in invoice.run_billable_bookings(spark, sf001).collect()}
+    posts = read_table(spark, sf001, "posts").select("ID", "post_date", "post_modified").collect()
+    start, end = datetime(2026, 6, 16), datetime(2026, 7, 1)
+    want = Counter(tuple(p) for p in posts if p.ID in billable and start <= p.post_date < end <= p.post_modified)
+    assert Counter(tuple(r) for r in quality.run_late_changed_bookings(spark, sf001).collect()) == want
+
+
 def test_daily_trips_add_up_to_the_extract(spark, sf001):
     days = reports.run_daily_trip_totals(spark, sf001)
     trips = next(c for c in days.columns if "trip" in c)

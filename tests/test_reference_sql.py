@@ -17,7 +17,6 @@ JOBS = {
     "users_by_signup": users.run_users_by_signup,
     "conflicting_attribute_values": quality.run_conflicting_attribute_values,
     "status_conflicts": quality.run_status_conflicts,
-    "late_changed_bookings": quality.run_late_changed_bookings,
     "heaviest_posts": quality.run_heaviest_posts,
     "bookings_by_status": quality.run_bookings_by_status,
     "shared_emails": users.run_shared_emails,
