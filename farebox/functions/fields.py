@@ -183,18 +183,18 @@ def half_month_end(day: Column) -> Column:
     return F.when(F.dayofmonth(day) <= 15, F.date_add(F.trunc(day, "month"), 14)).otherwise(F.last_day(day))
 
 
-def csv_field(value: Column, quote_empty: bool = False) -> Column:
+def csv_field(value: Column, quote_empty: bool = False, null_text: str = "") -> Column:
     """One CSV field with minimal quoting: enclosed in quotes, inner quotes doubled,
-    exactly when it holds a comma, a quote, CR or LF.  NULL becomes an empty field;
-    with ``quote_empty`` the empty string is written ``""`` to keep it apart from NULL."""
-    text = F.coalesce(value.cast("string"), F.lit(""))
+    exactly when it holds a comma, a quote, CR or LF.  NULL becomes ``null_text``; with
+    ``quote_empty`` the empty string is written ``""`` to keep it apart from a blank NULL."""
+    text = value.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     needs_quotes = text.rlike('[,"\r\n]')
     if quote_empty:
-        needs_quotes = needs_quotes | (value.isNotNull() & (text == ""))
-    return F.when(needs_quotes, quoted).otherwise(text)
+        needs_quotes = needs_quotes | (text == "")
+    return F.when(text.isNull(), F.lit(null_text)).when(needs_quotes, quoted).otherwise(text)
 
 
-def csv_line(*values: Column, quote_empty: bool = False) -> Column:
+def csv_line(*values: Column, quote_empty: bool = False, null_text: str = "") -> Column:
     """A CSV record (without its line end) from field columns."""
-    return F.concat_ws(",", *[csv_field(v, quote_empty) for v in values])
+    return F.concat_ws(",", *[csv_field(v, quote_empty, null_text) for v in values])

@@ -19,7 +19,8 @@ from farebox.plans import reporting
 from farebox.plans.invoice import INVOICE_COLUMNS, invoice_extract, load_inputs
 from farebox.plans.reporting import PERIOD_END, PERIOD_START
 from farebox.plans.users import recent_records
-from farebox.session import run_dir
+from farebox.session import run_dir, site_dir
+from farebox.sources import store
 from farebox.sources.csv_files import csv_sink, read_by_header, read_csv_text
 from farebox.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def export_invoice_csv(spark: SparkSession, tables_dir: str, base: str, first=No
 
 def run_invoice_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the invoice extract and return the records as a reader sees them."""
-    path, _ = export_invoice_csv(spark, tables_dir, run_dir(spark, "invoice-export"))
+    path, _ = export_invoice_csv(spark, tables_dir, f"{site_dir(spark, tables_dir)}/invoice-export")
     return read_csv_text(spark, path, INVOICE_COLUMNS)
 
 
@@ -54,7 +55,7 @@ def run_recent_records_export(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = recent_records(read_table(spark, tables_dir, "site_users"))
     text = rows.select(F.col("id"), F.col("email"), wall_time_text(F.col("created_at")).alias("created_at"))
     # The fixed-width wall-time text sorts like the timestamp it renders.
-    path, _ = csv_sink(text, run_dir(spark, "recent-records"), single_file=True, order_by=[F.desc("created_at")])
+    path, _ = csv_sink(text, f"{site_dir(spark, tables_dir)}/recent-records", single_file=True, order_by=[F.desc("created_at")])
     back = read_text_fields(spark, path, ["id", "email", "created_at"])
     return back.orderBy("position").select("id", "email", "created_at")
 
@@ -106,9 +107,13 @@ def write_csv_per_file(csv_lines: DataFrame, path: str) -> DataFrame:
 
 
 def run_tsv_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Convert every raw TSV export to CSV, one file per export, and return its records."""
+    """Convert every raw TSV export to CSV, one file per export, and return its records.
+
+    The number of records of each file is kept in the table ``records`` beside the files.
+    """
     csv_lines = tsv_to_csv_lines(read_table(spark, tables_dir, "export_lines"))
-    write_csv_per_file(csv_lines, run_dir(spark, "tsv-to-csv"))
+    work = run_dir(spark, "tsv-to-csv")
+    write_csv_per_file(csv_lines, f"{work}/files").write.parquet(f"{work}/records")
     return csv_lines
 
 
@@ -203,19 +208,19 @@ def run_saved_query_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def billing_cycle(spark: SparkSession, tables_dir: str, base: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Extract the period, export CSV, reload the reporting table, report totals.
 
-    Each step writes its own version folder under ``base``; a rerun rewrites the same
-    content and never needs an earlier partial result removed.
+    Each step writes a new version folder under ``base``; a rerun publishes the same
+    content again and never needs an earlier, perhaps partial, result removed.
     """
     export_path, _ = export_invoice_csv(spark, tables_dir, f"{base}/export", start, end)
     lines = read_csv_text(spark, export_path, INVOICE_COLUMNS)
     converted = reporting.convert_lines(lines)
     table = reporting.reload_reporting_table(
-        converted, f"{base}/pct_dump", f"{base}/pct_dump_quarantine", f"{base}/staging"
+        converted, f"{base}/reporting", f"{base}/quarantine", f"{base}/staging"
     )
-    quarantined = spark.read.parquet(f"{base}/staging").where(F.size("bad_columns") > 0).count()
+    quarantined = store.read_current(spark, f"{base}/quarantine").count()
     totals = reporting.period_totals(table, start, end)
     return totals.select("*", F.lit(quarantined).cast("long").alias("rejected_lines"))
 
 
 def run_billing_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing_cycle(spark, tables_dir, run_dir(spark, "billing-cycle"))
+    return billing_cycle(spark, tables_dir, f"{site_dir(spark, tables_dir)}/billing-cycle")

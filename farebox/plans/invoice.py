@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import fields as fx
-from farebox.operators.eav import eav_pivot, join_attributes
+from farebox.operators.eav import booking_keys, eav_pivot, join_attributes
 from farebox.sources.tables import read_table
 
 BOOKING_TYPE = "chbs_booking"
@@ -48,6 +48,23 @@ def published_bookings(posts: DataFrame) -> DataFrame:
     return posts.where((F.col("post_type") == BOOKING_TYPE) & (F.col("post_status") == PUBLISHED))
 
 
+# Parts that the attribute rows of one post are spread over before they are pivoted.
+POST_PARTS = 16
+
+
+def attributes_of(headers: DataFrame, meta: DataFrame) -> DataFrame:
+    """The booking attribute rows of ``headers`` alone, for reports on few of all bookings.
+
+    A post's rows meet its header in ``POST_PARTS`` parts, so one that was saved without
+    end is no single task's work; the pivot then merges one partial row per part.
+    """
+    part = F.pmod(F.xxhash64("meta_id"), F.lit(POST_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(POST_PARTS - 1)))
+    wanted = headers.select(F.col("ID").alias("post_id"), parts.alias("part"))
+    kept = meta.where(F.col("meta_key").isin(booking_keys())).withColumn("part", part)
+    return kept.join(wanted, ["post_id", "part"], "left_semi").drop("part")
+
+
 def billable_attributes(posts: DataFrame, meta: DataFrame) -> DataFrame:
     """Published bookings joined to their pivoted attributes, status '2' only.
 
@@ -155,8 +172,10 @@ def invoice_extract(
     The day range is a predicate on the stored wall time, pushed into the ``posts``
     scan, never a comparison of formatted text.
     """
-    headers = posts.where(in_day_range("post_date", first, last))
-    return invoice_lines(billable_attributes(headers, meta), keep)
+    if first is not None or last is not None:
+        posts = posts.where(in_day_range("post_date", first, last))
+        meta = attributes_of(published_bookings(posts), meta)
+    return invoice_lines(billable_attributes(posts, meta), keep)
 
 
 def load_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import fields as fx
 from farebox.operators.eav import attribute_map, attribute_max_text, booking_keys, eav_pivot
-from farebox.plans.invoice import BILLABLE_STATUS, BOOKING_TYPE, billable_attributes, in_day_range, published_bookings
+from farebox.plans.invoice import BILLABLE_STATUS, BOOKING_TYPE, attributes_of, billable_attributes, in_day_range, published_bookings
 from farebox.plans.reporting import PERIOD_END, PERIOD_START
 from farebox.sources.tables import read_table
 
@@ -164,7 +164,7 @@ def run_late_changed_bookings(
     """Billable bookings of a period saved again at or after the period closed."""
     cutoff = cutoff or dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     posts = read_table(spark, tables_dir, "posts").where(in_day_range("post_date", start, end))
-    billable = billable_attributes(posts, _meta(spark, tables_dir))
+    billable = billable_attributes(posts, attributes_of(published_bookings(posts), _meta(spark, tables_dir)))
     # A text literal cast to timestamp_ntz is read as wall time, whatever the session zone.
     bound = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return billable.where(F.col("post_modified") >= bound).select(

@@ -21,12 +21,14 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions.fields import MAIN_TRIP_FORM
-from farebox.schemas import REPORTING, TEXT_LIMITS
-from farebox.session import run_dir, shared_dir
+from farebox.schemas import EXTRACT_FIELDS, REPORTING, TEXT_LIMITS
+from farebox.session import site_dir
 from farebox.sources import store
-from farebox.sources.tables import read_table
+from farebox.sources.csv_files import read_by_header
+from farebox.sources.tables import read_table, table_path
 
 REPORTING_COLUMNS = [f.name for f in REPORTING.fields]
 
@@ -95,8 +97,9 @@ def convert_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Convert extract text fields to the reporting types and list failing columns.
 
     ``lines`` holds the text fields by name (``Miles`` is ignored and may be absent).
-    Returns ``keep`` columns, the 15 typed reporting columns and ``bad_columns``, the
-    failing reporting columns in file order (empty when the line loads).
+    Returns ``keep`` columns, the 15 typed reporting columns, ``bad_columns``, the
+    failing reporting columns in file order (empty when the line loads), and
+    ``landed``, the text fields of a failing line as they came.
     """
     conv = _converters()
     typed, failures = [], []
@@ -109,18 +112,26 @@ def convert_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         typed.append(value.cast(REPORTING[name].dataType).alias(name))
         failed = F.col(name).isNull() | (text.isNotNull() & value.isNull())
         failures.append(F.when(failed, F.lit(name)))
-    bad = F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("bad_columns")
-    return lines.select(*[F.col(k) for k in (keep or [])], *typed, bad)
+    bad = F.filter(F.array(*failures), lambda x: x.isNotNull())
+    landed = F.struct(*[c for c in EXTRACT_FIELDS if c in lines.columns])
+    converted = lines.select(*[F.col(k) for k in (keep or [])], *typed, bad.alias("bad_columns"), landed.alias("landed"))
+    return converted.withColumn("landed", F.when(F.size("bad_columns") > 0, F.col("landed")))
 
 
 def loadable(converted: DataFrame) -> DataFrame:
-    return converted.where(F.size("bad_columns") == 0).drop("bad_columns")
+    return converted.where(F.size("bad_columns") == 0).drop("bad_columns", "landed")
 
 
 def rejected(converted: DataFrame) -> DataFrame:
     return converted.where(F.size("bad_columns") > 0)
 
 
+def quarantine_lines(converted: DataFrame) -> DataFrame:
+    """Failing lines with their text as landed, so that they can be corrected and loaded again."""
+    keep = [c for c in converted.columns if c not in (*REPORTING_COLUMNS, "bad_columns", "landed")]
+    return rejected(converted).select(*keep, "landed.*", "bad_columns")
+
+
 def upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed extract lines as stored: file, line number and the 16 text fields."""
     return read_table(spark, tables_dir, "invoice_uploads")
@@ -130,26 +141,54 @@ def converted_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return convert_lines(upload_lines(spark, tables_dir), keep=["upload_file", "line_no"])
 
 
-def reload_reporting_table(converted: DataFrame, table_base: str, quarantine_base: str, staging: str) -> DataFrame:
+def read_reporting(spark: SparkSession, path: str) -> DataFrame:
+    """A version of the reporting table with ``service_month``, the column it is partitioned by."""
+    return spark.read.schema(T.StructType([*REPORTING.fields, T.StructField("service_month", T.DateType())])).parquet(path)
+
+
+def reload_reporting_table(
+    converted: DataFrame, table_base: str, quarantine_base: str, staging: str, landed_state: str | None = None
+) -> DataFrame:
     """Replace the reporting table with the loadable lines; quarantine the rest.
 
-    The converted lines are staged once; the table version is written first and the
-    quarantine after it.  Returns the new table as read back from storage.
+    The converted lines are staged once; the quarantine is written first and the table
+    after it, so the previous table stays current until all is there.  A new version
+    folder under each base takes every write, so a job can run again on the same
+    targets.  ``landed_state`` is kept with the table to tell what it was loaded from.
+    Returns the new table as read back from storage.
     """
-    converted.write.parquet(staging)
     spark = converted.sparkSession
-    staged = spark.read.parquet(staging)
-    new_table = store.replace_table(loadable(staged).select(*REPORTING_COLUMNS), table_base)
-    store.replace_table(rejected(staged), quarantine_base)
-    return spark.read.schema(REPORTING).parquet(new_table)
+    staged = spark.read.schema(converted.schema).parquet(store.replace_table(converted, staging))
+    store.replace_table(quarantine_lines(staged), quarantine_base)
+    by_month = loadable(staged).select(*REPORTING_COLUMNS, F.trunc("Date_of_Service", "month").alias("service_month"))
+    # Rebalancing gathers each month in few files and still splits a month that is large.
+    path = store.replace_table(by_month.hint("rebalance", F.col("service_month")), table_base, "service_month")
+    if landed_state is not None:
+        store.write_text_file(spark, f"{path}/{LANDED_STATE}", landed_state)
+    return read_reporting(spark, path)
+
+
+# Kept in a version folder of the reporting table; readers skip names with this first letter.
+LANDED_STATE = "_landed_state"
 
 
-def reporting_base(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/reporting/pct_dump"
+def reload_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace a site's reporting table with every landed line that loads."""
+    base = f"{site_dir(spark, tables_dir)}/reporting"
+    state = store.files_state(spark, table_path(tables_dir, "invoice_uploads"))
+    return reload_reporting_table(
+        converted_uploads(spark, tables_dir), f"{base}/table", f"{base}/quarantine", f"{base}/staging", state
+    )
 
 
-def quarantine_base(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/reporting/pct_dump_quarantine"
+def reporting_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A site's reporting table; it is reloaded only if files landed since its last load."""
+    path = store.current_version(spark, f"{site_dir(spark, tables_dir)}/reporting/table")
+    if path is not None:
+        state = store.files_state(spark, table_path(tables_dir, "invoice_uploads"))
+        if store.read_text_file(spark, f"{path}/{LANDED_STATE}") == state:
+            return read_reporting(spark, path)
+    return reload_site(spark, tables_dir)
 
 
 # ---- jobs ----------------------------------------------------------------------------
@@ -157,10 +196,7 @@ def quarantine_base(spark: SparkSession) -> str:
 
 def run_invoice_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the reporting table from every landed extract line."""
-    staging = run_dir(spark, "reload-staging")
-    return reload_reporting_table(
-        converted_uploads(spark, tables_dir), reporting_base(spark), quarantine_base(spark), staging
-    )
+    return reload_site(spark, tables_dir).select(*REPORTING_COLUMNS)
 
 
 def run_upload_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,8 +230,8 @@ def run_upload_validation_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_load_audit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows in the reporting table after a reload."""
-    table = run_invoice_reload(spark, tables_dir)
+    """Rows in the reporting table."""
+    table = reporting_table(spark, tables_dir)
     return table.agg(F.count(F.lit(1)).alias("imported_rows"))
 
 
@@ -205,8 +241,8 @@ PREVIEW_COLUMNS = ["ID", "Date_of_Service", "Time_of_Service", "Patient_Name", "
 
 
 def run_load_audit_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The ``n`` lowest-id rows of the reloaded table with the billing columns."""
-    table = run_invoice_reload(spark, tables_dir)
+    """The ``n`` lowest-id rows of the reporting table with the billing columns."""
+    table = reporting_table(spark, tables_dir)
     return table.orderBy(F.col("ID").asc_nulls_first()).limit(n).select(*PREVIEW_COLUMNS)
 
 
@@ -214,11 +250,12 @@ def period_totals(table: DataFrame, start=PERIOD_START, end=PERIOD_END, exclude_
     """Trips, amount and distance of a period, both ends inclusive, one form excluded.
 
     A NULL form or date drops the row; with nothing kept the count is 0 and the sums NULL.
+    Of a table with a ``service_month`` only the months of the period are read.
     """
-    kept = table.where(
-        F.col("Date_of_Service").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
-        & (F.col("FORM_ID") != exclude_form)
-    )
+    first, last = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
+    kept = table.where(F.col("Date_of_Service").between(first, last) & (F.col("FORM_ID") != exclude_form))
+    if "service_month" in table.columns:
+        kept = kept.where(F.col("service_month").between(F.trunc(first, "month"), last))
     return kept.agg(
         F.count(F.lit(1)).alias("Trip_Count"),
         F.sum("ORDER_TOTAL_AMOUNT").alias("Biweekly_Order_Total"),
@@ -227,8 +264,8 @@ def period_totals(table: DataFrame, start=PERIOD_START, end=PERIOD_END, exclude_
 
 
 def run_period_totals(spark: SparkSession, tables_dir: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
-    """Dashboard totals of a billing period over the freshly reloaded reporting table."""
-    return period_totals(run_invoice_reload(spark, tables_dir), start, end)
+    """Dashboard totals of a billing period over the reporting table."""
+    return period_totals(reporting_table(spark, tables_dir), start, end)
 
 
 UPSERT_COLUMNS = REPORTING_COLUMNS + ["source_file", "source_line"]
@@ -268,8 +305,8 @@ def loaded_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_reporting_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every loadable landed line into a table keyed by booking id."""
-    base = run_dir(spark, "reporting-upsert")
+    """Merge every loadable landed line into the site's table keyed by booking id."""
+    base = f"{site_dir(spark, tables_dir)}/reporting-by-booking"
     return merge_reporting(spark, base, loaded_upload_lines(spark, tables_dir))
 
 
@@ -317,9 +354,6 @@ def reload_from_files(spark: SparkSession, path: str, table_base: str, quarantin
     file's header reads as a missing field and fails those lines into the quarantine.
     Empty fields of present columns read as '' (and so load as NULL).
     """
-    from farebox.schemas import EXTRACT_FIELDS
-    from farebox.sources.csv_files import read_by_header
-
     lines = read_by_header(spark, path, EXTRACT_FIELDS, empty_as_text=True)
     converted = convert_lines(
         lines.withColumnRenamed("source_file", "upload_file").withColumnRenamed("position", "line_no"),

@@ -7,6 +7,7 @@ a local-mode session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -47,6 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def site_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting folder of one site's tables and exports: later sessions find it again.
+
+    It lies directly under ``spark.checkpoint.dir``, since a session's own checkpoint
+    folder below that changes with every session.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    site = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/sites/{site}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())

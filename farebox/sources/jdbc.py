@@ -24,12 +24,14 @@ def jdbc_query_source(
     ``min``/``max`` query.  Further filters and projections are pushed to the database.
     """
     table = f"({query}) farebox_src"
+    # Stored wall times stay wall times, whatever the session zone.
+    properties = {"preferTimestampNTZ": "true", **properties}
     if partition_column is None or num_partitions <= 1:
         return spark.read.jdbc(url, table, properties=properties)
     if lower_bound is None or upper_bound is None:
         bounds_query = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b"
         row = spark.read.jdbc(url, bounds_query, properties=properties).first()
-        lower_bound, upper_bound = row["lo"], row["hi"]
+        lower_bound, upper_bound = row
         if lower_bound is None:
             return spark.read.jdbc(url, table, properties=properties)
     return spark.read.jdbc(

@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "v-"
 
@@ -41,22 +42,21 @@ def current_version(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/{max(done)}" if done else None
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    fs, jpath, _ = _fs(spark, folder)
-    return sorted(
-        str(s.getPath().toString())
-        for s in fs.listStatus(jpath)
-        if s.isFile() and s.getPath().getName().endswith(suffix) and not s.getPath().getName().startswith(("_", "."))
-    )
-
-
-def replace_table(df: DataFrame, base: str) -> str:
+def replace_table(df: DataFrame, base: str, partition_by: str | None = None) -> str:
     """Publish ``df`` as the new current parquet version of the table at ``base``."""
     path = new_version(base)
-    df.write.parquet(path)
+    writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
+    writer.parquet(path)
     return path
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file under ``path`` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{found[0]} {found[1]}"
+
+
 def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame:
     path = current_version(spark, base)
     if path is None:
@@ -78,3 +78,15 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """The text of one small file, or None when there is none."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

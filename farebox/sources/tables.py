@@ -18,8 +18,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     pruned read schema), so callers select only what they use.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
-
-
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table or view by its (optionally qualified) name."""
-    return spark.table(name)

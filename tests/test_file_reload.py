@@ -46,7 +46,7 @@ def test_sixteen_and_fifteen_column_files_load_alike(spark):
         assert r["NOTES"] == "line one\nline two" and r["WAIT_TIME"] is None
         assert r["Date_of_Service"] == dt.date(2026, 6, 16) and r["ORDER_TOTAL_AMOUNT"] == Decimal("97.00")
     quarantine = store.read_current(spark, f"{out}/q").collect()
-    assert [(q["ID"], q["bad_columns"]) for q in quarantine] == [(10, ["NOTES"])]
+    assert [(q["ID"], q["bad_columns"]) for q in quarantine] == [("10", ["NOTES"])]
 
 
 def _landed(text):
@@ -79,4 +79,4 @@ def test_short_landed_line_fails_its_missing_fields(spark):
     assert [(r["ID"], r["DURATION"], r["WAIT_TIME"]) for r in rows] == [(7, None, None)]
     quarantine = store.read_current(spark, f"{out}/q").collect()
     missing = ["WAIT_TIME", "ORDER_TOTAL_AMOUNT", "DISTANCE", "DURATION"]
-    assert [(q["ID"], q["bad_columns"]) for q in quarantine] == [(8, missing)]
+    assert [(q["ID"], q["bad_columns"]) for q in quarantine] == [("8", missing)]

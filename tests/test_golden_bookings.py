@@ -90,7 +90,7 @@ def test_reporting_table_preview(spark, golden_dir):
     exports.billing_cycle(spark, golden_dir, base, "2026-06-01", "2026-07-31")
     from farebox.sources import store
 
-    table = store.read_current(spark, f"{base}/pct_dump", reporting.REPORTING)
+    table = store.read_current(spark, f"{base}/reporting", reporting.REPORTING)
     assert table.count() == 6
     preview = table.orderBy("ID").limit(5).collect()
     assert [r["ID"] for r in preview] == [1, 2, 3, 4, 5]
