@@ -4,16 +4,19 @@ A text is a sequence of runs of five consecutive words.  For one hash function,
 subsequences that have their smallest hash at the same place form a compact window: they
 start and end anywhere between its bounds, around that place.  The windows of a text are
 the nodes of the Cartesian tree over its hashes; those that hold a passage of `PASSAGE`
-words are kept.
-
-Windows with the same smallest hash bring texts together.  A pair of texts is a candidate
-if windows of `AGREE` different hash functions overlap in both, by a passage at least.
-Candidates are verified on the texts' own words: a passage is repeated if 8/9 of its runs
-stand in the other text's window, which is what two equally long passages of similarity
-0.8 share.
-
-Each text is paired with the first and the last text of its window's group, never with
-all, so a passage that very many documents hold costs as many pairs as documents.
+words are kept, cut to the passages of that length around their place.
+
+Two passages lie in windows with the same smallest hash with a chance equal to their
+similarity, for each hash function; equal passages always meet.  All windows with the same smallest hash
+are compared on their own runs: a passage is repeated if 8/9 of its runs stand in another
+text's window, and the other way round, which is what two equally long passages of
+similarity 0.8 share.
+
+Runs that only one text of a group holds can't be shared, so they are blanked before
+windows are compared, and what lies outside every passage that could still be repeated is
+left out.  Where more than `CROWD` windows have the same smallest hash, this makes the
+windows around one common passage equal, and equal ones are compared as one.  Those still
+different are dealt out as pairs of parts, so that every two meet in a task of bounded size.
 """
 
 from __future__ import annotations
@@ -22,12 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.llm.phrases import n_covered
-from farebox.llm.texts import Texts, grouped, map_texts, mixed, shingles, text_counts, words
+from farebox.llm.similar import component_roots
+from farebox.llm.texts import Texts, chunks, map_texts, mixed, shingles, slices, text_counts, words
 from farebox.plans.identity import connected_components
 from farebox.session import run_dir
 from farebox.sources.tables import table_path
@@ -35,8 +39,13 @@ from farebox.sources.tables import table_path
 SHINGLE = 5
 PASSAGE = 50
 HASHES = 4
-AGREE = 2
-SHARED = 8 / 9
+SIMILARITY = 0.8
+# The share of its runs that a passage has in common with an equally long one of that similarity.
+SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
+# Windows with the same smallest hash that are compared without a look for equal ones first.
+CROWD = 256
+CHUNK_ROWS = 4_096
+PAIRS = 512
 
 
 def cartesian_bounds(value: list[int]) -> tuple[list[int], list[int]]:
@@ -72,11 +81,11 @@ def compact_windows(value: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     return ends[before] + 1, place, ends[behind] - 1
 
 
-WINDOWS = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), *[T.StructField(c, T.IntegerType()) for c in ("hash", "low", "place", "high")]]))
+WINDOWS = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("low", T.IntegerType()), T.StructField("high", T.IntegerType())]))
 
 
-def _windows(texts: Texts, passage: int) -> list:
-    """Per text, its compact windows; places count runs of words."""
+def _windows(texts: Texts, width: int) -> list:
+    """Per text, its compact windows, cut to the passages around their place; bounds count runs of words."""
     found = words(texts)
     value, at = shingles(found, SHINGLE)
     text = found.text[at]
@@ -86,54 +95,168 @@ def _windows(texts: Texts, passage: int) -> list:
     rows = []
     for number in range(HASHES):
         salted = np.insert(mixed(value + np.uint64(number + 1)) | np.uint64(1), stops, 0)
-        low, place, high = compact_windows(salted, passage - SHINGLE + 1)
+        low, place, high = compact_windows(salted, width)
         own = np.searchsorted(stop_at, place)
         inside = stop_at[np.minimum(own, len(texts) - 1)] != place
         low, place, high, own = low[inside], place[inside], high[inside], own[inside]
         begin = np.r_[0, stop_at + 1][own]
-        rows.append(np.stack([own, salted[place].view(np.int64), np.full(len(own), number), low - begin, place - begin, high - begin]))
+        rows.append(np.stack([own, salted[place].view(np.int64), np.maximum(low, place - width + 1) - begin, np.minimum(high, place + width - 1) - begin]))
     rows = np.concatenate(rows, axis=1)
     rows = rows[:, np.argsort(rows[0], kind="stable")]
     columns = [pa.array(rows[1]), *[pa.array(x.astype(np.int32)) for x in rows[2:]]]
     cuts = np.searchsorted(rows[0], np.arange(len(texts) + 1))
-    return [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(columns, ["key", "hash", "low", "place", "high"]))]
+    return [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(columns, ["key", "low", "high"]))]
 
 
-def _sequences(texts: Texts) -> list:
-    """Per text, the hashes of its runs of words in order, eight bytes each."""
-    found = words(texts)
-    value, at = shingles(found, SHINGLE)
-    cuts = np.searchsorted(found.text[at], np.arange(len(texts) + 1))
-    return [[value[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]]
-
-
-def shared_runs(own: np.ndarray, other: np.ndarray, width: int) -> list[tuple[int, int]]:
-    """Stretches made of passages of `width` runs of which SHARED or more stand in `other`."""
-    if len(own) < width:
-        return []
-    count = np.r_[0, np.cumsum(np.isin(own, other))]
-    good = np.flatnonzero(count[width:] - count[:-width] >= SHARED * width)
-    if not len(good):
-        return []
-    new = np.flatnonzero(np.diff(good) > width)
-    return list(zip(good[np.r_[0, new + 1]].tolist(), (good[np.r_[new, len(good) - 1]] + width - 1).tolist(), strict=True))
-
-
-def _verified(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """For each pair that holds, its two texts and the repeated words of each."""
-    for pair in grouped(batches, "pair"):
-        # Repeated rows of a text bring its side several times.
-        sides = {row["text_key"]: row for row in pair.to_pylist()}
-        if len(sides) != 2:
-            continue
-        a, b = sides.values()
-        x, y = (np.frombuffer(side["runs"], np.uint64) for side in (a, b))
-        found = [shared_runs(x, y, width), shared_runs(y, x, width)]
-        if all(found):
-            spans = [[{"first": first + side["low"], "last": last + side["low"] + SHINGLE - 1} for first, last in runs] for side, runs in zip((a, b), found, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([a["text_key"], b["text_key"]]), pa.array([a["pair"]] * 2), pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))], ["text_key", "pair", "spans"]
-            )
+FRAGMENT = "key long, crowded boolean, text_key long, starts array<int>, runs binary"
+
+
+def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs in each window, four bytes each; a text's equal windows are one row with all their starts."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            found = words(Texts.of(part["text"]))
+            value, at = shingles(found, SHINGLE)
+            runs = value.astype(np.uint32) | np.uint32(1)  # 0 stands for a blank
+            begin = np.searchsorted(found.text[at], np.arange(len(part)))
+            windows = part["windows"]
+            text, rows = np.repeat(np.arange(len(part)), np.diff(windows.offsets.to_numpy())), windows.flatten()
+            low, high = rows.field("low").to_numpy(), rows.field("high").to_numpy()
+            starts: dict[tuple, list[int]] = {}
+            for t, key, crowded, start, a, b in zip(text.tolist(), rows.field("key").to_pylist(), rows.field("crowded").to_pylist(), low.tolist(), (begin[text] + low).tolist(), (begin[text] + high + 1).tolist(), strict=True):
+                starts.setdefault((t, key, crowded, runs[a:b].tobytes()), []).append(start)
+            if starts:
+                t, key, crowded, held = zip(*starts, strict=True)
+                own = part["text_key"].take(pa.array(t))
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(crowded), own, pa.array(list(starts.values()), pa.list_(pa.int32())), pa.array(held, pa.binary())], ["key", "crowded", "text_key", "starts", "runs"])
+
+
+def _table_of_runs(packed: list[bytes], width: int) -> np.ndarray:
+    """One row per window, blank behind its end."""
+    size = np.array([len(p) // 4 for p in packed])
+    table = np.zeros((len(packed), 2 * width - 1), np.uint32)
+    table[np.arange(table.shape[1]) < size[:, None]] = np.frombuffer(b"".join(packed), np.uint32)
+    return table
+
+
+def repeated_stretch(shared: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row, whether `width` places in a row hold SHARED or more that are true, and the bounds of all such stretches.
+
+    All stretches of a window include its place, so together they leave no gap.
+    """
+    count = np.zeros((len(shared), shared.shape[1] + 1), np.int16)
+    np.cumsum(shared, axis=1, out=count[:, 1:])
+    good = count[:, width:] - count[:, :-width] >= SHARED * width - 1e-9
+    return good.any(axis=1), good.argmax(axis=1), good.shape[1] - 1 - good[:, ::-1].argmax(axis=1) + width - 1
+
+
+def _blanked(runs: np.ndarray, shared: np.ndarray, width: int) -> np.ndarray:
+    """The runs that are shared and inside a stretch that could be repeated."""
+    known, first, last = repeated_stretch(shared, width)
+    place = np.arange(runs.shape[1])
+    return np.where(shared & known[:, None] & (place >= first[:, None]) & (place <= last[:, None]), runs, np.uint32(0))
+
+
+def _held_by_several(runs: np.ndarray, cell: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each run stands in windows of two or more texts of its cell."""
+    row, place = np.nonzero(runs)
+    _, kind = np.unique(cell[row].astype(np.uint64) << np.uint64(32) | runs[row, place], return_inverse=True)
+    one = np.zeros(kind.max(initial=-1) + 1, np.int64)
+    one[kind] = text[row]
+    several = np.zeros(len(one), bool)
+    several[kind[one[kind] != text[row]]] = True
+    shared = np.zeros(runs.shape, bool)
+    shared[row, place] = several[kind]
+    return shared
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run of each window."""
+    for batch in batches:
+        size = np.array([len(p) // 4 for p in batch["runs"].to_pylist()], np.int64)
+        row = pa.array(np.repeat(np.arange(len(batch)), size))
+        run = np.frombuffer(b"".join(batch["runs"].to_pylist()), np.uint32).astype(np.int64)
+        place = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
+        yield pa.RecordBatch.from_arrays([*[batch[c].take(row) for c in ("window", "key", "text_key")], pa.array(place.astype(np.int32)), pa.array(run)], ["window", "key", "text_key", "place", "run"])
+
+
+def _simplified(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Windows without what can't be repeated, from their first run that can be on."""
+    for batch in batches:
+        runs = _table_of_runs(batch["runs"].to_pylist(), width)
+        shared = np.zeros(runs.shape, bool)
+        places = batch["places"]
+        shared[np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy())), places.flatten().to_numpy()] = True
+        # As many blanks as a repeated stretch can have stay before its first shared run.
+        known, first, last = repeated_stretch(shared, width)
+        runs = _blanked(runs, shared, width)
+        kept = np.flatnonzero(known)
+        starts = [[s + int(first[i]) for s in batch["starts"][i].as_py()] for i in kept.tolist()]
+        held = [runs[i, first[i] : last[i] + 1].tobytes() for i in kept.tolist()]
+        own = pa.array(kept)
+        yield pa.RecordBatch.from_arrays([batch["key"].take(own), batch["text_key"].take(own), pa.array(starts, pa.list_(pa.int32())), pa.array(held, pa.binary())], ["key", "text_key", "starts", "runs"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """For each window that repeats: the bounds of what does, and the smallest text it hangs together with."""
+    for table in chunks(batches, "cell", CHUNK_ROWS):
+        cell = np.unique(table["cell"].to_numpy(), return_inverse=True)[1]
+        low, high, side = (table[c].to_numpy() for c in ("text_key", "high_key", "side"))
+        runs = _table_of_runs(table["runs"].to_pylist(), width)
+        whole = side < 0  # the cell has the whole group, nothing blanked yet
+        runs[whole] = _blanked(runs[whole], _held_by_several(runs[whole], cell[whole], low[whole]), width)
+        left = np.flatnonzero(runs.any(axis=1))
+        first, last = np.full(len(runs), 2 * width), np.full(len(runs), -1)
+        linked = []
+        for step in range(int(np.bincount(cell[left]).max(initial=0))):
+            a, b = left[: len(left) - step], left[step:]
+            met = (cell[a] == cell[b]) & ((low[a] != low[b]) | (low[a] != high[a]) | (low[b] != high[b])) & ((side[a] != side[b]) | (side[a] < 1))
+            a, b = a[met], b[met]
+            for at in range(0, len(a), PAIRS):
+                x, y = a[at : at + PAIRS], b[at : at + PAIRS]
+                same = (runs[x][:, :, None] == runs[y][:, None, :]) & (runs[x] != 0)[:, :, None]
+                (x_holds, *of_x), (y_holds, *of_y) = (repeated_stretch(same.any(axis=axis), width) for axis in (2, 1))
+                both = x_holds & y_holds
+                for own, (start, end) in ((x, of_x), (y, of_y)):
+                    np.minimum.at(first, own[both], start[both])
+                    np.maximum.at(last, own[both], end[both])
+                linked.append(np.stack([x[both], y[both]]))
+        found = np.flatnonzero(last >= 0)
+        if len(found):
+            root = component_roots(len(runs), *np.concatenate(linked, axis=1))
+            least = low.copy()
+            np.minimum.at(least, root, low)
+            own = pa.array(found)
+            made = [table[c].combine_chunks().take(own) for c in ("content", "text_key", "starts")]
+            yield pa.RecordBatch.from_arrays([*made, pa.array(first[found]), pa.array(last[found]), pa.array(least[root[found]])], ["content", "text_key", "starts", "first", "last", "linked"])
+
+
+def _crowded_cells(fragments: DataFrame, width: int, work: str) -> tuple[DataFrame, DataFrame]:
+    """The windows of crowded groups by their simplified content, and the cells where every two contents meet."""
+    spark = fragments.sparkSession
+    fragments = fragments.withColumn("window", F.xxhash64("key", "text_key", "runs"))
+    places = fragments.mapInArrow(_places, "window long, key long, text_key long, place int, run long")
+    shared = places.groupBy("key", "run").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").select("key", "run")
+    held = places.join(shared, ["key", "run"]).groupBy("window").agg(F.collect_set("place").alias("places"))
+    simple = fragments.join(held, "window").mapInArrow(lambda batches: _simplified(batches, width), "key long, text_key long, starts array<int>, runs binary")
+    simple.withColumn("content", F.xxhash64("key", "runs")).write.parquet(f"{work}/crowded")
+    members = spark.read.parquet(f"{work}/crowded")
+    contents = members.groupBy("key", "content").agg(F.min("text_key").alias("text_key"), F.max("text_key").alias("high_key"), F.first("runs").alias("runs"))
+    parts = contents.groupBy("key").agg(F.ceil(F.count("*") / CROWD).alias("parts"))
+    met = contents.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("content"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    # Side 0 meets all of its cell, 1 and 2 only each other.
+    side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
+    cell = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+    return members, met.select(cell.alias("cell"), side.alias("side"), "content", "text_key", "high_key", F.array(F.lit(0)).alias("starts"), "runs")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per text, its spans in order, with those that touch or overlap as one."""
+    before = Window.partitionBy("text_key").orderBy("first", "last")
+    reach = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("new", F.when(F.col("first") <= reach + 1, 0).otherwise(1)).withColumn("n", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = opened.groupBy("text_key", "n").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return whole.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", passage: int = PASSAGE) -> DataFrame:
@@ -152,50 +275,34 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     counted = T.StructType([T.StructField("n_words", T.LongType())])
     map_texts(texts, "text", ["doc_id", "text_key"], counted, lambda part: [text_counts(words(part).text, len(part))]).select("document.*", "n_words").write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
-    windows = map_texts(texts, "text", ["text_key"], T.StructType([T.StructField("windows", WINDOWS)]), lambda part: _windows(part, passage))
-    windows = windows.select("document.text_key", F.inline("windows")).repartition("key")
-    end = F.struct("text_key", "low", "place", "high", "hash")  # all columns, so that both readers share one shuffle
-    ends = windows.groupBy("key").agg(F.min(end).alias("a"), F.max(end).alias("b")).where("a.text_key != b.text_key")
-    met = windows.join(ends, "key").withColumn("lead", F.explode(F.array("a", "b"))).where("lead.text_key != text_key")
-    in_order = F.col("text_key") < F.col("lead.text_key")
-    own = F.struct("text_key", "low", "place", "high", "hash")
-    met = met.select("hash", F.when(in_order, own).otherwise(F.col("lead")).alias("x"), F.when(in_order, F.col("lead")).otherwise(own).alias("y"))
-    # One shuffle brings a pair's rows together, for dropping repeated ones and for what follows.
-    met = met.select("hash", "x", "y", F.col("x.text_key").alias("x_key"), F.col("y.text_key").alias("y_key")).repartition("x_key", "y_key").distinct()
-
-    # Windows of another hash function close behind that overlap by a passage in both texts.
-    by_place = Window.partitionBy("x_key", "y_key").orderBy("x.place", "hash")
-    row = F.struct("hash", "x", "y")
-    met = met.withColumn("next", F.array(*[F.lead(row, step).over(by_place) for step in range(1, 2 * HASHES)]))
-
-    def overlap(other: Column) -> Column:
-        shared = [F.least(F.col(s)["high"], other[s]["high"]) - F.greatest(F.col(s)["low"], other[s]["low"]) + 1 >= width for s in "xy"]
-        return (other["hash"] != F.col("hash")) & shared[0] & shared[1]
-
-    functions = F.array_distinct(F.transform(F.filter("next", lambda other: other.isNotNull() & overlap(other)), lambda other: other["hash"]))
-    agreed = met.where(F.size(functions) >= AGREE - 1)
-    bounds = [f(F.col(f"{s}.{c}")).alias(f"{s}_{c}") for s in "xy" for f, c in ((F.min, "low"), (F.max, "high"))]
-    agreed.groupBy("x_key", "y_key").agg(*bounds).write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-    sides = pairs.select(
-        F.xxhash64("x_key", "y_key").alias("pair"),
-        F.inline(F.array(*[F.struct(F.col(f"{s}_key").alias("text_key"), F.col(f"{s}_low").alias("low"), F.col(f"{s}_high").alias("high")) for s in "xy"])),
-    )
-
     one_row = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_words").alias("n_words"))
     one_row.write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
-    wanted = sides.select("text_key").distinct().join(classes, "text_key").select("text_key", "doc_id")
-    sequence = T.StructType([T.StructField("runs", T.BinaryType())])
-    map_texts(texts.join(wanted, ["doc_id", "text_key"]), "text", ["text_key"], sequence, _sequences).select("document.text_key", "runs").write.parquet(f"{work}/sequences")
-    sequences = spark.read.parquet(f"{work}/sequences")
-    cut = F.substring(F.col("runs"), F.col("low") * 8 + 1, (F.col("high") - F.col("low") + 1) * 8)
-    compared = sides.join(sequences, "text_key").select("pair", "text_key", "low", cut.alias("runs")).repartition("pair").sortWithinPartitions("pair")
-    compared.mapInArrow(lambda batches: _verified(batches, width), "text_key long, pair long, spans array<struct<first: long, last: long>>").write.parquet(f"{work}/links")
+
+    windows = map_texts(texts, "text", ["text_key"], T.StructType([T.StructField("windows", WINDOWS)]), lambda part: _windows(part, width))
+    windows = windows.select("document.text_key", F.inline("windows")).repartition("key")
+    own = F.struct("text_key", "low", "high")  # all columns, so that both readers share one shuffle
+    groups = windows.groupBy("key").agg(F.min(own).alias("a"), F.max(own).alias("b"), F.count("*").alias("n")).where("a.text_key != b.text_key").select("key", (F.col("n") > CROWD).alias("crowded"))
+    by_text = windows.join(groups, "key").groupBy("text_key").agg(F.collect_set(F.struct("key", "crowded", "low", "high")).alias("windows"))
+    wanted = texts.join(by_text.join(classes.select("text_key", "doc_id"), "text_key"), ["doc_id", "text_key"]).select("text_key", "text", "windows")
+    wanted.mapInArrow(_fragments, FRAGMENT).write.parquet(f"{work}/fragments")
+    fragments = spark.read.parquet(f"{work}/fragments")
+
+    members, crowded = _crowded_cells(fragments.where("crowded"), width, work)
+    cells = fragments.where("not crowded").select(F.col("key").alias("cell"), F.lit(-1).alias("side"), F.lit(None).cast("long").alias("content"), "text_key", F.col("text_key").alias("high_key"), "starts", "runs")
+    compared = cells.unionByName(crowded).repartition("cell").sortWithinPartitions("cell")
+    compared.mapInArrow(lambda batches: _compared(batches, width), "content long, text_key long, starts array<int>, first long, last long, linked long").write.parquet(f"{work}/found")
+    found = spark.read.parquet(f"{work}/found")
+    of_contents = found.where("content is not null").drop("text_key", "starts").join(members.select("content", "text_key", "starts"), "content")
+    found = found.where("content is null").unionByName(of_contents)
+    found.select("text_key", "linked", F.explode("starts").alias("start"), "first", "last").select(
+        "text_key", "linked", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + SHINGLE - 1).alias("last")
+    ).distinct().write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
 
-    labels = connected_components(links.select(F.col("text_key").alias("ID")).distinct(), links.select(F.col("text_key").alias("ID"), F.col("pair").alias("key")), f"{work}/components")
-    spans = links.select("text_key", F.explode("spans").alias("span")).groupBy("text_key").agg(F.array_sort(F.collect_set("span")).alias("spans"))
+    edges = links.select(F.col("text_key").alias("ID"), F.col("linked").alias("key")).distinct()
+    labels = connected_components(edges.select("ID").distinct(), edges, f"{work}/components")
+    spans = _merged(links.select("text_key", "first", "last"))
     held = classes.join(labels.withColumnRenamed("ID", "text_key"), "text_key", "left").join(spans, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
     smallest = held.groupBy("label").agg(F.min("doc_id").alias("class_id"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("n_words") - 1).alias("last")))

@@ -108,7 +108,7 @@ def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def component_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest member of each one's component in a graph with the edges (a, b)."""
     root = np.arange(n)
     while True:
@@ -143,7 +143,7 @@ def _compared(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[
             a, b = a[side[a] != side[b]], b[side[a] != side[b]]
         if not len(a):
             continue
-        root = _roots(len(key), a, b)
+        root = component_roots(len(key), a, b)
         # Texts that met in an earlier run's bucket were linked there.
         leaves = np.array(cell["leaves"].to_pylist(), np.int64)[:, : cell["run"][0].as_py()]
         new = ~((leaves[a] == leaves[b]) & (leaves[a] != 0)).any(axis=1)

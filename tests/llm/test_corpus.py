@@ -62,6 +62,24 @@ def test_repeated_passages_are_found(docs, rows, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def _classes(spark, texts: list[list[str]]) -> list[int]:
+    found = passages.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    return [r.class_id for r in found.orderBy("doc_id").collect()]
+
+
+@pytest.mark.parametrize("crowd", [passages.CROWD, 8])
+def test_passages_of_frequent_lines_are_found(spark, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
+    dice, texts = np.random.default_rng(5), []
+    text = lambda n: [f"w{i}" for i in dice.integers(0, 1 << 40, n)]
+    for _ in range(20):  # each run of words of a passage stands in ten other texts
+        passage = text(60)
+        texts += [text(20) + passage + text(20) for _ in range(2)]
+        texts += [text(30) + passage[k : k + 20] + text(30) for k in range(0, 41, 10) for _ in range(10)]
+    got = _classes(spark, texts)
+    assert got == [i - 1 if i % 52 == 1 else i for i in range(len(texts))]
+
+
 def test_targets_and_taken_words(docs, rows, none):
     got = mixing.mix_plan(docs).select("document.source", "size", "source_size", "target", F.aggregate("copies", F.lit(0).cast("long"), lambda s, c: s + c["words"]).alias("taken")).collect()
     sizes = Counter()
