@@ -80,6 +80,15 @@ def test_passages_of_frequent_lines_are_found(spark, monkeypatch, crowd):
     assert got == [i - 1 if i % 52 == 1 else i for i in range(len(texts))]
 
 
+def test_a_passage_that_one_text_repeats_is_found(spark):
+    dice, texts = np.random.default_rng(6), []
+    text = lambda n: [f"w{i}" for i in dice.integers(0, 1 << 40, n)]
+    for _ in range(20):
+        notice = text(50)
+        texts += [text(30) + notice + text(30), [w for _ in range(300) for w in notice + text(60)]]
+    assert _classes(spark, texts) == [i - i % 2 for i in range(len(texts))]
+
+
 def test_targets_and_taken_words(docs, rows, none):
     got = mixing.mix_plan(docs).select("document.source", "size", "source_size", "target", F.aggregate("copies", F.lit(0).cast("long"), lambda s, c: s + c["words"]).alias("taken")).collect()
     sizes = Counter()
