@@ -7,7 +7,8 @@ the nodes of the Cartesian tree over its hashes; those that hold a passage of `P
 words are kept, cut to the passages of that length around their place.
 
 Two passages lie in windows with the same smallest hash with a chance equal to their
-similarity, for each hash function; equal passages always meet.  All windows with the same smallest hash
+similarity.  `hashes` gives the number of hash functions that reaches the target recall at
+the lowest similarity; equal passages always meet.  All windows with the same smallest hash
 are compared on their own runs: a passage is repeated if 8/9 of its runs stand in another
 text's window, and the other way round, which is what two equally long passages of
 similarity 0.8 share.
@@ -21,6 +22,7 @@ different are dealt out as pairs of parts, so that every two meet in a task of b
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,8 +40,8 @@ from farebox.sources.tables import table_path
 
 SHINGLE = 5
 PASSAGE = 50
-HASHES = 4
 SIMILARITY = 0.8
+RECALL = 0.995
 # The share of its runs that a passage has in common with an equally long one of that similarity.
 SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
 # Windows with the same smallest hash that are compared without a look for equal ones first.
@@ -48,6 +50,11 @@ CHUNK_ROWS = 4_096
 PAIRS = 512
 
 
+def hashes(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """Hash functions of which one agrees on two passages of that similarity with the wanted chance."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+
+
 def cartesian_bounds(value: list[int]) -> tuple[list[int], list[int]]:
     """For each element, the nearest smaller ones before (or -1) and behind (or the length).
 
@@ -93,7 +100,7 @@ def _windows(texts: Texts, width: int) -> list:
     stops = np.searchsorted(text, np.arange(len(texts)), side="right")
     stop_at = stops + np.arange(len(texts))
     rows = []
-    for number in range(HASHES):
+    for number in range(hashes()):
         salted = np.insert(mixed(value + np.uint64(number + 1)) | np.uint64(1), stops, 0)
         low, place, high = compact_windows(salted, width)
         own = np.searchsorted(stop_at, place)

@@ -89,6 +89,16 @@ def test_a_passage_that_one_text_repeats_is_found(spark):
     assert _classes(spark, texts) == [i - i % 2 for i in range(len(texts))]
 
 
+def test_passages_with_a_changed_word_reach_the_recall(spark):
+    dice, texts = np.random.default_rng(7), []
+    text = lambda n: [f"w{i}" for i in dice.integers(0, 1 << 40, n)]
+    for _ in range(1_000):
+        passage = text(50)
+        texts += [text(10) + passage + text(10), text(10) + passage[:25] + text(1) + passage[26:] + text(10)]
+    got = _classes(spark, texts)
+    assert sum(got[i] == got[i + 1] for i in range(0, len(got), 2)) >= passages.RECALL * 1_000
+
+
 def test_targets_and_taken_words(docs, rows, none):
     got = mixing.mix_plan(docs).select("document.source", "size", "source_size", "target", F.aggregate("copies", F.lit(0).cast("long"), lambda s, c: s + c["words"]).alias("taken")).collect()
     sizes = Counter()
