@@ -77,6 +77,9 @@ EXPORT_LINES = T.StructType(
     ]
 )
 
+# One landed CSV file per row, header included.
+LANDED_FILES = T.StructType([T.StructField("landed_file", S), T.StructField("content", S)])
+
 SAVED_QUERIES = T.StructType(
     [
         T.StructField("query_name", S),
@@ -101,6 +104,7 @@ TABLES = {
     "site_users": SITE_USERS,
     "invoice_uploads": INVOICE_UPLOADS,
     "export_lines": EXPORT_LINES,
+    "landed_files": LANDED_FILES,
     "saved_queries": SAVED_QUERIES,
     "documents": DOCUMENTS,
 }
