@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.fields import MAIN_TRIP_FORM
 from farebox.schemas import EXTRACT_FIELDS, REPORTING, TEXT_LIMITS
-from farebox.session import site_dir
+from farebox.session import run_dir, site_dir
 from farebox.sources import store
 from farebox.sources.csv_files import read_by_header
 from farebox.sources.tables import read_table, table_path
@@ -268,7 +268,12 @@ def run_period_totals(spark: SparkSession, tables_dir: str, start=PERIOD_START,
     return period_totals(reporting_table(spark, tables_dir), start, end)
 
 
-UPSERT_COLUMNS = REPORTING_COLUMNS + ["source_file", "source_line"]
+UPSERT_SCHEMA = T.StructType([*REPORTING.fields, T.StructField("source_file", T.StringType()), T.StructField("source_line", T.LongType())])
+UPSERT_COLUMNS = UPSERT_SCHEMA.names
+
+# Consecutive booking IDs whose rows are rewritten together: some 30 MB.  IDs rise with time,
+# so a billing period's lines touch few blocks, and there are at most 43,000.
+BLOCK_IDS = 100_000
 
 
 def newest_per_id(lines: DataFrame) -> DataFrame:
@@ -287,15 +292,30 @@ def newest_per_id(lines: DataFrame) -> DataFrame:
 def merge_reporting(spark: SparkSession, base: str, lines: DataFrame) -> DataFrame:
     """Merge loaded lines (with source_file, source_line) into the keyed table at ``base``.
 
-    New IDs are added and present ones take the newest line; nothing is deleted.  The
-    merged result is published as a new version; returns it as read back.
+    New IDs are added and present ones take the newest line; nothing is deleted.  Only
+    blocks of IDs in which a row changes are written anew, so a small file costs little
+    however large the table is, and merging the same lines again writes nothing.
     """
-    incoming = lines.where(F.col("ID").isNotNull()).select(*UPSERT_COLUMNS)
-    current = store.current_version(spark, base)
-    if current is not None:
-        incoming = spark.read.parquet(current).select(*UPSERT_COLUMNS).unionByName(incoming)
-    path = store.replace_table(newest_per_id(incoming).select(*UPSERT_COLUMNS), base)
-    return spark.read.parquet(path)
+    block = F.floor(F.col("ID") / BLOCK_IDS).cast("int").alias("id_block")
+    newest = newest_per_id(lines.where(F.col("ID").isNotNull()).select(*UPSERT_COLUMNS))
+    staging = f"{run_dir(spark, 'merge')}/incoming"
+    newest.select(*UPSERT_COLUMNS, block).write.parquet(staging)
+    incoming = spark.read.parquet(staging)
+
+    parts = store.published_parts(spark, base)
+    stored_in = lambda blocks: store.read_folders(
+        spark, base, [f for b in blocks for f in parts.get(f"id_block={b}", [])], UPSERT_SCHEMA
+    )
+    blocks_of = lambda rows: [r[0] for r in rows.select("id_block").distinct().collect()]
+    order = F.struct("source_file", "source_line", *[c for c in REPORTING_COLUMNS if c != "ID"])
+    known = stored_in(blocks_of(incoming)).select("ID", order.alias("known"))
+    changed = blocks_of(incoming.join(known, "ID", "left").where(F.col("known").isNull() | (order > F.col("known"))))
+    if changed:
+        news = incoming.where(F.col("id_block").isin(changed)).select(*UPSERT_COLUMNS)
+        merged = newest_per_id(stored_in(changed).unionByName(news)).select(*UPSERT_COLUMNS, block)
+        store.replace_parts(merged.repartition("id_block"), base, "id_block")
+    folders = [f for part in store.published_parts(spark, base).values() for f in part]
+    return store.read_folders(spark, base, folders, UPSERT_SCHEMA)
 
 
 def loaded_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

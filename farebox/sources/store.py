@@ -8,11 +8,14 @@ the previous version stays current, and nothing is removed.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _PREFIX = "v-"
 
@@ -90,3 +93,54 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+# ---- tables made of parts that several versions wrote ------------------------------------
+
+# Names the folders of each part.  Written last, in one step, it makes a version current.
+_PARTS = "_parts.json"
+
+
+def publish_parts(spark: SparkSession, version: str, parts: dict[str, list[str]]) -> None:
+    """Makes `version` current, with each part made of these folders, relative to the base.
+
+    Parts may lie in earlier versions, so a new version rewrites only what changed, and
+    several tables kept as parts of one base change together or not at all.
+    """
+    fs, path, jvm = _fs(spark, f"{version}/{_PARTS}")
+    unfinished = f"{version}/_unfinished{_PARTS}"
+    write_text_file(spark, unfinished, json.dumps(parts))
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(unfinished), path):
+        raise OSError(f"could not publish {version}")
+
+
+def published_parts(spark: SparkSession, base: str) -> dict[str, list[str]]:
+    """The parts of the newest published version under ``base``; none before the first."""
+    fs, path, _ = _fs(spark, base)
+    versions = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    for name in sorted((v for v in versions if v.startswith(_PREFIX)), reverse=True):
+        text = read_text_file(spark, f"{base.rstrip('/')}/{name}/{_PARTS}")
+        if text is not None:
+            return json.loads(text)
+    return {}
+
+
+def read_folders(spark: SparkSession, base: str, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """The rows of these folders under ``base``, without columns named by folders."""
+    paths = [f"{base.rstrip('/')}/{folder}" for folder in folders]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def replace_parts(df: DataFrame, base: str, part: str) -> None:
+    """Publishes a version in which the values of column ``part`` that ``df`` holds have its rows.
+
+    All other values keep the files they have.
+    """
+    spark, version = df.sparkSession, new_version(base)
+    df.write.partitionBy(part).parquet(version)
+    fs, path, _ = _fs(spark, version)
+    written = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    name = version.rsplit("/", 1)[1]
+    publish_parts(spark, version, published_parts(spark, base) | {folder: [f"{name}/{folder}"] for folder in written})
