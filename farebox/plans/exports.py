@@ -7,7 +7,8 @@ and the jobs return what a reader of the written files sees.
 
 from __future__ import annotations
 
-import re
+import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,33 +120,45 @@ def run_tsv_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- saved read-only queries ----------------------------------------------------------
 
-_LEADING = re.compile(r"\A(?:\s+|--[^\n]*(?:\n|\Z)|/\*.*?\*/)", re.S)
-_LITERALS_AND_COMMENTS = re.compile(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`[^`]*`|--[^\n]*|/\*.*?\*/", re.S)
+# Parts of a query plan that run code outside of Spark's own functions and so could change anything:
+# Java methods called by name, and rows piped through a command.
+ACTING = {"CallMethodViaReflection", "ScriptTransformation"}
 
 SITE_TABLES = ["posts", "postmeta", "site_users", "invoice_uploads"]
 
 
-def statement_body(sql_text: str) -> str | None:
+def statement_body(spark: SparkSession, sql_text: str) -> str | None:
     """The query text to run, or None when the statement must be refused.
 
-    Refused: empty text, a first word (after white space and comments) other than
+    The text is cut into tokens as Spark itself reads it, so quotes, escapes and comments
+    mean what they mean when the query runs.  Refused: empty text, a first word other than
     SELECT or WITH, or more than one statement.  One final ';' is allowed.
     """
-    rest = sql_text
-    while True:
-        m = _LEADING.match(rest)
-        if not m or not m.group(0):
-            break
-        rest = rest[m.end():]
-    word = re.match(r"[A-Za-z]+", rest)
-    if not word or word.group(0).upper() not in ("SELECT", "WITH"):
+    jvm = spark.sparkContext._jvm
+    lexer = jvm.org.apache.spark.sql.catalyst.parser.SqlBaseLexer(jvm.org.antlr.v4.runtime.CharStreams.fromString(sql_text))
+    lexer.removeErrorListeners()
+    tokens = [t for t in lexer.getAllTokens() if t.getChannel() == 0]  # White space and comments have other channels.
+    end = len(sql_text)
+    if tokens and tokens[-1].getText() == ";":
+        end = tokens.pop().getStartIndex()
+    if not tokens or tokens[0].getText().upper() not in ("SELECT", "WITH") or any(t.getText() == ";" for t in tokens):
         return None
-    body = rest.rstrip()
-    if body.endswith(";"):
-        body = body[:-1].rstrip()
-    if ";" in _LITERALS_AND_COMMENTS.sub(" ", body):
-        return None
-    return body
+    return sql_text[tokens[0].getStartIndex():end].rstrip()
+
+
+def only_reads(df: DataFrame) -> bool:
+    """Whether no part of a query's analysed plan, subqueries included, runs code from outside."""
+    plan = json.loads(df._jdf.queryExecution().analyzed().toJSON())
+
+    def kinds(part) -> Iterator[str]:
+        if isinstance(part, dict):
+            yield str(part.get("class", "")).rsplit(".", 1)[-1]
+            part = list(part.values())
+        if isinstance(part, list):
+            for inner in part:
+                yield from kinds(inner)
+
+    return ACTING.isdisjoint(kinds(plan))
 
 
 def _parses(spark: SparkSession, text: str) -> bool:
@@ -162,16 +175,17 @@ def run_saved_query(spark: SparkSession, sql_text: str) -> tuple[str, DataFrame
     An accepted body is wrapped as ``SELECT * FROM (<body>)``: only a query parses there,
     so a ``WITH ... INSERT`` that passed the first-word test is refused, never run.
     """
-    body = statement_body(sql_text)
+    body = statement_body(spark, sql_text)
     if body is None:
         return "refused", None
     wrapped = f"SELECT * FROM (\n{body}\n) AS saved_query"
     if not _parses(spark, wrapped):
         return ("refused", None) if _parses(spark, body) else ("failed", None)
     try:
-        return "ok", spark.sql(wrapped)
+        df = spark.sql(wrapped)
     except (Py4JJavaError, PySparkException):
         return "failed", None
+    return ("ok", df) if only_reads(df) else ("refused", None)
 
 
 def saved_query_export(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
