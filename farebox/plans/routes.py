@@ -12,10 +12,11 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from farebox.functions.fields import decimal_or_zero
 from farebox.plans.invoice import billable_attributes, load_inputs
 
 POINT_MEMBERS = ("lat", "lng", "address", "zip_code")
@@ -106,3 +107,43 @@ def run_route_points_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts, meta = load_inputs(spark, tables_dir)
     routes = billable_attributes(posts, meta).select("ID", "coordinate").where(F.col("coordinate").isNotNull())
     return routes.select("ID", F.inline(route_points(F.col("coordinate"))))
+
+
+EARTH_RADIUS_KM = 6371
+_PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+
+
+def usable_degrees(text: Column, most: int) -> Column:
+    """A coordinate written as a plain decimal between -``most`` and ``most``, else NULL."""
+    degrees = F.when(text.rlike(_PLAIN_NUMBER), text.cast("double"))
+    return F.when(F.abs(degrees) <= most, degrees)
+
+
+def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Shortest way over a sphere as large as the earth; accurate for short ways too, and the same both ways."""
+    half_chord = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), F.lit(2))
+    part = half_chord(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half_chord(lng1, lng2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(part), F.lit(1.0)))
+
+
+def distance_check(billable: DataFrame) -> DataFrame:
+    """The billed passenger leg of each booking beside the straight line between its two ends.
+
+    ``impossible`` marks legs billed shorter than that line.  Bookings without usable
+    coordinates of both pickup and dropoff are left out.
+    """
+    ends = billable.select("ID", decimal_or_zero(F.col("distance")).alias("billed_km"), route_points(F.col("coordinate")).alias("points"))
+    degrees = [
+        usable_degrees(F.get("points", F.lit(point))[name], most).alias(f"{name}{point}")
+        for point in (0, 1) for name, most in (("lat", 90), ("lng", 180))
+    ]
+    located = ends.select("ID", "billed_km", *degrees).dropna(subset=["lat0", "lng0", "lat1", "lng1"])
+    straight = great_circle_km(*[F.col(c) for c in ("lat0", "lng0", "lat1", "lng1")])
+    return located.select("ID", "billed_km", straight.alias("straight_km")).withColumn(
+        "impossible", F.col("billed_km").cast("double") < F.col("straight_km")
+    )
+
+
+def run_route_distance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed and straight kilometres of every billable booking with usable coordinates."""
+    return distance_check(billable_attributes(*load_inputs(spark, tables_dir)))
