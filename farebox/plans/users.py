@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,20 +40,17 @@ def global_sequence(sorted_df: DataFrame, name: str = "seq") -> DataFrame:
     """Number the rows of a globally sorted DataFrame 1, 2, 3... without one-task windows.
 
     The sorted rows are checkpointed (so both passes see the same partitions), each
-    partition's row count is taken (one small row per partition), and each row gets its
-    partition's offset plus its place inside the partition.
+    partition's rows are counted, and each row gets the number of rows in the partitions
+    before its own, joined from a table with one row per partition, plus its place inside.
     """
+    spark = sorted_df.sparkSession
     tagged = sorted_df.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     tagged = tagged.checkpoint(eager=True)
     counts = sorted(tagged.groupBy("_pid").count().collect())
-    offsets, running = {}, 0
-    for row in counts:
-        offsets[row["_pid"]] = running
-        running += row["count"]
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else None
-    offset = F.element_at(offset_map, F.col("_pid")) if offset_map is not None else F.lit(0)
+    before = accumulate((row["count"] for row in counts), initial=0)
+    offsets = spark.createDataFrame([(row["_pid"], offset) for row, offset in zip(counts, before)], "_pid int, _before long")
     inside = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return tagged.select((offset + inside + 1).cast("long").alias(name), *[c for c in sorted_df.columns])
+    return tagged.join(offsets, "_pid").select((F.col("_before") + inside + 1).cast("long").alias(name), *sorted_df.columns)
 
 
 def run_users_by_signup(spark: SparkSession, tables_dir: str) -> DataFrame:

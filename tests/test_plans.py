@@ -33,3 +33,13 @@ def test_period_filter_reaches_the_posts_scan(spark, sf001):
     plan = _formatted(spark, reports.run_period_totals_from_extract(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(post_date,", plan)
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(post_date,", plan)
+
+
+def test_numbered_users_join_the_offsets_of_their_partitions(spark, sf001):
+    from farebox.plans.users import global_sequence, run_users_by_signup
+
+    assert "map(" not in run_users_by_signup(spark, sf001)._jdf.queryExecution().toString()
+    rows = spark.range(1000, numPartitions=7).where("id % 7 < 3 or id > 900").orderBy("id")
+    got = global_sequence(rows).collect()
+    assert sorted((r.id, r.seq) for r in got) == [(r.id, n) for n, r in enumerate(rows.collect(), 1)]
+    assert global_sequence(rows.limit(0)).count() == 0
