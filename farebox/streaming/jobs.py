@@ -1,37 +1,46 @@
 """Streaming jobs over the booking site's change streams.
 
-Each job is a Structured Streaming query with a ``foreachBatch`` sink: Spark tracks
-source progress in the checkpoint folder, and every batch writes through the
-batch-keyed logs in ``logs``, so a stop and restart at any point neither loses nor
-repeats rows.  State that must be looked up across batches (current headers, the
-running attribute maxima, current invoice lines) is kept as batch snapshots.
-
-The jobs take streaming DataFrames (any source: landing folders, Kafka, ...) and
-return the started ``StreamingQuery``; the ``current_*`` readers give the tables.
+Each job is a Structured Streaming query: Spark keeps the source's progress and all state in
+the checkpoint folder, so a stop and restart at any point neither loses nor repeats rows.
+Feeds of rows go to Spark's own file sink, whose log tells readers which files are finished.
+Tables that change in place are written by ``foreachBatch`` under the id of each batch.
+
+The jobs take streaming DataFrames (any source: landing folders, Kafka, ...) and return the
+started ``StreamingQuery``; the ``current_*`` readers give the tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farebox.functions import fields as fx
 from farebox.operators.eav import BOOKING_ATTRIBUTES, KEY_PREFIX, booking_keys
-from farebox.plans import reporting
 from farebox.plans.invoice import BILLABLE_STATUS, INVOICE_COLUMNS, invoice_lines, published_bookings
+from farebox.plans.reporting import REPORTING_COLUMNS, convert_lines
 from farebox.schemas import REPORTING
-from farebox.streaming import logs
+from farebox.sources import store
+from farebox.streaming import logs, state
 
 S = T.StringType()
 PIVOT_SCHEMA = T.StructType([T.StructField("post_id", T.LongType())] + [T.StructField(a, S) for a in BOOKING_ATTRIBUTES])
 
 
-def _start(df: DataFrame, handler, checkpoint: str, trigger_once: bool, output_mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+def _started(writer: DataStreamWriter, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _to_files(rows: DataFrame, path: str, partition_by: str | None = None) -> DataStreamWriter:
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+    return writer.partitionBy(partition_by) if partition_by else writer
+
+
+def _read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a job wrote to its files; nothing before its first batch."""
+    return spark.read.schema(schema).parquet(path) if store.exists(spark, path) else spark.createDataFrame([], schema)
 
 
 # ---- attribute pivot ------------------------------------------------------------------
@@ -56,12 +65,13 @@ def start_meta_pivot(
     agg = meta.where(F.col("meta_key").isin(booking_keys())).groupBy("post_id").agg(*_pivot_columns())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        logs.append_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), target, batch_id)
+        logs.write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), target, batch_id)
         if (batch_id + 1) % compact_every == 0:
             view = _pivot_view(batch.sparkSession, target, batch_id + 1)
-            logs.write_snapshot(view, f"{target}/compacted", batch_id)
+            logs.write_batch(view, f"{target}/compacted", batch_id, "v-")
 
-    return _start(agg, handle, checkpoint, trigger_once, "update")
+    writer = agg.writeStream.outputMode("update").foreachBatch(handle)
+    return _started(writer, checkpoint, trigger_once)
 
 
 _PIVOT_LOG_SCHEMA = T.StructType(PIVOT_SCHEMA.fields + [T.StructField("_batch", T.LongType())])
@@ -69,9 +79,9 @@ _PIVOT_LOG_SCHEMA = T.StructType(PIVOT_SCHEMA.fields + [T.StructField("_batch",
 
 def _pivot_view(spark: SparkSession, target: str, upto: int) -> DataFrame:
     """Newest row per post from batches before ``upto``, keeping the batch it came from."""
-    compacted = {b: p for b, p in logs._finished(spark, f"{target}/compacted", "v-").items() if b < upto}
+    compacted = {b: p for b, p in logs.finished(spark, f"{target}/compacted", "v-").items() if b < upto}
     since = max(compacted) if compacted else -1
-    entries = sorted(p for b, p in logs._finished(spark, target, "b-").items() if since < b < upto)
+    entries = sorted(p for b, p in logs.finished(spark, target, "b-").items() if since < b < upto)
     parts = [spark.read.schema(_PIVOT_LOG_SCHEMA).parquet(compacted[since])] if compacted else []
     if entries:
         parts.append(spark.read.schema(_PIVOT_LOG_SCHEMA).parquet(*entries))
@@ -91,164 +101,87 @@ def current_pivot(spark: SparkSession, target: str) -> DataFrame:
 
 # ---- status change feed -----------------------------------------------------------------
 
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField("post_id", T.LongType()),
-        T.StructField("meta_id", T.LongType()),
-        T.StructField("previous", S),
-        T.StructField("status", S),
-    ]
-)
-STATUS_STATE = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("status", S)])
-
-
-def status_raises(rows: DataFrame, prior: DataFrame) -> DataFrame:
-    """Rows that raise their post's effective status (greatest text so far).
-
-    ``rows``: post_id, meta_id, status.  ``prior``: post_id, status before these rows.
-    A row raises the status exactly when it is the earliest row holding a value at
-    least its own and its value beats the prior status; so only the first row of each
-    distinct (post, value) can raise it.  The work runs on distinct values per post
-    (few), after a map-side reduction, so a post with a huge share of rows is cheap.
-    """
-    firsts = rows.groupBy("post_id", "status").agg(F.min("meta_id").alias("meta_id"))
-    # Over a post's distinct values only: the earliest row of any strictly greater value.
-    greater = Window.partitionBy("post_id").orderBy(F.desc("status")).rowsBetween(Window.unboundedPreceding, -1)
-    later_min = F.min("meta_id").over(greater)
-    candidates = firsts.select("*", later_min.alias("later_min")).where(
-        F.col("later_min").isNull() | (F.col("later_min") > F.col("meta_id"))
-    )
-    raised = candidates.join(prior.withColumnRenamed("status", "prior"), "post_id", "left").where(
-        F.col("prior").isNull() | (F.col("status") > F.col("prior"))
-    )
-    # Raises of one post increase in both meta_id and value, so the previous status is
-    # the raise just before, or the prior status for the first one.
-    before = F.lag("status").over(Window.partitionBy("post_id").orderBy("meta_id"))
-    return raised.select("post_id", "meta_id", F.coalesce(before, F.col("prior")).alias("previous"), "status")
-
-
-def start_status_feed(
-    meta: DataFrame, feed: str, state: str, checkpoint: str, trigger_once: bool = True, buckets: int = 64
-) -> StreamingQuery:
-    """Append a change row whenever a stored status raises a booking's effective status.
-
-    The effective status per post is kept in hash buckets of post_id; a batch reads and
-    rewrites only the buckets of the posts it carries.
-    """
-    logs.pin_bucket_count(meta.sparkSession, state, buckets)
-    rows = meta.where((F.col("meta_key") == "chbs_booking_status_id") & F.col("meta_value").isNotNull()).select(
-        "post_id", "meta_id", F.col("meta_value").alias("status")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if logs.batch_done(spark, feed, batch_id) and logs.bucketed_done(spark, state, batch_id):
-            return
-        touched = sorted(r[0] for r in batch.select(logs.bucket_of([F.col("post_id")], buckets)).distinct().collect())
-        prior = logs.read_buckets(spark, state, batch_id, STATUS_STATE, touched)
-        logs.append_batch(status_raises(batch, prior), feed, batch_id)
-        new_state = prior.unionByName(batch.select("post_id", "status")).groupBy("post_id").agg(F.max("status").alias("status"))
-        logs.write_buckets(new_state.withColumn("bucket", logs.bucket_of([F.col("post_id")], buckets)), state, batch_id, touched)
 
-    return _start(rows, handle, checkpoint, trigger_once)
+def start_status_feed(meta: DataFrame, feed: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Append a change row whenever a stored booking status raises a booking's effective status."""
+    stored = meta.where((F.col("meta_key") == "chbs_booking_status_id") & F.col("meta_value").isNotNull())
+    rows = stored.select("post_id", "meta_id", F.col("meta_value").alias("status"))
+    return _started(_to_files(state.status_changes(rows), feed), checkpoint, trigger_once)
 
 
 def current_feed(spark: SparkSession, feed: str) -> DataFrame:
-    return logs.read_log(spark, feed, FEED_SCHEMA)
+    return _read_files(spark, feed, state.STATUS_CHANGE)
 
 
 # ---- landed extract files -----------------------------------------------------------------
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("upload_file", S),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("bad_columns", T.ArrayType(S)),
-    ]
+QUARANTINE_COLUMNS = ["upload_file", "line_no", "bad_columns"]
+CONVERTED = T.StructType(
+    [T.StructField("upload_file", S), T.StructField("line_no", T.LongType()), *REPORTING.fields, T.StructField("bad_columns", T.ArrayType(S)), T.StructField("loads", T.BooleanType())]
 )
-FILES_SCHEMA = T.StructType([T.StructField("upload_file", S)])
 
 
-def start_uploads_reload(
-    uploads: DataFrame, table: str, quarantine: str, processed: str, checkpoint: str, trigger_once: bool = True
-) -> StreamingQuery:
-    """Load landed extract lines as files arrive: loadable lines to the reporting table,
-    failing lines to the quarantine, file names to the processed-files log.
+def start_uploads_reload(uploads: DataFrame, target: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Convert landed extract lines as files arrive, each line exactly once.
 
-    A file already in the processed log (landed again) is skipped, so each line is
-    loaded exactly once even beyond Spark's own replay protection.
+    Loadable and failing lines go to one folder in two partitions, so a batch adds both or
+    neither.  Which files were read is kept in the checkpoint.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if logs.batch_done(spark, processed, batch_id):
-            return
-        seen = logs.read_log(spark, processed, FILES_SCHEMA)
-        fresh = batch.join(seen, "upload_file", "left_anti")
-        converted = reporting.convert_lines(fresh, keep=["upload_file", "line_no"])
-        logs.append_batch(reporting.loadable(converted).select(*reporting.REPORTING_COLUMNS), table, batch_id)
-        logs.append_batch(reporting.rejected(converted).select("upload_file", "line_no", "bad_columns"), quarantine, batch_id)
-        logs.append_batch(fresh.select("upload_file").distinct(), processed, batch_id)
-
-    return _start(uploads, handle, checkpoint, trigger_once)
+    converted = convert_lines(uploads, keep=["upload_file", "line_no"]).withColumn("loads", F.size("bad_columns") == 0)
+    return _started(_to_files(converted.select(*CONVERTED.names), target, "loads"), checkpoint, trigger_once)
 
 
-def current_reporting(spark: SparkSession, table: str) -> DataFrame:
-    return logs.read_log(spark, table, REPORTING)
+def current_reporting(spark: SparkSession, target: str) -> DataFrame:
+    return _read_files(spark, target, CONVERTED).where("loads").select(*REPORTING_COLUMNS)
 
 
-def current_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return logs.read_log(spark, quarantine, QUARANTINE_SCHEMA)
+def current_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    return _read_files(spark, target, CONVERTED).where("not loads").select(*QUARANTINE_COLUMNS)
 
 
 # ---- invoice lines and daily totals ---------------------------------------------------------
 
-HEADER_SCHEMA = T.StructType(
-    [
-        T.StructField("ID", T.LongType()),
-        T.StructField("post_date", T.TimestampNTZType()),
-        T.StructField("post_type", S),
-        T.StructField("post_status", S),
-    ]
+_DECIMALS = {"Miles": T.DecimalType(13, 4), "ORDER_TOTAL_AMOUNT": T.DecimalType(12, 2), "DISTANCE": T.DecimalType(12, 4)}
+LINE_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c == "ID" else _DECIMALS.get(c, S)) for c in INVOICE_COLUMNS])
+LINE_CHANGE = T.StructType(
+    [*LINE_SCHEMA.fields, T.StructField("service_day", T.DateType()), T.StructField("version", T.LongType()), T.StructField("change", T.LongType())]
 )
-EVENT_COLUMNS = ["kind", "ID", "post_date", "post_type", "post_status", "meta_id", "meta_key", "meta_value"]
 
 
-def change_events(posts: DataFrame, meta: DataFrame) -> DataFrame:
-    """One stream of header and attribute changes with a common schema."""
+def booking_events(posts: DataFrame, meta: DataFrame) -> DataFrame:
+    """One stream of header and attribute rows, as ``state.booking_changes`` takes them."""
+    times = {c: F.col(c).cast("string").alias(c) for c in ("post_date", "post_modified")}
     headers = posts.select(
-        F.lit("h").alias("kind"), "ID", "post_date", "post_type", "post_status",
-        F.lit(None).cast("long").alias("meta_id"), F.lit(None).cast("string").alias("meta_key"),
-        F.lit(None).cast("string").alias("meta_value"),
+        "ID", F.lit(None).cast("string").alias("attribute"), F.lit(None).cast("string").alias("text"),
+        times["post_modified"].alias("saved"), times["post_date"], "post_type", "post_status",
     )
-    attrs = meta.where(F.col("meta_key").isin(booking_keys())).select(
-        F.lit("m").alias("kind"), F.col("post_id").alias("ID"), F.lit(None).cast("timestamp_ntz").alias("post_date"),
-        F.lit(None).cast("string").alias("post_type"), F.lit(None).cast("string").alias("post_status"),
-        "meta_id", "meta_key", "meta_value",
-    )
-    return headers.unionByName(attrs)
+    kept = meta.where(F.col("meta_key").isin(booking_keys()) & F.col("meta_value").isNotNull())
+    attributes = kept.select(F.col("post_id").alias("ID"), F.substring("meta_key", len(KEY_PREFIX) + 1, 100).alias("attribute"), F.col("meta_value").alias("text"))
+    strongest = state.thinned(attributes, ["ID", "attribute"], "text", "max")
+    return headers.unionByName(strongest, allowMissingColumns=True)
 
 
-LINE_FIELDS = [f for f in INVOICE_COLUMNS] + ["service_day"]
+def start_invoice_lines(posts: DataFrame, meta: DataFrame, changes: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Append every change of an invoice line as headers and attributes change.
 
+    A changed booking takes back its line as it was (change -1), if it had one, and adds
+    the line as it is now (change 1), if it is billable.  So sums over all changes are sums
+    over the current lines, and the last change of a booking tells its current line.
+    """
+    changed = state.booking_changes(booking_events(posts, meta)).withColumn("post_date", F.col("post_date").cast("timestamp_ntz"))
+    billable = published_bookings(changed).where(F.col("booking_status_id") == BILLABLE_STATUS)
+    lines = invoice_lines(billable, keep=["post_date", "version", "change"]).withColumn("service_day", fx.day_of(F.col("post_date")))
+    return _started(_to_files(lines.select(*LINE_CHANGE.names), changes), checkpoint, trigger_once)
 
-def _line_schema() -> T.StructType:
-    fields = []
-    for c in INVOICE_COLUMNS:
-        if c == "ID":
-            fields.append(T.StructField(c, T.LongType()))
-        elif c == "Miles":
-            fields.append(T.StructField(c, T.DecimalType(13, 4)))
-        elif c == "ORDER_TOTAL_AMOUNT":
-            fields.append(T.StructField(c, T.DecimalType(12, 2)))
-        elif c == "DISTANCE":
-            fields.append(T.StructField(c, T.DecimalType(12, 4)))
-        else:
-            fields.append(T.StructField(c, S))
-    return T.StructType(fields + [T.StructField("service_day", T.DateType())])
+
+def current_invoice_lines(spark: SparkSession, changes: str) -> DataFrame:
+    """The line of every booking whose last change added one."""
+    last = _read_files(spark, changes, LINE_CHANGE).groupBy("ID").agg(
+        F.max_by(F.struct("change", *INVOICE_COLUMNS), F.struct("version", "change")).alias("last")
+    )
+    return last.where("last.change > 0").select("last.*").drop("change")
 
 
-LINE_SCHEMA = _line_schema()
 DAY_SCHEMA = T.StructType(
     [
         T.StructField("service_day", T.DateType()),
@@ -260,99 +193,27 @@ DAY_SCHEMA = T.StructType(
 )
 
 
-def day_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("service_day").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.count_if(F.col("FORM_ID") == str(fx.MAIN_TRIP_FORM)).alias("main_trips"),
-        F.sum("ORDER_TOTAL_AMOUNT").alias("amount"),
-        F.sum("DISTANCE").alias("distance"),
+def start_daily_totals(spark: SparkSession, changes: str, days: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep per-day totals current from the changes that ``start_invoice_lines`` writes.
+
+    The running sums are streaming state, one row per service day; every batch publishes
+    all of them as a new version of the table, which a replayed batch does again.
+    """
+    change, main = F.col("change"), (F.col("FORM_ID") == str(fx.MAIN_TRIP_FORM)).cast("long")
+    totals = spark.readStream.schema(LINE_CHANGE).parquet(changes).groupBy("service_day").agg(
+        F.sum(change).alias("trips"),
+        F.sum(change * F.coalesce(main, F.lit(0))).alias("main_trips"),
+        F.sum(F.when(change > 0, F.col("ORDER_TOTAL_AMOUNT")).otherwise(-F.col("ORDER_TOTAL_AMOUNT"))).cast("decimal(22,2)").alias("amount"),
+        F.sum(F.when(change > 0, F.col("DISTANCE")).otherwise(-F.col("DISTANCE"))).cast("decimal(22,4)").alias("distance"),
     )
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        store.replace_table(batch.where("trips > 0"), days)
 
-def start_invoice_stream(
-    posts: DataFrame, meta: DataFrame, work: str, checkpoint: str, trigger_once: bool = True, buckets: int = 64
-) -> StreamingQuery:
-    """Maintain invoice lines and per-day totals as headers and attributes change.
-
-    State (current headers, attribute maxima, invoice lines, day totals) is kept in
-    hash buckets of its key.  Per batch, only the buckets of the posts and days it
-    touches are read and rewritten: headers are replaced, attribute maxima merged, the
-    lines of touched posts recomputed (a booking that stops being billable loses its
-    line), and the totals of every day a touched line left or entered recomputed.  All
-    writes are keyed by batch id, so a replayed batch rebuilds the same versions.
-    """
-    headers_base, pivot_base = f"{work}/headers", f"{work}/pivot"
-    lines_base, days_base = f"{work}/lines", f"{work}/days"
-    logs.pin_bucket_count(posts.sparkSession, work, buckets)
+    return _started(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger_once)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if logs.bucketed_done(spark, days_base, batch_id):
-            return
-        batch = batch.withColumn("bucket", logs.bucket_of([F.col("ID")], buckets))
-        touched_buckets = sorted(r[0] for r in batch.select("bucket").distinct().collect())
-        if not touched_buckets:
-            return
-
-        def state(base, schema):
-            rows = logs.read_buckets(spark, base, batch_id, schema, touched_buckets)
-            return rows
-
-        new_h = batch.where(F.col("kind") == "h").select(*HEADER_SCHEMA.names)
-        headers = state(headers_base, HEADER_SCHEMA).join(new_h.select("ID"), "ID", "left_anti").unionByName(new_h)
-        delta = batch.where(F.col("kind") == "m").groupBy(F.col("ID").alias("post_id")).agg(*_pivot_columns())
-        pivot = state(pivot_base, PIVOT_SCHEMA).unionByName(delta).groupBy("post_id").agg(
-            *[F.max(a).alias(a) for a in BOOKING_ATTRIBUTES]
-        )
-        logs.write_buckets(headers.withColumn("bucket", logs.bucket_of([F.col("ID")], buckets)), headers_base, batch_id, touched_buckets)
-        logs.write_buckets(pivot.withColumn("bucket", logs.bucket_of([F.col("post_id")], buckets)), pivot_base, batch_id, touched_buckets)
-        headers = logs.read_buckets(spark, headers_base, batch_id + 1, HEADER_SCHEMA, touched_buckets)
-        pivot = logs.read_buckets(spark, pivot_base, batch_id + 1, PIVOT_SCHEMA, touched_buckets)
-
-        touched = batch.select("ID").distinct()
-        billable = published_bookings(headers.join(touched, "ID")).join(
-            pivot.where(F.col("booking_status_id") == BILLABLE_STATUS), F.col("ID") == F.col("post_id")
-        ).drop("post_id")
-        fresh = invoice_lines(billable, keep=["post_date"]).withColumn("service_day", fx.day_of(F.col("post_date"))).drop("post_date")
-        old_lines = state(lines_base, LINE_SCHEMA)
-        lines = old_lines.join(touched, "ID", "left_anti").unionByName(fresh)
-        logs.write_buckets(lines.withColumn("bucket", logs.bucket_of([F.col("ID")], buckets)), lines_base, batch_id, touched_buckets)
-
-        # Day totals are additive: take out the touched posts' old lines, add their new ones.
-        leaving = day_totals(old_lines.join(touched, "ID"))
-        entering = day_totals(fresh)
-        changed = leaving.select("service_day").unionByName(entering.select("service_day")).distinct()
-        changed = changed.withColumn("bucket", logs.bucket_of([F.col("service_day")], buckets))
-        day_buckets = sorted(r[0] for r in changed.select("bucket").distinct().collect())
-        if not day_buckets:
-            logs.write_buckets(spark.createDataFrame([], T.StructType(DAY_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])), days_base, batch_id, [])
-            return
-        negated = leaving.select(
-            "service_day", (-F.col("trips")).alias("trips"), (-F.col("main_trips")).alias("main_trips"),
-            (-F.col("amount")).alias("amount"), (-F.col("distance")).alias("distance"),
-        )
-        current = logs.read_buckets(spark, days_base, batch_id, DAY_SCHEMA, day_buckets)
-        merged = (
-            current.unionByName(entering)
-            .unionByName(negated)
-            .groupBy("service_day")
-            .agg(
-                F.sum("trips").alias("trips"),
-                F.sum("main_trips").alias("main_trips"),
-                F.sum("amount").cast("decimal(22,2)").alias("amount"),
-                F.sum("distance").cast("decimal(22,4)").alias("distance"),
-            )
-            .where(F.col("trips") > 0)
-        )
-        new_days = merged.withColumn("bucket", logs.bucket_of([F.col("service_day")], buckets))
-        logs.write_buckets(new_days, days_base, batch_id, day_buckets)
-
-    return _start(change_events(posts, meta), handle, checkpoint, trigger_once)
-
-
-def current_invoice_lines(spark: SparkSession, work: str) -> DataFrame:
-    return logs.read_buckets(spark, f"{work}/lines", 1 << 62, LINE_SCHEMA).select(*INVOICE_COLUMNS)
-
-
-def current_day_totals(spark: SparkSession, work: str) -> DataFrame:
-    return logs.read_buckets(spark, f"{work}/days", 1 << 62, DAY_SCHEMA)
+
+def current_day_totals(spark: SparkSession, days: str) -> DataFrame:
+    if store.current_version(spark, days) is None:
+        return spark.createDataFrame([], DAY_SCHEMA)
+    return store.read_current(spark, days, DAY_SCHEMA)

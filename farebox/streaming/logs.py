@@ -1,14 +1,9 @@
-"""Batch-keyed storage for streaming jobs: snapshots and append logs that survive restarts.
+"""An append log keyed by micro-batch, for tables that change in place.
 
-Structured Streaming replays an unfinished micro-batch after a restart with the same
-batch id.  Every write here is keyed by that id and published by Spark's ``_SUCCESS``
-marker, so a replay finds finished work and skips it, and an interrupted write leaves
-an unfinished folder that no reader sees.  Nothing is ever deleted.
-
-* A snapshot table keeps one full version per batch (``v-<batch>-<id>``); readers take
-  the newest finished version, and a batch reads the newest one before its own id.
-* An append log keeps one folder per batch (``b-<batch>-<id>``); readers take the first
-  finished folder of every batch.
+Structured Streaming replays an unfinished micro-batch after a restart with the same batch
+id.  Every write lies under that id and is published by Spark's ``_SUCCESS`` marker, so a
+replay finds finished work by looking at its own folder, and an interrupted write leaves a
+folder that no reader sees.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -20,175 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.sources.store import _fs
 
 
-def _finished(spark: SparkSession, base: str, prefix: str) -> dict[int, str]:
-    """Batch id -> path of its first finished folder under ``base``."""
-    fs, jpath, jvm = _fs(spark, base)
-    if not fs.exists(jpath):
-        return {}
+def finished(spark: SparkSession, base: str, prefix: str, batch: str = "*") -> dict[int, str]:
+    """Batch id -> its first finished folder under ``base``, for one batch or all."""
+    fs, pattern, _ = _fs(spark, f"{base.rstrip('/')}/{prefix}{batch}/*/_SUCCESS")
     found: dict[int, str] = {}
-    for status in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        batch = int(name[len(prefix):].split("-")[0])
-        found.setdefault(batch, f"{base.rstrip('/')}/{name}")
-    return found
-
-
-def _folder(base: str, prefix: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/{prefix}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def batch_done(spark: SparkSession, base: str, batch_id: int, prefix: str = "b-") -> bool:
-    return batch_id in _finished(spark, base, prefix)
-
-
-def append_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Append ``df`` as the log entry of ``batch_id`` unless that entry is finished."""
-    if not batch_done(df.sparkSession, base, batch_id):
-        df.write.parquet(_folder(base, "b-", batch_id))
-
-
-def read_log(spark: SparkSession, base: str, schema) -> DataFrame:
-    """All finished entries of an append log, each batch once."""
-    paths = sorted(_finished(spark, base, "b-").values())
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def write_snapshot(df: DataFrame, base: str, batch_id: int) -> None:
-    """Publish ``df`` as the version of ``batch_id`` unless it is already finished."""
-    if not batch_done(df.sparkSession, base, batch_id, "v-"):
-        df.write.parquet(_folder(base, "v-", batch_id))
-
-
-def snapshot_before(spark: SparkSession, base: str, batch_id: int, schema) -> DataFrame:
-    """Newest finished version written by a batch before ``batch_id`` (empty if none)."""
-    versions = {b: p for b, p in _finished(spark, base, "v-").items() if b < batch_id}
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[max(versions)])
-
-
-def latest_snapshot(spark: SparkSession, base: str, schema) -> DataFrame:
-    return snapshot_before(spark, base, 1 << 62, schema)
-
-
-# ---- bucketed snapshots -----------------------------------------------------------------
-#
-# Large state is split into hash buckets of its key.  A batch rewrites only the buckets
-# its rows touch: it writes them, partitioned by bucket, into a new version folder and
-# then lists the touched buckets in ``_buckets`` (the version counts as finished only
-# once that list exists).  A bucket's current data is its folder in the newest version
-# that touched it; a touched bucket without a folder there is empty.
-
-BUCKET_LIST = "_buckets"
-BUCKET_COUNT = "_bucket_count"
-
-
-def pin_bucket_count(spark: SparkSession, base: str, buckets: int) -> None:
-    """Record the bucket count of the state under ``base`` on first use, and refuse a
-    later run with another count: its keys would hash into other buckets and leave
-    their old rows behind."""
-    from farebox.sources.store import exists, write_text_file
-
-    if buckets < 1:
-        raise ValueError(f"bucket count must be positive, got {buckets}")
-    path = f"{base.rstrip('/')}/{BUCKET_COUNT}"
-    if exists(spark, path):
-        stored = int(_read_small(spark, path).strip())
-        if stored != buckets:
-            raise ValueError(f"state under {base} was kept in {stored} buckets, not {buckets}")
-        return
-    write_text_file(spark, path, f"{buckets}\n")
-
-
-def bucket_of(key_cols, buckets: int):
-    from pyspark.sql import functions as F
-
-    return F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int")
-
-
-def _bucket_versions(spark: SparkSession, base: str, before: int) -> dict[int, str | None]:
-    """Bucket -> folder of its newest data written by a batch before ``before``
-    (None when that batch left the bucket empty)."""
-    from farebox.sources.store import exists
-
-    fs, jpath, jvm = _fs(spark, base)
-    if not fs.exists(jpath):
-        return {}
-    found: dict[int, str | None] = {}
-    done: set[int] = set()
-    for status in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v-")):
-            continue
-        batch = int(name[2:].split("-")[0])
-        folder = f"{base.rstrip('/')}/{name}"
-        if batch >= before or batch in done or not exists(spark, f"{folder}/{BUCKET_LIST}"):
-            continue
-        done.add(batch)
-        listed = _read_small(spark, f"{folder}/{BUCKET_LIST}")
-        for token in listed.split():
-            b = int(token)
-            path = f"{folder}/bucket={b}"
-            found[b] = path if exists(spark, path) else None
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent()
+        found.setdefault(int(folder.getParent().getName()[len(prefix):]), folder.toString())
     return found
 
 
-def _read_small(spark: SparkSession, path: str) -> str:
-    fs, jpath, jvm = _fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def read_buckets(spark: SparkSession, base: str, before: int, schema, buckets: list[int] | None = None) -> DataFrame:
-    """Current rows of the given buckets (all when None) as of batch ``before``."""
-    versions = _bucket_versions(spark, base, before)
-    wanted = versions if buckets is None else {b: versions.get(b) for b in buckets}
-    paths = sorted(p for p in wanted.values() if p)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def write_buckets(df: DataFrame, base: str, batch_id: int, buckets: list[int], bucket_col: str = "bucket") -> None:
-    """Write the new rows of ``buckets`` (``df`` holds exactly those, with ``bucket_col``)
-    as the version of ``batch_id`` unless that version is already finished."""
-    from farebox.sources.store import exists, write_text_file
-
-    spark = df.sparkSession
-    fs, jpath, jvm = _fs(spark, base)
-    if fs.exists(jpath):
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if name.startswith(f"v-{batch_id:012d}-") and exists(spark, f"{base.rstrip('/')}/{name}/{BUCKET_LIST}"):
-                return
-    folder = _folder(base, "v-", batch_id)
-    df.write.partitionBy(bucket_col).parquet(folder)
-    write_text_file(spark, f"{folder}/{BUCKET_LIST}", "\n".join(str(b) for b in sorted(buckets)) + "\n")
-
-
-def bucketed_done(spark: SparkSession, base: str, batch_id: int) -> bool:
-    from farebox.sources.store import exists
-
-    fs, jpath, _ = _fs(spark, base)
-    if not fs.exists(jpath):
-        return False
-    return any(
-        s.getPath().getName().startswith(f"v-{batch_id:012d}-")
-        and exists(spark, f"{base.rstrip('/')}/{s.getPath().getName()}/{BUCKET_LIST}")
-        for s in fs.listStatus(jpath)
-    )
+def write_batch(df: DataFrame, base: str, batch_id: int, prefix: str = "b-") -> None:
+    """Write ``df`` as the entry of ``batch_id`` unless that entry is finished."""
+    name = f"{batch_id:012d}"
+    if not finished(df.sparkSession, base, prefix, name):
+        df.write.parquet(f"{base.rstrip('/')}/{prefix}{name}/{uuid.uuid4().hex[:8]}")
