@@ -48,21 +48,14 @@ def published_bookings(posts: DataFrame) -> DataFrame:
     return posts.where((F.col("post_type") == BOOKING_TYPE) & (F.col("post_status") == PUBLISHED))
 
 
-# Parts that the attribute rows of one post are spread over before they are pivoted.
-POST_PARTS = 16
-
-
 def attributes_of(headers: DataFrame, meta: DataFrame) -> DataFrame:
     """The booking attribute rows of ``headers`` alone, for reports on few of all bookings.
 
-    A post's rows meet its header in ``POST_PARTS`` parts, so one that was saved without
-    end is no single task's work; the pivot then merges one partial row per part.
+    A period's IDs are few, so Spark sends them to the attributes it scans.  Should they be
+    many, it joins by shuffle, and adaptive execution splits a post that was saved without end.
     """
-    part = F.pmod(F.xxhash64("meta_id"), F.lit(POST_PARTS)).cast("int")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(POST_PARTS - 1)))
-    wanted = headers.select(F.col("ID").alias("post_id"), parts.alias("part"))
-    kept = meta.where(F.col("meta_key").isin(booking_keys())).withColumn("part", part)
-    return kept.join(wanted, ["post_id", "part"], "left_semi").drop("part")
+    kept = meta.where(F.col("meta_key").isin(booking_keys()))
+    return kept.join(headers.select(F.col("ID").alias("post_id")), "post_id", "left_semi")
 
 
 def billable_attributes(posts: DataFrame, meta: DataFrame) -> DataFrame:

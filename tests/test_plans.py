@@ -43,3 +43,10 @@ def test_numbered_users_join_the_offsets_of_their_partitions(spark, sf001):
     got = global_sequence(rows).collect()
     assert sorted((r.id, r.seq) for r in got) == [(r.id, n) for n, r in enumerate(rows.collect(), 1)]
     assert global_sequence(rows.limit(0)).count() == 0
+
+
+def test_period_ids_are_sent_once_to_the_attributes(spark, sf001):
+    df = invoice.run_invoice_extract_period(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"BroadcastHashJoin \[post_id#\d+L\], \[post_id#\d+L\], LeftSemi", final) and "Generate explode" not in final
