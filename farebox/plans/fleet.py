@@ -6,6 +6,13 @@ over (excluded), so a trip that ends when another starts does not overlap it.
 
 from __future__ import annotations
 
+import heapq
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,3 +72,61 @@ def run_peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = f"{run_dir(spark, 'fleet')}/trips"
     trips(*load_inputs(spark, tables_dir)).select("starts", "ends").write.parquet(found)
     return peaks(spark.read.parquet(found))
+
+
+class DayPlan:
+    """Gives each trip of one day, in order of their starts, the free vehicle with the smallest number.
+
+    A new vehicle is used only when all others are on a trip, so there are as many as trips
+    are under way at the busiest moment.
+    """
+
+    def __init__(self) -> None:
+        self.busy: list[tuple[int, int]] = []  # when a vehicle is back, and its number
+        self.free: list[int] = []
+        self.used = 0
+        self.trips: Counter[int] = Counter()
+
+    def assign(self, starts: int, ends: int) -> tuple[int, int]:
+        """The vehicle, and the number of this trip among the vehicle's own."""
+        while self.busy and self.busy[0][0] <= starts:
+            heapq.heappush(self.free, heapq.heappop(self.busy)[1])
+        vehicle = 1  # A trip without length is in nobody's way.
+        if ends > starts:
+            if not self.free:
+                self.used += 1
+                self.free.append(self.used)
+            vehicle = heapq.heappop(self.free)
+            heapq.heappush(self.busy, (ends, vehicle))
+        self.trips[vehicle] += 1
+        return vehicle, self.trips[vehicle]
+
+
+def _assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    day, plan = None, DayPlan()
+    for batch in batches:
+        made = []
+        moments = [batch[c].cast(pa.int64()).to_pylist() for c in ("starts", "ends")]
+        for own, starts, ends in zip(batch["service_day"].to_pylist(), *moments, strict=True):
+            if own != day:
+                day, plan = own, DayPlan()
+            made.append(plan.assign(starts, ends))
+        vehicle, trip_no = zip(*made) if made else ((), ())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(vehicle, pa.int32()), pa.array(trip_no, pa.int32())], [*batch.schema.names, "vehicle", "trip_no"])
+
+
+def run_sheets(trips: DataFrame) -> DataFrame:
+    """Every trip (ID, starts, ends) with its vehicle and its place in that vehicle's day.
+
+    Each day is planned by itself.  Its trips pass through one task in order of their starts;
+    the task remembers only the day's vehicles.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    by_day = trips.select("ID", fx.day_of(F.col("starts")).alias("service_day"), "starts", "ends").repartition("service_day")
+    schema = "ID long, service_day date, starts timestamp_ntz, ends timestamp_ntz, vehicle int, trip_no int"
+    return by_day.sortWithinPartitions("service_day", "starts", "ID").mapInArrow(_assigned, schema)
+
+
+def run_vehicle_run_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vehicle of every invoiced trip, with as few vehicles a day as its trips allow."""
+    return run_sheets(trips(*load_inputs(spark, tables_dir)))

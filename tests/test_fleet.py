@@ -56,3 +56,42 @@ def test_site_peaks_equal_a_plain_count(spark, folder, request):
     trips = [(start, start + dt.timedelta(minutes=min(minutes[i], 5_000_000))) for i, start in starts.items()]
     got = {r.service_day: (r.trips, r.peak, r.peak_at) for r in fleet.run_peak_trips_under_way(spark, tables_dir).collect()}
     assert got == plain_peaks(trips)
+
+
+def sheets_of(spark, trips: list[tuple]) -> list:
+    rows = [(i, *trip) for i, trip in enumerate(trips)]
+    return fleet.run_sheets(spark.createDataFrame(rows, "ID long, starts timestamp_ntz, ends timestamp_ntz")).collect()
+
+
+def check_sheets(sheets: list) -> None:
+    """No vehicle is on two trips at once, and a day needs no more vehicles than trips at its busiest moment."""
+    days: dict = {}
+    for r in sheets:
+        days.setdefault(r.service_day, []).append(r)
+    for own in days.values():
+        peak = max(sum(s.starts <= r.starts < s.ends for s in own) for r in own)
+        assert {r.vehicle for r in own} == set(range(1, max(peak, 1) + 1))
+        for vehicle in {r.vehicle for r in own}:
+            held = sorted((r for r in own if r.vehicle == vehicle), key=lambda r: (r.starts, r.ID))
+            assert [r.trip_no for r in held] == list(range(1, len(held) + 1))
+            moving = [r for r in held if r.ends > r.starts]
+            assert all(a.ends <= b.starts for a, b in zip(moving, moving[1:]))
+
+
+def test_vehicles_are_few_and_never_on_two_trips(spark):
+    dice, first = random.Random(2), dt.datetime(2026, 2, 26)
+    trips = []
+    for _ in range(500):
+        starts = first + dt.timedelta(days=dice.randrange(3), minutes=10 * dice.randrange(144))
+        trips.append((starts, starts + dt.timedelta(minutes=dice.choice([0, 10, 30, 90, 2000]))))
+    sheets = sheets_of(spark, trips)
+    assert sorted((r.ID, r.starts, r.ends) for r in sheets) == [(i, *trip) for i, trip in enumerate(trips)]
+    check_sheets(sheets)
+    only_still = [(first, first)] * 3
+    assert sorted((r.vehicle, r.trip_no) for r in sheets_of(spark, only_still)) == [(1, 1), (1, 2), (1, 3)]
+
+
+def test_site_run_sheets(spark, sf001):
+    sheets = fleet.run_vehicle_run_sheets(spark, sf001).collect()
+    assert len(sheets) == invoice.run_billable_bookings(spark, sf001).count() > 100
+    check_sheets(sheets)
