@@ -5,8 +5,9 @@ document is cut greedily into the longest phrases that stand somewhere in that t
 fewer phrases, the closer the language.  A phrase costs log2 of the labelled text's
 length, so languages with more labelled text have no advantage.
 
-The labelled text is bounded: at most `TRAINING_ROWS` documents and `TRAINING_SYMBOLS`
-symbols per language.  Predictions read whole texts.
+The labelled text is bounded by rows: each language learns from `TRAINING_ROWS` documents of
+up to `TRAINING_BYTES`, or from its shortest one if all are longer.  All texts are read
+whole, to learn from them and to predict their language.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from farebox.llm.automata import COUNT_BITS, walk
 from farebox.llm.texts import Texts, map_texts
 from farebox.sources.tables import table_path
 
-TRAINING_ROWS = 48
-TRAINING_SYMBOLS = 32_768
+TRAINING_ROWS = 24
+TRAINING_BYTES = 4_096
 # Phrases end at multiples of this many symbols, so that long texts are read in parallel.
 BLOCK = 2_048
 UNKNOWN = "und"
@@ -121,16 +122,19 @@ def _predicted(texts: Texts, model: Model) -> list:
 def learn(docs: DataFrame, usable: Column, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
     """A model of the documents that are `usable` and have a language; null texts teach nothing.
 
-    Takes up to TRAINING_ROWS documents of each language, in the order of a hash of their id.
+    Documents are taken in the order of a hash of their id.  Texts that are null or empty,
+    and documents without an id, don't take the place of others.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    labelled = docs.where(usable).select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and doc_id is not null")
-    chosen = [row.doc_id for row in labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= TRAINING_ROWS).select("doc_id").collect()]
-    taken = labelled.where(F.col("doc_id").isin(chosen)).select("lang", "doc_id", F.substring("text", 1, TRAINING_SYMBOLS).alias("text")).where("text is not null")
+    size = F.octet_length(F.col(text))
+    labelled = docs.where(usable).select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(text).alias("text"), size.alias("size"))
+    labelled = labelled.where("lang is not null and doc_id is not null and size > 0")
+    beyond = F.when(F.col("size") > TRAINING_BYTES, F.col("size")).otherwise(0)
+    in_order = Window.partitionBy("lang").orderBy("beyond", F.xxhash64("doc_id"), "doc_id")
+    ranked = labelled.select("doc_id", "lang", beyond.alias("beyond")).withColumn("n", F.row_number().over(in_order)).where(F.col("n") <= TRAINING_ROWS)
+    chosen = [row.doc_id for row in ranked.where("beyond = 0 or n = 1").select("doc_id").collect()]
     read: dict[str, bytes] = {}
-    for row in sorted(taken.collect(), key=lambda r: (r.lang, r.doc_id, r.text)):
-        data = symbols(Texts.of([row.text]))[0].tobytes()
-        read[row.lang] = (read.get(row.lang, b"") + data)[:TRAINING_SYMBOLS]
+    for row in sorted(labelled.where(F.col("doc_id").isin(chosen)).select("lang", "doc_id", "text").collect()):
+        read[row.lang] = read.get(row.lang, b"") + symbols(Texts.of([row.text]))[0].tobytes()
     return Model.learned(read)
 
 
