@@ -9,7 +9,9 @@ comparing all blocks with all templates:
 * it must have enough distinct words (length filter);
 * from the first word both share, enough words must follow in both (positional filter).
 
-Templates that must stand word for word are looked for in the blocks so found.
+Templates that must stand word for word are looked for in the blocks so found.  Licenses of one
+family share most of their notice, so a template may name a phrase that its block must hold
+too, such as the version, and phrases that speak for another license.
 """
 
 from __future__ import annotations
@@ -30,14 +32,25 @@ from farebox.sources.tables import table_path
 
 @dataclass(frozen=True)
 class Template:
-    """A notice and its label; a `literal` one counts only where its words follow each other."""
+    """A notice and its label; a `literal` one counts only where its words follow each other.
+
+    A block that reaches the threshold counts only if it holds the phrase `deciding`, if any,
+    and neither it nor the words around it hold one of the phrases `unless`.
+    """
 
     label: str
     text: str
     literal: bool = False
+    deciding: str = ""
+    unless: tuple[str, ...] = ()
 
 
 THRESHOLD = 0.8
+# Words before and behind a block that may still belong to its notice.
+NEAR = 10
+
+# Phrases by which a notice forbids some use or change of a work.
+RESTRICTED = ("noncommercial", "non commercial", "noderivatives", "no derivatives", "noderivs", "no derivs", "sharealike", "share alike")
 
 # Short phrases that name a license, and the customary notices of common licenses.
 TEMPLATES = (
@@ -46,11 +59,11 @@ TEMPLATES = (
     Template("cc-by-nc", "cc by nc", literal=True),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     Template("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
-    Template("gpl-3", "this work is licensed under the gnu general public license version 3"),
-    Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    Template("gpl-3", "this work is licensed under the gnu general public license version 3", deciding="general public license version 3"),
+    Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", deciding="gnu general public license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", deciding="mozilla public license"),
+    Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", deciding="attribution 4 0", unless=RESTRICTED),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
 )
 
@@ -104,6 +117,13 @@ def joined(block: np.ndarray, place: np.ndarray, templates: Ordered) -> list[tup
     return found
 
 
+def holds(block: np.ndarray, phrase: str) -> bool:
+    """Whether the words of a phrase follow each other in a block, given by the hashes of its words."""
+    wanted = words(Texts.of([phrase])).hash
+    starts = len(block) - len(wanted) + 1
+    return starts > 0 and bool(np.all([block[k : k + starts] == word for k, word in enumerate(wanted)], axis=0).any())
+
+
 FOUND = T.StructType(
     [
         T.StructField("n_words", T.LongType()),
@@ -140,6 +160,14 @@ def _licenses(texts: Texts, templates: Sequence[Template], ordered: Ordered) ->
         start = first[owner] + (np.arange(len(owner)) - first_block[owner]) * stride
         for t, held, shared in joined(pairs // size, pairs % size, ordered):
             template, sequence = templates[t], ordered.sequences[t]
+            if template.deciding or template.unless:
+                meant = np.zeros(len(held), bool)
+                for i, block in enumerate(held.tolist()):
+                    lowest, highest = first[owner[block]], first[owner[block] + 1]
+                    a, b = start[block], min(start[block] + 2 * stride, highest)
+                    around = found.hash[max(a - NEAR, lowest) : min(b + NEAR, highest)]
+                    meant[i] = holds(found.hash[a:b], template.deciding) and not any(holds(around, phrase) for phrase in template.unless)
+                held, shared = held[meant], shared[meant]
             own = found.text[start[held]] if len(held) else held
             if template.literal and len(held):
                 place_at = np.unique(start[held][:, None] + np.arange(2 * stride))
