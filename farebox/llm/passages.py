@@ -47,7 +47,10 @@ SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
 # Windows with the same smallest hash that are compared without a look for equal ones first.
 CROWD = 256
 CHUNK_ROWS = 4_096
-PAIRS = 512
+# Pairs of windows that are looked at together, pairs that are compared run by run together, and bits of a sketch.
+PAIRS = 8_192
+COMPARED = 512
+SLOTS = 4_096
 
 
 def hashes(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -138,28 +141,28 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(crowded), own, pa.array(list(starts.values()), pa.list_(pa.int32())), pa.array(held, pa.binary())], ["key", "crowded", "text_key", "starts", "runs"])
 
 
-def _table_of_runs(packed: list[bytes], width: int) -> np.ndarray:
-    """One row per window, blank behind its end."""
-    size = np.array([len(p) // 4 for p in packed])
+def _table_of_runs(packed: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row per window, blank behind its end, and the windows' lengths."""
+    size = np.array([len(p) // 4 for p in packed], np.int64)
     table = np.zeros((len(packed), 2 * width - 1), np.uint32)
     table[np.arange(table.shape[1]) < size[:, None]] = np.frombuffer(b"".join(packed), np.uint32)
-    return table
+    return table, size
 
 
-def repeated_stretch(shared: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per row, whether `width` places in a row hold SHARED or more that are true, and the bounds of all such stretches.
+def repeated_stretch(shared: np.ndarray, size: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row, whether `width` of its first `size` places in a row hold SHARED or more that are true, and the bounds of all such stretches.
 
     All stretches of a window include its place, so together they leave no gap.
     """
     count = np.zeros((len(shared), shared.shape[1] + 1), np.int16)
     np.cumsum(shared, axis=1, out=count[:, 1:])
     good = count[:, width:] - count[:, :-width] >= SHARED * width - 1e-9
+    good &= np.arange(good.shape[1]) <= size[:, None] - width
     return good.any(axis=1), good.argmax(axis=1), good.shape[1] - 1 - good[:, ::-1].argmax(axis=1) + width - 1
 
 
-def _blanked(runs: np.ndarray, shared: np.ndarray, width: int) -> np.ndarray:
+def _blanked(runs: np.ndarray, shared: np.ndarray, known: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The runs that are shared and inside a stretch that could be repeated."""
-    known, first, last = repeated_stretch(shared, width)
     place = np.arange(runs.shape[1])
     return np.where(shared & known[:, None] & (place >= first[:, None]) & (place <= last[:, None]), runs, np.uint32(0))
 
@@ -190,13 +193,13 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _simplified(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Windows without what can't be repeated, from their first run that can be on."""
     for batch in batches:
-        runs = _table_of_runs(batch["runs"].to_pylist(), width)
+        runs, size = _table_of_runs(batch["runs"].to_pylist(), width)
         shared = np.zeros(runs.shape, bool)
         places = batch["places"]
         shared[np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy())), places.flatten().to_numpy()] = True
         # As many blanks as a repeated stretch can have stay before its first shared run.
-        known, first, last = repeated_stretch(shared, width)
-        runs = _blanked(runs, shared, width)
+        known, first, last = repeated_stretch(shared, size, width)
+        runs = _blanked(runs, shared, known, first, last)
         kept = np.flatnonzero(known)
         starts = [[s + int(first[i]) for s in batch["starts"][i].as_py()] for i in kept.tolist()]
         held = [runs[i, first[i] : last[i] + 1].tobytes() for i in kept.tolist()]
@@ -204,38 +207,87 @@ def _simplified(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([batch["key"].take(own), batch["text_key"].take(own), pa.array(starts, pa.list_(pa.int32())), pa.array(held, pa.binary())], ["key", "text_key", "starts", "runs"])
 
 
+def _moved_up(runs: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """Each row from its offset on, blank behind its end."""
+    place = np.arange(runs.shape[1]) + offset[:, None]
+    return np.where(place < runs.shape[1], np.take_along_axis(runs, np.minimum(place, runs.shape[1] - 1), axis=1), np.uint32(0))
+
+
+class _Sketches:
+    """Tells pairs of windows that can't share enough runs, from one bit for each run that a window holds.
+
+    Different runs may have the same bit, so a pair is never taken to share less than it does.
+    """
+
+    def __init__(self, runs: np.ndarray, least: float):
+        self.least = least
+        self.slot = np.where(runs != 0, runs % np.uint32(SLOTS - 1) + 1, 0).astype(np.int32)  # slot 0 is for blanks
+        self.held = np.zeros((len(runs), SLOTS), bool)
+        self.held[np.arange(len(runs))[:, None], self.slot] = True
+        self.held[:, 0] = False
+
+    def may_share(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        enough = lambda own, other: self.held[other[:, None], self.slot[own]].sum(axis=1) >= self.least
+        return enough(x, y) & enough(y, x)
+
+
+def _met(cell: np.ndarray, low: np.ndarray, high: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every two rows of a cell, or a row with itself, that stand for different texts; rows come sorted by cell."""
+    for step in range(int(np.bincount(cell).max(initial=0))):
+        a, b = np.arange(len(cell) - step), np.arange(step, len(cell))
+        met = (cell[a] == cell[b]) & ((low[a] != low[b]) | (low[a] != high[a]) | (low[b] != high[b])) & ((side[a] != side[b]) | (side[a] < 1))
+        a, b = a[met], b[met]
+        for at in range(0, len(a), PAIRS):
+            yield a[at : at + PAIRS], b[at : at + PAIRS]
+
+
 def _compared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """For each window that repeats: the bounds of what does, and the smallest text it hangs together with."""
     for table in chunks(batches, "cell", CHUNK_ROWS):
         cell = np.unique(table["cell"].to_numpy(), return_inverse=True)[1]
         low, high, side = (table[c].to_numpy() for c in ("text_key", "high_key", "side"))
-        runs = _table_of_runs(table["runs"].to_pylist(), width)
-        whole = side < 0  # the cell has the whole group, nothing blanked yet
-        runs[whole] = _blanked(runs[whole], _held_by_several(runs[whole], cell[whole], low[whole]), width)
+        (runs, size), offset = _table_of_runs(table["runs"].to_pylist(), width), np.zeros(len(cell), np.int64)
+        whole = np.flatnonzero(side < 0)  # the cell has the whole group, nothing blanked yet
+        shared = _held_by_several(runs[whole], cell[whole], low[whole])
+        known, first, last = repeated_stretch(shared, size[whole], width)
+        offset[whole], size[whole] = first, last - first + 1
+        runs[whole] = _moved_up(_blanked(runs[whole], shared, known, first, last), first)
+
+        # Windows around one common passage are equal now, and equal ones are compared as one.
         left = np.flatnonzero(runs.any(axis=1))
-        first, last = np.full(len(runs), 2 * width), np.full(len(runs), -1)
-        linked = []
-        for step in range(int(np.bincount(cell[left]).max(initial=0))):
-            a, b = left[: len(left) - step], left[step:]
-            met = (cell[a] == cell[b]) & ((low[a] != low[b]) | (low[a] != high[a]) | (low[b] != high[b])) & ((side[a] != side[b]) | (side[a] < 1))
-            a, b = a[met], b[met]
-            for at in range(0, len(a), PAIRS):
-                x, y = a[at : at + PAIRS], b[at : at + PAIRS]
-                same = (runs[x][:, :, None] == runs[y][:, None, :]) & (runs[x] != 0)[:, :, None]
-                (x_holds, *of_x), (y_holds, *of_y) = (repeated_stretch(same.any(axis=axis), width) for axis in (2, 1))
+        if not len(left):
+            continue
+        content = np.ascontiguousarray(np.c_[np.stack([cell[left], side[left] + 1, size[left]], axis=1).astype(np.uint32), runs[left]])
+        _, one, of = np.unique(content.view(f"V{content.itemsize * content.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        order = np.argsort(cell[left[one]], kind="stable")
+        of, one = np.argsort(order)[of], left[one[order]]
+        least, most = low[one].copy(), high[one].copy()
+        np.minimum.at(least, of, low[left])
+        np.maximum.at(most, of, high[left])
+
+        held, length, sketches = runs[one], size[one], _Sketches(runs[one], SHARED * width - 1e-9)
+        first, last, linked = np.full(len(one), 2 * width), np.full(len(one), -1), []
+        for a, b in _met(cell[one], least, most, side[one]):
+            likely = np.flatnonzero(sketches.may_share(a, b))
+            for at in range(0, len(likely), COMPARED):
+                x, y = (rows[likely[at : at + COMPARED]] for rows in (a, b))
+                same = (held[x][:, :, None] == held[y][:, None, :]) & (held[x] != 0)[:, :, None]
+                (x_holds, *of_x), (y_holds, *of_y) = (repeated_stretch(same.any(axis=axis), length[own], width) for own, axis in ((x, 2), (y, 1)))
                 both = x_holds & y_holds
                 for own, (start, end) in ((x, of_x), (y, of_y)):
                     np.minimum.at(first, own[both], start[both])
                     np.maximum.at(last, own[both], end[both])
                 linked.append(np.stack([x[both], y[both]]))
-        found = np.flatnonzero(last >= 0)
+        found = np.flatnonzero(last[of] >= 0)
         if len(found):
-            root = component_roots(len(runs), *np.concatenate(linked, axis=1))
-            least = low.copy()
-            np.minimum.at(least, root, low)
-            own = pa.array(found)
-            made = [table[c].combine_chunks().take(own) for c in ("content", "text_key", "starts")]
-            yield pa.RecordBatch.from_arrays([*made, pa.array(first[found]), pa.array(last[found]), pa.array(least[root[found]])], ["content", "text_key", "starts", "first", "last", "linked"])
+            root = component_roots(len(one), *np.concatenate(linked, axis=1))
+            smallest = least.copy()
+            np.minimum.at(smallest, root, least)
+            of, own = of[found], left[found]
+            made = [table[c].combine_chunks().take(pa.array(own)) for c in ("content", "text_key", "starts")]
+            yield pa.RecordBatch.from_arrays(
+                [*made, pa.array(first[of] + offset[own]), pa.array(last[of] + offset[own]), pa.array(smallest[root[of]])], ["content", "text_key", "starts", "first", "last", "linked"]
+            )
 
 
 def _crowded_cells(fragments: DataFrame, width: int, work: str) -> tuple[DataFrame, DataFrame]:
@@ -300,14 +352,17 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     compared = cells.unionByName(crowded).repartition("cell").sortWithinPartitions("cell")
     compared.mapInArrow(lambda batches: _compared(batches, width), "content long, text_key long, starts array<int>, first long, last long, linked long").write.parquet(f"{work}/found")
     found = spark.read.parquet(f"{work}/found")
-    of_contents = found.where("content is not null").drop("text_key", "starts").join(members.select("content", "text_key", "starts"), "content")
-    found = found.where("content is null").unionByName(of_contents)
-    found.select("text_key", "linked", F.explode("starts").alias("start"), "first", "last").select(
+    # A content may repeat in several cells.  Its texts get one row each and hang together by
+    # the smallest of them, as do many contents around one passage; so their links stay few.
+    of_contents = found.where("content is not null")
+    bounds = of_contents.groupBy("content").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.first("text_key").alias("linked"))
+    held_contents = members.select("content", "text_key", "starts").join(bounds, "content")
+    found.where("content is null").drop("content").unionByName(held_contents.drop("content")).select("text_key", "linked", F.explode("starts").alias("start"), "first", "last").select(
         "text_key", "linked", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + SHINGLE - 1).alias("last")
     ).distinct().write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
 
-    edges = links.select(F.col("text_key").alias("ID"), F.col("linked").alias("key")).distinct()
+    edges = links.select(F.col("text_key").alias("ID"), F.col("linked").alias("key")).union(of_contents.select("linked", "text_key")).distinct()
     labels = connected_components(edges.select("ID").distinct(), edges, f"{work}/components")
     spans = _merged(links.select("text_key", "first", "last"))
     held = classes.join(labels.withColumnRenamed("ID", "text_key"), "text_key", "left").join(spans, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))

@@ -99,6 +99,30 @@ def test_passages_with_a_changed_word_reach_the_recall(spark):
     assert sum(got[i] == got[i + 1] for i in range(0, len(got), 2)) >= passages.RECALL * 1_000
 
 
+def test_repeated_words_lie_between_exact_copies_and_a_search_of_all_passages(spark):
+    dice, texts = np.random.default_rng(3), []
+    text = lambda n: [f"w{i}" for i in dice.integers(0, 1 << 40, n)]
+    passages_held = [text(n) for n in (50, 55, 70, 120, 49, 30)]
+    for n in range(24):
+        changed = [word if dice.random() > 0.01 * (n % 2) else "changed" for word in passages_held[n % 6]]
+        texts.append(text(int(dice.integers(0, 60))) + changed + text(int(dice.integers(5, 60))) + passages_held[(n + 1) % 6])
+    runs = [[tuple(t[k : k + 5]) for k in range(len(t) - 4)] for t in texts]
+
+    def repeated(own: int, needed: float) -> int:
+        """Words in stretches of 46 runs of which at least `needed` stand in one other text."""
+        covered = set()
+        for other in set(range(len(texts))) - {own}:
+            held = set(runs[other])
+            shared = np.array([run in held for run in runs[own]], float)
+            for k in np.flatnonzero(np.convolve(shared, np.ones(46), "valid") >= needed - 1e-9).tolist():
+                covered.update(range(k, k + 50))
+        return len(covered)
+
+    made = passages.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    got = {r.doc_id: r.n_repeated for r in made.collect()}
+    assert all(repeated(i, 46) <= got[i] <= repeated(i, 46 * 8 / 9) for i in got) and sum(n > 0 for n in got.values()) > 15
+
+
 def test_targets_and_taken_words(docs, rows, none):
     got = mixing.mix_plan(docs).select("document.source", "size", "source_size", "target", F.aggregate("copies", F.lit(0).cast("long"), lambda s, c: s + c["words"]).alias("taken")).collect()
     sizes = Counter()
