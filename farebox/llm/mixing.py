@@ -145,14 +145,20 @@ def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", doc_id
 
 
 def mixed(docs: DataFrame, text: str = "text", words_per_shard: int = WORDS_PER_SHARD, seed: int = SEED) -> DataFrame:
-    """The mix itself: the documents' columns and `shard`, each shard whole in one partition and shuffled."""
+    """The mix itself: the documents' columns and `shard`, each shard whole in one partition and shuffled.
+
+    If the documents have a column `shard` of their own, the added one gets underscores behind its name.
+    """
+    shard = "shard"
+    while shard in docs.columns:
+        shard += "_"
     plan = mix_plan(docs, text=text, words_per_shard=words_per_shard, seed=seed)
     taken = plan.select("document", "size", "order", F.posexplode("copies").alias("copy", "taken"))
     pieces = F.regexp_extract_all(F.col("document")[text], F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     cut = F.when(F.col("taken.words") == F.col("size"), F.col("document")[text]).otherwise(F.array_join(F.slice(pieces, F.lit(1), F.col("taken.words").cast("int")), ""))
-    columns = [cut.alias(c) if c == text else F.col("document")[c].alias(c) for c in docs.columns if c != "shard"]
-    rows = taken.select(*columns, F.col("taken.shard").alias("shard"), F.xxhash64("order", "copy").alias("_place"))
-    return rows.repartition("shard").sortWithinPartitions("shard", "_place").drop("_place")
+    document = F.struct(*[(cut if c == text else F.col("document")[c]).alias(c) for c in docs.columns])
+    rows = taken.select(document.alias("document"), F.col("taken.shard").alias("shard"), F.xxhash64("order", "copy").alias("place"))
+    return rows.repartition("shard").sortWithinPartitions("shard", "place").select("document.*", F.col("shard").alias(shard))
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

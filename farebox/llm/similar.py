@@ -231,8 +231,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 def one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class, that with the smallest id, all columns kept; those without an id stay."""
     kept = similar_documents(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    first = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    held = docs.join(kept, "doc_id", "left_semi").withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    held = docs.select("doc_id", F.xxhash64("text").alias("digest"), whole).join(kept, "doc_id", "left_semi")
+    first = Window.partitionBy("doc_id", "digest").orderBy(F.lit(0))
+    held = held.select("document", F.row_number().over(first).alias("n")).where("n = 1").select("document.*")
     return held.unionByName(docs.where("doc_id is null"))
 
 
