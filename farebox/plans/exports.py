@@ -8,9 +8,10 @@ and the jobs return what a reader of the written files sees.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
@@ -22,10 +23,13 @@ from farebox.plans.reporting import PERIOD_END, PERIOD_START
 from farebox.plans.users import recent_records
 from farebox.session import run_dir, site_dir
 from farebox.sources import store
-from farebox.sources.csv_files import csv_sink, read_by_header, read_csv_text
+from farebox.sources.csv_files import csv_sink, read_by_header, read_csv_text, read_csv_with_schema
 from farebox.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def read_text_fields(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an export back as text in file order: every field as written, '' when empty."""
     rows = read_by_header(spark, path, columns, empty_as_text=True)
@@ -118,6 +122,100 @@ def run_tsv_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines
 
 
+# Columns that hold free text, where line breaks and tabs come from.
+FREE_TEXT = ("NOTES", "meta_value", "post_title")
+# Lines of a file that are searched together for the start of their record.
+LINE_BLOCK = 10_000
+
+
+def with_record_starts(lines: DataFrame) -> DataFrame:
+    """Adds ``record``, the line on which each line's record starts; NULL above the first record.
+
+    A record starts at each line after the header that begins with digits and a tab.  The
+    last start is looked for among a few thousand lines, and where they have none, in the
+    blocks before, of which there is one row each; so no file is read by one task.
+    """
+    starts = F.when((F.col("line_no") > 1) & F.col("line").rlike(r"\A[0-9]+\t"), F.col("line_no"))
+    blocked = lines.select("*", starts.alias("start"), F.floor(F.col("line_no") / LINE_BLOCK).alias("block"))
+    before = Window.partitionBy("export_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy("export_file", "block").agg(F.max("start").alias("last")).select(
+        "export_file", "block", F.max("last").over(before).alias("carried")
+    )
+    so_far = F.max("start").over(Window.partitionBy("export_file", "block").orderBy("line_no"))
+    joined = blocked.withColumn("so_far", so_far).join(carried, ["export_file", "block"])
+    return joined.select(*lines.columns, F.coalesce("so_far", "carried").alias("record"))
+
+
+def recovered_records(lines: DataFrame) -> DataFrame:
+    """Whole records of raw exports: ``line_no`` of the first line, ``line_count``, ``fields`` and the ``header``.
+
+    Lines that continue a record are joined to it by LF.  Surplus tabs belong to the file's
+    only free-text column.  ``fields`` is NULL where a record can't be recovered: with too
+    few fields, with too many and no such column, or in a file without a header.
+    """
+    numbered = with_record_starts(lines).where((F.col("line_no") > 1) & F.col("record").isNotNull())
+    own = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    whole = numbered.groupBy("export_file", "record").agg(own.alias("lines"))
+    cut = F.split(F.array_join(F.transform("lines", lambda l: l["line"]), "\n"), "\t", -1)
+    headers = lines.where("line_no = 1").select("export_file", F.split("line", "\t", -1).alias("header"))
+    records = whole.select("export_file", F.col("record").alias("line_no"), F.size("lines").cast("long").alias("line_count"), cut.alias("cut")).join(headers, "export_file", "left")
+    free = F.filter(F.transform("header", lambda name, i: F.when(name.isin(*FREE_TEXT), i)), lambda i: i.isNotNull())
+    at, surplus = F.get(free, F.lit(0)), F.size("cut") - F.size("header")
+    joined = F.greatest(surplus, F.lit(0))
+    mended = F.concat(
+        F.slice("cut", F.lit(1), at), F.array(F.array_join(F.slice("cut", at + 1, joined + 1), "\t")), F.slice("cut", at + joined + 2, F.size("cut"))
+    )
+    fields = F.when(surplus == 0, F.col("cut")).when((surplus > 0) & (F.size(free) == 1), mended)
+    return records.select("export_file", "line_no", "line_count", fields.alias("fields"), "header")
+
+
+def recover_exports(lines: DataFrame, base: str) -> DataFrame:
+    """Writes each file's recovered records as CSV and every other data line to the quarantine.
+
+    The quarantine holds each failing line with its text.  Returns the recovered records as
+    stored, one row each: export_file, line_no, line_count and fields in header order.
+    """
+    spark = lines.sparkSession
+    recovered_records(lines).write.parquet(f"{base}/records")
+    records = spark.read.parquet(f"{base}/records")
+    found = records.where("fields is not null")
+    as_csv = lambda fields: F.array_join(F.transform(fields, lambda f: csv_field(f)), ",")
+    headers = found.groupBy("export_file").agg(F.first("header").alias("header")).select("export_file", F.lit(1).cast("long").alias("line_no"), as_csv("header").alias("csv_line"))
+    write_csv_per_file(headers.unionByName(found.select("export_file", "line_no", as_csv("fields").alias("csv_line"))), f"{base}/files")
+    loaded = found.select("export_file", F.col("line_no").alias("record"))
+    failing = with_record_starts(lines).where("line_no > 1").join(loaded, ["export_file", "record"], "left_anti")
+    failing.select("export_file", "line_no", "line").write.parquet(f"{base}/quarantine")
+    return found.drop("header")
+
+
+def run_export_record_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every whole record of the site's raw client exports."""
+    return recover_exports(read_table(spark, tables_dir, "export_lines"), run_dir(spark, "export-recovery"))
+
+
+# ---- the attribute dump -----------------------------------------------------------------
+
+# What a database client prints for a missing value.
+PRINTED_NULL = "NULL"
+
+
+def dump_and_reload(rows: DataFrame, base: str) -> tuple[DataFrame, int]:
+    """Writes ``rows`` as CSV with the word NULL for NULL; returns them as loaded back, and their number.
+
+    The dump doesn't tell a stored text 'NULL' from a missing value, so that text comes
+    back as NULL; every other value comes back as it was.
+    """
+    path, written = csv_sink(rows, base, quote_empty=True, null_text=PRINTED_NULL)
+    return read_csv_with_schema(rows.sparkSession, path, rows.schema, null_text=PRINTED_NULL), written
+
+
+def run_attribute_dump_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored attributes after a dump to CSV and back."""
+    loaded, written = dump_and_reload(read_table(spark, tables_dir, "postmeta"), f"{site_dir(spark, tables_dir)}/attribute-dump")
+    log.info("dumped %d attribute rows", written)
+    return loaded
+
+
 # ---- saved read-only queries ----------------------------------------------------------
 
 # Parts of a query plan that run code outside of Spark's own functions and so could change anything:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,30 +276,34 @@ UPSERT_COLUMNS = UPSERT_SCHEMA.names
 BLOCK_IDS = 100_000
 
 
-def newest_per_id(lines: DataFrame) -> DataFrame:
-    """One row per ID: the line of the greatest (source_file, source_line).
+def newest_per(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per value of ``keys``: the line of the greatest (source_file, source_line).
 
     ``max`` over a struct ordered by file then line is associative, commutative and
     idempotent, so any batch split or repeat gives the same winner, and the aggregate
     runs partially before the shuffle.
     """
-    order = ["source_file", "source_line"]
-    rest = [c for c in REPORTING_COLUMNS if c != "ID"]
-    best = lines.groupBy("ID").agg(F.max(F.struct(*order, *rest)).alias("w"))
-    return best.select("ID", *[F.col(f"w.{c}").alias(c) for c in rest], *[F.col(f"w.{c}").alias(c) for c in order])
+    best = lines.groupBy(*keys).agg(F.max(_in_order(keys)).alias("w"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"w.{c}").alias(c) for c in UPSERT_COLUMNS])
 
 
-def merge_reporting(spark: SparkSession, base: str, lines: DataFrame) -> DataFrame:
-    """Merge loaded lines (with source_file, source_line) into the keyed table at ``base``.
+def _in_order(keys: list[str]) -> Column:
+    """All columns but ``keys``, the place in the landed files first."""
+    return F.struct(*[c for c in ["source_file", "source_line", *REPORTING_COLUMNS] if c not in keys])
+
 
-    New IDs are added and present ones take the newest line; nothing is deleted.  Only
-    blocks of IDs in which a row changes are written anew, so a small file costs little
-    however large the table is, and merging the same lines again writes nothing.
+def merge_lines(spark: SparkSession, base: str, lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge loaded lines (with source_file, source_line) into the table at ``base``, one row per value of ``keys``.
+
+    ``keys`` holds the ID at least; lines without one take no part.  New values are added
+    and present ones take the newest line; nothing is deleted.  Only blocks of IDs in which
+    a row changes are written anew, so a small file costs little however large the table
+    is, and merging the same lines again writes nothing.
     """
     block = F.floor(F.col("ID") / BLOCK_IDS).cast("int").alias("id_block")
-    newest = newest_per_id(lines.where(F.col("ID").isNotNull()).select(*UPSERT_COLUMNS))
+    newest = newest_per(lines.where(F.col("ID").isNotNull()), keys)
     staging = f"{run_dir(spark, 'merge')}/incoming"
-    newest.select(*UPSERT_COLUMNS, block).write.parquet(staging)
+    newest.select("*", block).write.parquet(staging)
     incoming = spark.read.parquet(staging)
 
     parts = store.published_parts(spark, base)
@@ -307,17 +311,39 @@ def merge_reporting(spark: SparkSession, base: str, lines: DataFrame) -> DataFra
         spark, base, [f for b in blocks for f in parts.get(f"id_block={b}", [])], UPSERT_SCHEMA
     )
     blocks_of = lambda rows: [r[0] for r in rows.select("id_block").distinct().collect()]
-    order = F.struct("source_file", "source_line", *[c for c in REPORTING_COLUMNS if c != "ID"])
-    known = stored_in(blocks_of(incoming)).select("ID", order.alias("known"))
-    changed = blocks_of(incoming.join(known, "ID", "left").where(F.col("known").isNull() | (order > F.col("known"))))
+    order = _in_order(keys)
+    known = stored_in(blocks_of(incoming)).select(*keys, order.alias("known"))
+    changed = blocks_of(incoming.join(known, keys, "left").where(F.col("known").isNull() | (order > F.col("known"))))
     if changed:
         news = incoming.where(F.col("id_block").isin(changed)).select(*UPSERT_COLUMNS)
-        merged = newest_per_id(stored_in(changed).unionByName(news)).select(*UPSERT_COLUMNS, block)
+        merged = newest_per(stored_in(changed).unionByName(news), keys).select("*", block)
         store.replace_parts(merged.repartition("id_block"), base, "id_block")
     folders = [f for part in store.published_parts(spark, base).values() for f in part]
     return store.read_folders(spark, base, folders, UPSERT_SCHEMA)
 
 
+def merge_reporting(spark: SparkSession, base: str, lines: DataFrame) -> DataFrame:
+    """Merge loaded lines into the reporting table at ``base``, which has one row per booking."""
+    return merge_lines(spark, base, lines, ["ID"])
+
+
+# What tells two versions of a booking apart.
+_VALUES = [c for c in REPORTING_COLUMNS if c != "ID"]
+
+
+def versions(lines: DataFrame) -> DataFrame:
+    """Every version of each booking with the files between which it held.
+
+    ``lines`` has one row per booking and file.  ``to_file`` is the next file with other
+    values, NULL for the version in force; a file that repeats them adds no version.
+    """
+    by_file = Window.partitionBy("ID").orderBy("source_file")
+    values = F.struct(*_VALUES)
+    new = F.lag("source_file").over(by_file).isNull() | ~F.lag(values).over(by_file).eqNullSafe(values)
+    changes = lines.withColumn("new", new).where("new")
+    return changes.select(*REPORTING_COLUMNS, F.col("source_file").alias("from_file"), F.lead("source_file").over(by_file).alias("to_file"))
+
+
 def loaded_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loadable(converted_uploads(spark, tables_dir)).withColumnRenamed("upload_file", "source_file").withColumnRenamed(
         "line_no", "source_line"
@@ -330,6 +356,16 @@ def run_reporting_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_reporting(spark, base, loaded_upload_lines(spark, tables_dir))
 
 
+def run_billed_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds every loadable landed line to the site's stored history and returns all versions.
+
+    The history keeps what each file said of each booking, so a file that lands late finds
+    its place among the others.
+    """
+    base = f"{site_dir(spark, tables_dir)}/reporting-by-file"
+    return versions(merge_lines(spark, base, loaded_upload_lines(spark, tables_dir), ["ID", "source_file"]))
+
+
 def run_upload_duplicate_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings on several loadable lines, and whether their billed values disagree."""
     lines = loadable(converted_uploads(spark, tables_dir)).where(F.col("ID").isNotNull())
