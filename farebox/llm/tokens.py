@@ -6,6 +6,9 @@ are complete by then and which state holds the rest, so every byte is read once
 piece is built.  Only the number of completed entries is kept.
 
 Long texts are read in parallel from places that no entry can span.
+
+A byte-pair tokenizer joins pairs by rank and not by length, so for its vocabulary the count
+is an estimate: close in total, some percent off for single texts.
 """
 
 from __future__ import annotations
@@ -37,8 +40,10 @@ class Automaton:
 
     @staticmethod
     def of(entries: Iterable[bytes]) -> Automaton:
-        """A byte that no entry begins with counts as an entry of its own."""
+        """A byte that no entry begins with counts as an entry of its own.  Entries have at most 255 bytes."""
         whole = set(entries) - {b""}
+        if max(map(len, whole), default=0) > COUNT_MASK:
+            raise ValueError(f"a vocabulary entry has more than {COUNT_MASK} bytes")
         joined = np.zeros((256, 256), bool)
         levels: dict[int, set[bytes]] = {}
         for entry in whole:
