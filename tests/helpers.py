@@ -19,7 +19,7 @@ def rows_of(df) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in df.collect())
 
 
-def duckdb_rows(tables_dir: str, sql: str, tables=("posts", "postmeta", "site_users", "invoice_uploads")) -> Counter:
+def duckdb_rows(tables_dir: str, sql: str, tables=("posts", "postmeta", "site_users", "invoice_uploads", "export_lines")) -> Counter:
     con = duckdb.connect()
     for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")

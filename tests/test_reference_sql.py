@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import quality, users
+from farebox.plans import exports, quality, users
 from farebox.plans.sql import names, reference_sql
 from helpers import assert_same_rows, duckdb_rows, rows_of
 
@@ -20,6 +20,8 @@ JOBS = {
     "heaviest_posts": quality.run_heaviest_posts,
     "bookings_by_status": quality.run_bookings_by_status,
     "shared_emails": users.run_shared_emails,
+    "attribute_dump_reload": exports.run_attribute_dump_reload,
+    "export_record_recovery": exports.run_export_record_recovery,
 }
 
 
