@@ -29,7 +29,7 @@ _FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"(?=,|\r?(?:\n|\Z))\r?|([^,\n]*+))(,|
 def records(text: str) -> Iterator[list[str]]:
     """The fields of each record; an empty text has one record with one empty field."""
     fields: list[str] = []
-    for found in _FIELD.finditer(text, 1 if text.startswith("﻿") else 0):
+    for found in _FIELD.finditer(text, 1 if text.startswith("\ufeff") else 0):
         enclosed, plain, stop = found.groups()
         if enclosed is not None:
             fields.append(enclosed.replace('""', '"'))

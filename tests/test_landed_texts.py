@@ -39,7 +39,7 @@ def test_records_round_trip():
         width = dice.randint(2, 4)
         rows = [["".join(dice.choices(pieces, k=dice.randint(0, 4))) for _ in range(width)] for _ in range(dice.randint(1, 5))]
         text = written(rows, dice.choice(["\n", "\r\n"]), dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-        assert list(records(dice.choice(["", "﻿"]) + text)) == rows
+        assert list(records(dice.choice(["", "\ufeff"]) + text)) == rows
         assert list(records(text.rstrip("\r\n") if rows[-1][-1][-1:] not in "\r\n" else text))[:-1] == rows[:-1]
 
 
@@ -57,7 +57,7 @@ def test_order_extra_columns_quoting_and_line_ends_change_nothing(spark, tmp_pat
     short = [*names[:11], *names[12:], "WAIT_TIME", "Extra"]
     files = {
         "plain": written([names, values]),
-        "crlf": "﻿" + written([names, values], "\r\n", csv.QUOTE_ALL),
+        "crlf": "\ufeff" + written([names, values], "\r\n", csv.QUOTE_ALL),
         "turned": written([["More"] + [names[i] for i in turned], ["x"] + [values[i] for i in turned]]),
         # The record ends before a column that isn't needed.
         "short": written([short, [*values[:11], *values[12:], ""]]),
@@ -87,7 +87,7 @@ def test_site_files_load_as_a_plain_reader_loads_them(spark, sf001):
     """Records read by Python's own CSV reader and judged by the rules for upload lines give the same table."""
     lines = []
     for file, content in read_table(spark, sf001, "landed_files").collect():
-        header, *found = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""))
+        header, *found = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
         if all(header.count(c) == 1 for c in reporting.REPORTING_COLUMNS):
             for fields in found:
                 if len(fields) <= len(header):
