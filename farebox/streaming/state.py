@@ -1,9 +1,11 @@
 """What the streaming jobs remember of each booking, kept in Spark's own state store.
 
-Each function here is given to ``applyInPandasWithState``: it gets the new rows of one
-booking and its remembered state, and returns what changed.  Rows are thinned out before they
-are shuffled: of each task's batch only one row per booking and value goes on, so a booking
-that is saved without end sends no more than any other.
+Each function here is given to ``applyInPandasWithState``: it gets the new rows of a block of
+bookings and what is remembered of them, and returns what changed.  A block is a short range of
+IDs, so that calls are few, and its bookings are kept compressed, as their forms and routes are
+much alike.  Rows are thinned out before they are shuffled: of each task's batch only one row
+per booking and value goes on, so a booking that is saved without end sends no more than any
+other.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -40,20 +43,55 @@ def _text(value) -> str | None:
     return value if isinstance(value, str) else None
 
 
+# IDs in a block.  Changing it makes existing checkpoints unreadable.
+BLOCK = 2_048
+REMEMBERED_BLOCK = "bookings binary"
+
+
+def _in_blocks(rows: DataFrame, booking: str):
+    return rows.withColumn("block", F.floor(F.col(booking) / BLOCK)).groupBy("block")
+
+
+def _rows(frames: Iterator[pd.DataFrame], booking: str, columns: list[str]) -> Iterator[tuple]:
+    """The booking's ID and these columns of every row."""
+    for frame in frames:
+        ids = [None if pd.isna(i) else int(i) for i in frame[booking].tolist()]
+        yield from zip(ids, *[frame[c].tolist() for c in columns], strict=True)
+
+
+def _recall(state: GroupState) -> dict[int | None, tuple]:
+    """What is remembered of each booking of the block."""
+    if not state.exists:
+        return {}
+    held = pa.ipc.open_stream(pa.py_buffer(bytes(state.get[0]))).read_all()
+    ids, *values = [column.to_pylist() for column in held.columns]
+    return dict(zip(ids, zip(*values, strict=True), strict=True))
+
+
+def _remember(state: GroupState, bookings: dict[int | None, tuple], kinds: list[pa.DataType]) -> None:
+    columns = [list(bookings), *zip(*bookings.values(), strict=True)]
+    held = pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, [pa.int64(), *kinds], strict=True)], [str(i) for i in range(len(columns))])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(held)
+    state.update((sink.getvalue().to_pybytes(),))
+
+
 # ---- status changes ----------------------------------------------------------------------
 
 STATUS_CHANGE = T.StructType([T.StructField("post_id", _L), T.StructField("meta_id", _L), T.StructField("previous", _S), T.StructField("status", _S)])
 
 
 def _raised(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (current,) = state.get if state.exists else (None,)
-    changes = []
-    for row in pd.concat(frames).sort_values("meta_id").itertuples():
-        if current is None or row.status > current:
-            changes.append((key[0], row.meta_id, current, row.status))
-            current = row.status
-    state.update((current,))
-    yield pd.DataFrame(changes, columns=STATUS_CHANGE.names)
+    current, changes = _recall(state), []
+    for post, meta_id, status in sorted(_rows(frames, "post_id", ["meta_id", "status"]), key=lambda row: row[1]):
+        (before,) = current.get(post, (None,))
+        if before is None or status > before:
+            changes.append((post, meta_id, before, status))
+            current[post] = (status,)
+    if changes:
+        _remember(state, current, [pa.string()])
+        yield pd.DataFrame(changes, columns=STATUS_CHANGE.names)
 
 
 def status_changes(rows: DataFrame) -> DataFrame:
@@ -63,7 +101,7 @@ def status_changes(rows: DataFrame) -> DataFrame:
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     firsts = thinned(rows, ["post_id", "status"], "meta_id", "min")
-    return firsts.groupBy("post_id").applyInPandasWithState(_raised, STATUS_CHANGE, "status string", "append", GroupStateTimeout.NoTimeout)
+    return _in_blocks(firsts, "post_id").applyInPandasWithState(_raised, STATUS_CHANGE, REMEMBERED_BLOCK, "append", GroupStateTimeout.NoTimeout)
 
 
 # ---- bookings ----------------------------------------------------------------------------

@@ -46,6 +46,18 @@ def test_status_feed_equals_a_replay_across_restarts(spark, tmp_path):
     assert got == replay([(post, n, status) for n, post, key, status in rows if key == "chbs_booking_status_id" and status])
 
 
+def remembered(query) -> int:
+    """Entries in the state of a finished job."""
+    return max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+
+
+def test_statuses_of_neighbouring_posts_are_remembered_together(spark, tmp_path):
+    stream = landed(spark, tmp_path / "landing", [(n, n, "chbs_booking_status_id", "2") for n in range(500)], POSTMETA, files=1)
+    query = jobs.start_status_feed(stream, f"{tmp_path}/feed", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert remembered(query) == 1 and jobs.current_feed(spark, f"{tmp_path}/feed").count() == 500
+
+
 def test_pivot_survives_restarts(spark, tmp_path):
     dice = random.Random(4)
     rows = [(n, dice.choice([1, 2, 4242]), dice.choice(["chbs_distance", "chbs_comment"]), dice.choice(["9", "10", "b", None])) for n in range(200)]
