@@ -108,25 +108,33 @@ def status_changes(rows: DataFrame) -> DataFrame:
 
 HEADER = ["post_date", "post_type", "post_status"]
 REMEMBERED = [*HEADER, *BOOKING_ATTRIBUTES]
-BOOKING_STATE = T.StructType([T.StructField("version", _L), *[T.StructField(c, _S) for c in REMEMBERED]])
 BOOKING_CHANGE = T.StructType([T.StructField("ID", _L), T.StructField("version", _L), T.StructField("change", _L), *[T.StructField(c, _S) for c in REMEMBERED]])
 
 
 def _changed(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    version, *old = state.get if state.exists else (0, *[None] * len(REMEMBERED))
-    new, saved = dict(zip(REMEMBERED, old)), ""
-    for row in pd.concat(frames).itertuples():
-        text = _text(row.text)
-        if _text(row.attribute) is None:  # A header: of several in one batch the one saved last counts.
-            if (_text(row.saved) or "") >= saved:
-                saved = _text(row.saved) or ""
-                new.update({c: _text(getattr(row, c)) for c in HEADER})
-        elif text is not None and (new[row.attribute] is None or text > new[row.attribute]):
-            new[row.attribute] = text
-    if list(new.values()) != old:
-        state.update((version + 1, *new.values()))
-        taken_back = [(key[0], version + 1, -1, *old)] if version else []
-        yield pd.DataFrame([*taken_back, (key[0], version + 1, 1, *new.values())], columns=BOOKING_CHANGE.names)
+    bookings, touched, last_saved = _recall(state), {}, {}
+    place = {c: i for i, c in enumerate(REMEMBERED)}
+    for booking, attribute, text, saved, *header in _rows(frames, "ID", ["attribute", "text", "saved", *HEADER]):
+        if booking not in touched:
+            touched[booking] = list(bookings[booking][1:]) if booking in bookings else [None] * len(REMEMBERED)
+        new, text = touched[booking], _text(text)
+        if _text(attribute) is None:  # A header: of several in one batch the one saved last counts.
+            if (_text(saved) or "") >= last_saved.get(booking, ""):
+                last_saved[booking] = _text(saved) or ""
+                new[:len(HEADER)] = map(_text, header)
+        elif text is not None and (new[place[attribute]] is None or text > new[place[attribute]]):
+            new[place[attribute]] = text
+    changes = []
+    for booking, new in touched.items():
+        version, *old = bookings.get(booking, (0, *[None] * len(REMEMBERED)))
+        if new != old:
+            if version:
+                changes.append((booking, version + 1, -1, *old))
+            changes.append((booking, version + 1, 1, *new))
+            bookings[booking] = (version + 1, *new)
+    if changes:
+        _remember(state, bookings, [pa.int64(), *[pa.string()] * len(REMEMBERED)])
+        yield pd.DataFrame(changes, columns=BOOKING_CHANGE.names)
 
 
 def booking_changes(events: DataFrame) -> DataFrame:
@@ -137,4 +145,4 @@ def booking_changes(events: DataFrame) -> DataFrame:
     attribute keeps its greatest text; a later header replaces the one before.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return events.groupBy("ID").applyInPandasWithState(_changed, BOOKING_CHANGE, BOOKING_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _in_blocks(events, "ID").applyInPandasWithState(_changed, BOOKING_CHANGE, REMEMBERED_BLOCK, "append", GroupStateTimeout.NoTimeout)

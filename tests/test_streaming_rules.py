@@ -113,6 +113,15 @@ def test_lines_and_totals_follow_every_change(spark, tmp_path, seed):
     assert jobs.current_invoice_lines(spark, changes).count() > 3
 
 
+def test_neighbouring_bookings_are_remembered_together(spark, tmp_path):
+    posts = landed(spark, tmp_path / "posts", [header(n, 1 + n % 5, 0) for n in range(500)], POSTS, files=1)
+    meta = landed(spark, tmp_path / "meta", [(n, n, "chbs_booking_status_id", "2") for n in range(500)], POSTMETA, files=1)
+    changes = f"{tmp_path}/changes"
+    query = jobs.start_invoice_lines(posts, meta, changes, f"{tmp_path}/a")
+    query.awaitTermination()
+    assert remembered(query) == 1 and jobs.current_invoice_lines(spark, changes).count() == 500
+
+
 def test_readers_see_empty_tables_before_the_first_batch(spark, tmp_path):
     path = f"{tmp_path}/none"
     assert [read(spark, path).count() for read in (jobs.current_feed, jobs.current_pivot, jobs.current_reporting, jobs.current_invoice_lines, jobs.current_day_totals)] == [0] * 5
