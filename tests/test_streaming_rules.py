@@ -116,10 +116,12 @@ def test_lines_and_totals_follow_every_change(spark, tmp_path, seed):
 def test_neighbouring_bookings_are_remembered_together(spark, tmp_path):
     posts = landed(spark, tmp_path / "posts", [header(n, 1 + n % 5, 0) for n in range(500)], POSTS, files=1)
     meta = landed(spark, tmp_path / "meta", [(n, n, "chbs_booking_status_id", "2") for n in range(500)], POSTMETA, files=1)
-    changes = f"{tmp_path}/changes"
+    changes, days = f"{tmp_path}/changes", f"{tmp_path}/days"
     query = jobs.start_invoice_lines(posts, meta, changes, f"{tmp_path}/a")
     query.awaitTermination()
+    jobs.start_daily_totals(spark, changes, days, f"{tmp_path}/b").awaitTermination()
     assert remembered(query) == 1 and jobs.current_invoice_lines(spark, changes).count() == 500
+    assert [r.trips for r in jobs.current_day_totals(spark, days).collect()] == [100] * 5
 
 
 def test_readers_see_empty_tables_before_the_first_batch(spark, tmp_path):
