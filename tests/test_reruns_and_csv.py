@@ -131,3 +131,13 @@ def test_period_extract_reduces_attributes_before_the_pivot(spark, sf001):
     assert plan.index("Aggregate [post_id") < plan.index("Join LeftSemi")
     whole = invoice.invoice_extract(posts, meta, keep=["post_date"]).where(invoice.in_day_range("post_date", "2025-05-02", "2025-05-15"))
     assert_same_rows(rows_of(invoice.invoice_extract(posts, meta, "2025-05-02", "2025-05-15")), rows_of(whole.drop("post_date")))
+
+
+def test_large_partitions_become_several_whole_csv_files(spark, monkeypatch):
+    monkeypatch.setattr("farebox.sources.csv_files.FILE_RECORDS", 10)
+    numbers = spark.range(0, 45, 1, 2)
+    path, rows = csv_sink(numbers, tempfile.mkdtemp(prefix="farebox-csv-"))
+    files = [r.value.splitlines() for r in spark.read.text(path, wholetext=True).collect()]
+    assert rows == 45 and sorted(len(lines) for lines in files) == [3, 4, 11, 11, 11, 11]
+    assert all(lines[0] == "id" for lines in files)
+    assert sorted(r.id for r in read_csv_with_schema(spark, path, numbers.schema).collect()) == list(range(45))
