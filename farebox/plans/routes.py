@@ -2,19 +2,19 @@
 
 The route text is a serialized array whose strings carry their UTF-8 byte length, so
 an address may contain any characters, quotes included.  Decoding is length-driven and
-runs as an Arrow-batched pandas function on the executors; the rows it yields are
-expanded by Spark.  Malformed, NULL and empty routes give no rows.
+runs as an Arrow function on the executors, a few hundred routes at a time; the rows it
+yields are expanded by Spark.  Malformed, NULL and empty routes give no rows.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from farebox.functions.fields import decimal_or_zero
 from farebox.plans.invoice import billable_attributes, load_inputs
@@ -88,25 +88,32 @@ def decode_route(text: str | None) -> list[dict] | None:
     return points
 
 
-def _decode_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(decode_route)
+# Routes that are held as Python objects at once.
+DECODED = 512
+_POINTS = pa.list_(pa.struct([("point", pa.int32()), *[(name, pa.string()) for name in POINT_MEMBERS]]))
+
+
+def _decode_batch(texts: pa.Array) -> pa.Array:
+    decoded = lambda part: pa.array([decode_route(text) for text in part.to_pylist()], _POINTS)
+    return pa.concat_arrays([decoded(texts.slice(at, DECODED)) for at in range(0, max(len(texts), 1), DECODED)])
 
 
 def route_points(text_col):
     """Column of decoded points (NULL for unreadable routes), decoded per Arrow batch.
 
     The decoder is shipped to the Python workers by value, so executors need only
-    pandas and pyarrow, not this package.
+    pyarrow, not this package.  It is declared nondeterministic so that filters on its
+    points don't make Spark decode each route once more, in further Python workers.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return pandas_udf(_decode_batch, POINTS_TYPE)(text_col)
+    return arrow_udf(_decode_batch, POINTS_TYPE).asNondeterministic()(text_col)
 
 
 def run_route_points_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per point of every billable booking's well-formed route."""
     posts, meta = load_inputs(spark, tables_dir)
     routes = billable_attributes(posts, meta).select("ID", "coordinate").where(F.col("coordinate").isNotNull())
-    return routes.select("ID", F.inline(route_points(F.col("coordinate"))))
+    return routes.select("ID", route_points(F.col("coordinate")).alias("points")).select("ID", F.inline("points"))
 
 
 EARTH_RADIUS_KM = 6371

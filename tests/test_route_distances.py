@@ -46,3 +46,8 @@ def test_site_bookings_match_a_plain_formula(spark, sf001):
         across = math.hypot(math.cos(lat1) * math.sin(lng1 - lng0), math.cos(lat0) * math.sin(lat1) - math.sin(lat0) * math.cos(lat1) * math.cos(lng1 - lng0))
         along = math.sin(lat0) * math.sin(lat1) + math.cos(lat0) * math.cos(lat1) * math.cos(lng1 - lng0)
         assert abs(r.straight_km - 6371 * math.atan2(across, along)) < 1e-6 and r.billed_km == km[r.ID]
+
+
+def test_each_route_is_decoded_once(spark, sf001):
+    plan = routes.run_route_distance_check(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
