@@ -77,10 +77,19 @@ def join_attributes(headers: DataFrame, wide: DataFrame, header_key: str = "ID",
     return headers.join(wide, headers[header_key] == wide[entity], "inner").drop(wide[entity])
 
 
+def _keyed_rows(meta: DataFrame) -> DataFrame:
+    """Rows with a key, dealt out evenly by their own id.
+
+    The greatest text is found by sorting, and stored forms and routes take many times their
+    size on disk in memory, so the rows of a whole file block are too many for one task.
+    """
+    return meta.where(F.col("meta_key").isNotNull()).repartition("meta_id")
+
+
 def attribute_max_text(meta: DataFrame) -> DataFrame:
     """Per (post_id, meta_key): the greatest non-NULL value, row count and NULL count."""
     return (
-        meta.where(F.col("meta_key").isNotNull())
+        _keyed_rows(meta)
         .groupBy("post_id", "meta_key")
         .agg(
             F.max("meta_value").alias("max_value"),
@@ -96,7 +105,7 @@ def attribute_map(meta: DataFrame) -> DataFrame:
     Two aggregations: per (post, key) first, which collapses repeated rows map-side,
     then per post, whose map holds one entry per distinct key only.
     """
-    per_key = meta.where(F.col("meta_key").isNotNull()).groupBy("post_id", "meta_key").agg(
+    per_key = _keyed_rows(meta).groupBy("post_id", "meta_key").agg(
         F.max("meta_value").alias("v")
     )
     return per_key.groupBy("post_id").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from farebox.plans import invoice, reports
+from farebox.plans import invoice, quality, reports
 
 
 def _formatted(spark, df) -> str:
@@ -50,3 +50,9 @@ def test_period_ids_are_sent_once_to_the_attributes(spark, sf001):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert re.search(r"BroadcastHashJoin \[post_id#\d+L\], \[post_id#\d+L\], LeftSemi", final) and "Generate explode" not in final
+
+
+def test_attribute_rows_are_dealt_out_before_they_are_sorted(spark, sf001):
+    for run in (quality.run_attribute_max_text, quality.run_booking_attribute_map):
+        first = run(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().rsplit("Aggregate", 1)[1]
+        assert "RepartitionByExpression [meta_id" in first
