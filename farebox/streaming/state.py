@@ -55,7 +55,9 @@ def _in_blocks(rows: DataFrame, booking: str):
 def _rows(frames: Iterator[pd.DataFrame], booking: str, columns: list[str]) -> Iterator[tuple]:
     """The booking's ID and these columns of every row."""
     for frame in frames:
-        ids = [None if pd.isna(i) else int(i) for i in frame[booking].tolist()]
+        ids = frame[booking].tolist()
+        if frame[booking].dtype.kind != "i":  # Some are missing, which makes the others floats.
+            ids = [None if pd.isna(i) else int(i) for i in ids]
         yield from zip(ids, *[frame[c].tolist() for c in columns], strict=True)
 
 
@@ -64,7 +66,7 @@ def _recall(state: GroupState) -> dict[int | None, tuple]:
     if not state.exists:
         return {}
     held = pa.ipc.open_stream(pa.py_buffer(bytes(state.get[0]))).read_all()
-    ids, *values = [column.to_pylist() for column in held.columns]
+    ids, *values = [c.to_numpy().tolist() if pa.types.is_string(c.type) else c.to_pylist() for c in held.columns]
     return dict(zip(ids, zip(*values, strict=True), strict=True))
 
 
@@ -117,12 +119,12 @@ def _changed(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     for booking, attribute, text, saved, *header in _rows(frames, "ID", ["attribute", "text", "saved", *HEADER]):
         if booking not in touched:
             touched[booking] = list(bookings[booking][1:]) if booking in bookings else [None] * len(REMEMBERED)
-        new, text = touched[booking], _text(text)
-        if _text(attribute) is None:  # A header: of several in one batch the one saved last counts.
+        new = touched[booking]
+        if not isinstance(attribute, str):  # A header: of several in one batch the one saved last counts.
             if (_text(saved) or "") >= last_saved.get(booking, ""):
                 last_saved[booking] = _text(saved) or ""
                 new[:len(HEADER)] = map(_text, header)
-        elif text is not None and (new[place[attribute]] is None or text > new[place[attribute]]):
+        elif isinstance(text, str) and ((held := new[place[attribute]]) is None or text > held):
             new[place[attribute]] = text
     changes = []
     for booking, new in touched.items():

@@ -8,13 +8,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 
 from farebox.operators.eav import eav_pivot
 from farebox.plans import invoice, reporting, reports
 from farebox.schemas import INVOICE_UPLOADS, POSTMETA, POSTS
 from farebox.sources.tables import table_path
-from farebox.streaming import jobs
+from farebox.streaming import jobs, state
 from golden import route
 from helpers import assert_same_rows, rows_of
 
@@ -127,3 +128,9 @@ def test_neighbouring_bookings_are_remembered_together(spark, tmp_path):
 def test_readers_see_empty_tables_before_the_first_batch(spark, tmp_path):
     path = f"{tmp_path}/none"
     assert [read(spark, path).count() for read in (jobs.current_feed, jobs.current_pivot, jobs.current_reporting, jobs.current_invoice_lines, jobs.current_day_totals)] == [0] * 5
+
+
+def test_ids_stay_whole_numbers_beside_missing_ones():
+    frames = [pd.DataFrame({"ID": ids, "text": ["a", "b"]}) for ids in ([1, 2], [3, None])]
+    got = list(state._rows(iter(frames), "ID", ["text"]))
+    assert got == [(1, "a"), (2, "b"), (3, "a"), (None, "b")] and all(isinstance(i, int) for i, _ in got[:3])
