@@ -1,10 +1,8 @@
 """Near-duplicate passages by compact windows.
 
 A text is a sequence of runs of five consecutive words.  For one hash function, all
-subsequences that have their smallest hash at the same place form a compact window: they
-start and end anywhere between its bounds, around that place.  The windows of a text are
-the nodes of the Cartesian tree over its hashes; those that hold a passage of `PASSAGE`
-words are kept, cut to the passages of that length around their place.
+passages of `PASSAGE` words that have the same smallest hash and begin one after the other
+form a compact window.
 
 Two passages lie in windows with the same smallest hash with a chance equal to their
 similarity.  `hashes` gives the number of hash functions that reaches the target recall at
@@ -13,11 +11,15 @@ are compared on their own runs: a passage is repeated if 8/9 of its runs stand i
 text's window, and the other way round, which is what two equally long passages of
 similarity 0.8 share.
 
-Runs that only one text of a group holds can't be shared, so they are blanked before
-windows are compared, and what lies outside every passage that could still be repeated is
-left out.  Where more than `CROWD` windows have the same smallest hash, this makes the
-windows around one common passage equal, and equal ones are compared as one.  Those still
-different are dealt out as pairs of parts, so that every two meet in a task of bounded size.
+So a passage with more than 1/9 of its runs in no other text can't be repeated.  One run in
+`SAMPLED` is looked up in all texts, and only stretches without too many such runs get
+windows; this leaves out most texts, and common lines shorter than a passage, but no
+repeated passage.  Equal windows are one content, compared once.
+
+Where more than `CROWD` contents have the same smallest hash, runs that only one text of
+the group holds are blanked, which makes more windows around one common passage equal.
+Those still different are dealt out as pairs of parts, so that every two meet in a task of
+bounded size.
 """
 
 from __future__ import annotations
@@ -27,13 +29,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.llm.phrases import n_covered
 from farebox.llm.similar import component_roots
-from farebox.llm.texts import Texts, chunks, map_texts, mixed, shingles, slices, text_counts, words
+from farebox.llm.texts import Texts, chunks, map_texts, mixed, range_hashes, shingles, slices, text_counts, words
 from farebox.plans.identity import connected_components
 from farebox.session import run_dir
 from farebox.sources.tables import table_path
@@ -44,7 +47,10 @@ SIMILARITY = 0.8
 RECALL = 0.995
 # The share of its runs that a passage has in common with an equally long one of that similarity.
 SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
-# Windows with the same smallest hash that are compared without a look for equal ones first.
+# One run in so many is looked up in all texts, to find the stretches that could be repeated.
+SAMPLED = 3
+STRETCH_RUNS = 1 << 19
+# Different windows with the same smallest hash that are compared without leaving out first what only one text has.
 CROWD = 256
 CHUNK_ROWS = 4_096
 # Pairs of windows that are looked at together, pairs that are compared run by run together, and bits of a sketch.
@@ -58,87 +64,125 @@ def hashes(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
 
 
-def cartesian_bounds(value: list[int]) -> tuple[list[int], list[int]]:
-    """For each element, the nearest smaller ones before (or -1) and behind (or the length).
-
-    They bound the element's subtree in the Cartesian tree; of equal elements the first is
-    the smaller one.
-    """
-    before, behind, path = [-1] * len(value), [len(value)] * len(value), []
-    for i, v in enumerate(value):
-        while path and value[path[-1]] > v:
-            behind[path.pop()] = i
-        if path:
-            before[i] = path[-1]
-        path.append(i)
-    return before, behind
-
-
-def compact_windows(value: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(low, place, high) of every compact window of one sequence that is `width` long or more."""
-    if len(value) < width:
-        return (np.zeros(0, np.int64),) * 3
-    least, reach = np.arange(len(value)), 1
+def smallest_in_reach(value: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each `width` consecutive values."""
+    reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        a, b = least[:-step], least[step:]
-        least, reach = np.where(value[a] <= value[b], a, b), reach + step
-    # Only elements that are smallest in some stretch of `width` have such a window, and
-    # their nearest smaller elements are among them too.
-    place = np.unique(least)
-    before, behind = cartesian_bounds(value[place].tolist())
-    ends = np.r_[place, len(value), -1]
-    return ends[before] + 1, place, ends[behind] - 1
+        value, reach = np.minimum(value[:-step], value[step:]), reach + step
+    return value
 
 
-WINDOWS = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructField("low", T.IntegerType()), T.StructField("high", T.IntegerType())]))
+def could_repeat(alone: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
+    """For each run, whether the `width` from it on are of one text and few enough of them `alone`, so in no other text."""
+    if len(alone) < width:
+        return np.zeros(0, bool)
+    count = np.r_[0, np.cumsum(alone)]
+    return (count[width:] - count[:-width] <= (1 - SHARED) * width + 1e-9) & (text[width - 1 :] == text[: len(text) - width + 1])
 
 
-def _windows(texts: Texts, width: int) -> list:
-    """Per text, its compact windows, cut to the passages around their place; bounds count runs of words."""
-    found = words(texts)
-    value, at = shingles(found, SHINGLE)
-    text = found.text[at]
-    # A smallest value behind each text bounds its tree and keeps windows inside it.
-    stops = np.searchsorted(text, np.arange(len(texts)), side="right")
-    stop_at = stops + np.arange(len(texts))
-    rows = []
-    for number in range(hashes()):
-        salted = np.insert(mixed(value + np.uint64(number + 1)) | np.uint64(1), stops, 0)
-        low, place, high = compact_windows(salted, width)
-        own = np.searchsorted(stop_at, place)
-        inside = stop_at[np.minimum(own, len(texts) - 1)] != place
-        low, place, high, own = low[inside], place[inside], high[inside], own[inside]
-        begin = np.r_[0, stop_at + 1][own]
-        rows.append(np.stack([own, salted[place].view(np.int64), np.maximum(low, place - width + 1) - begin, np.minimum(high, place + width - 1) - begin]))
-    rows = np.concatenate(rows, axis=1)
-    rows = rows[:, np.argsort(rows[0], kind="stable")]
-    columns = [pa.array(rows[1]), *[pa.array(x.astype(np.int32)) for x in rows[2:]]]
-    cuts = np.searchsorted(rows[0], np.arange(len(texts) + 1))
-    return [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(columns, ["key", "low", "high"]))]
-
-
-FRAGMENT = "key long, crowded boolean, text_key long, starts array<int>, runs binary"
+def compact_windows(value: np.ndarray, could: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(low, high, smallest value) of every compact window, for the passages of `width` values that could be repeated.
 
+    Where a smallest value comes again and again, a window would have no bound; it is cut so
+    that at most `width` passages begin in each part.
+    """
+    if not could.any():
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), value[:0]
+    least = np.where(could, smallest_in_reach(value, width), np.uint64(0))
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    parts = -(-np.diff(np.r_[first, len(least)]) // width)
+    low = np.repeat(first, parts) + width * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    high, kept = np.r_[low[1:], len(least)] + width - 2, could[low]
+    return low[kept], high[kept], least[low[kept]]
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs in each window, four bytes each; a text's equal windows are one row with all their starts."""
+
+def _sampled(value: np.ndarray) -> np.ndarray:
+    """The runs that are looked up in all texts first; the same ones in each text."""
+    return value % np.uint64(SAMPLED) == 0
+
+
+def _sampled_runs(texts: Texts) -> list:
+    """Per text, its different sampled runs."""
+    found = words(texts)
+    value, at = shingles(found, SHINGLE)
+    chosen = _sampled(value)
+    value, text = value[chosen], found.text[at[chosen]]
+    order = np.lexsort((value, text))
+    value, text = value[order], text[order]
+    new = np.r_[True, (value[1:] != value[:-1]) | (text[1:] != text[:-1])][: len(value)]
+    value, text = value[new], text[new]
+    return [pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(value.view(np.int64)))]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The parts of each text that could be repeated, as runs of eight bytes; 0 stands for one that no other text has."""
+    tagged = lambda value, text: mixed(value ^ mixed(text.astype(np.uint64) + np.uint64(1)))
     for batch in batches:
         for part in slices(batch, "text"):
             found = words(Texts.of(part["text"]))
             value, at = shingles(found, SHINGLE)
-            runs = value.astype(np.uint32) | np.uint32(1)  # 0 stands for a blank
-            begin = np.searchsorted(found.text[at], np.arange(len(part)))
+            text, shared = found.text[at], part["shared"]
+            owner = np.repeat(np.arange(len(part)), shared.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            known = tagged(shared.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), owner)
+            alone = _sampled(value)
+            alone[alone] = ~np.isin(tagged(value[alone], text[alone]), known)
+            begin = np.flatnonzero(could_repeat(alone, text, width))
+            if not len(begin):
+                continue
+            apart = np.diff(begin) > width  # passages that overlap or touch are one stretch, if of one text
+            apart |= text[begin[1:]] != text[begin[:-1]]
+            begin, end = begin[np.r_[True, apart]], begin[np.r_[apart, True]] + width
+            own, value = text[begin], np.where(alone, np.uint64(0), value)
+            held = [value[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+            start = (begin - np.searchsorted(text, own)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part["text_key"].take(pa.array(own)), pa.array(start), pa.array(held, pa.binary())], ["text_key", "stretch", "runs"])
+
+
+def _bounded(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some stretches at a time, with all their runs and how many each one has."""
+    size = pc.binary_length(batch["runs"]).to_numpy(zero_copy_only=False).astype(np.int64) // 8
+    at, total = 0, np.r_[0, np.cumsum(size)]
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(total, total[at] + STRETCH_RUNS, side="right")) - 1)
+        part = batch.slice(at, end - at)
+        yield part, np.frombuffer(b"".join(part["runs"].to_pylist()), np.uint64), size[at:end]
+        at = end
+
+
+WINDOW = "key long, content long, text_key long, stretch int, low int, high int"
+
+
+def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The compact windows of each stretch, by their smallest hash; `content` stands for that and all their runs."""
+    for batch in batches:
+        for part, value, size in _bounded(batch):
+            own = np.repeat(np.arange(len(part)), size)
+            could, made = could_repeat(value == 0, own, width), []
+            for number in range(hashes()):
+                salted = np.where(value != 0, mixed(value + np.uint64(number + 1)) | np.uint64(1), ~np.uint64(0))
+                made.append(compact_windows(salted, could, width))
+            low, high, key = (np.concatenate(x) for x in zip(*made, strict=True))
+            content, own = mixed(range_hashes(value, low, high + 1) ^ key), own[low]
+            begin, rows = (np.cumsum(size) - size)[own], pa.array(own)
+            bounds = [pa.array((x - begin).astype(np.int32)) for x in (low, high)]
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), part["text_key"].take(rows), part["stretch"].take(rows), *bounds], ["key", "content", "text_key", "stretch", "low", "high"])
+
+
+FRAGMENT = "key long, content long, text_key long, high_key long, runs binary"
+
+
+def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs in each chosen window, four bytes each."""
+    for batch in batches:
+        for part, value, size in _bounded(batch):
+            runs = np.where(value != 0, value.astype(np.uint32) | np.uint32(1), np.uint32(0)).tobytes()
             windows = part["windows"]
-            text, rows = np.repeat(np.arange(len(part)), np.diff(windows.offsets.to_numpy())), windows.flatten()
-            low, high = rows.field("low").to_numpy(), rows.field("high").to_numpy()
-            starts: dict[tuple, list[int]] = {}
-            for t, key, crowded, start, a, b in zip(text.tolist(), rows.field("key").to_pylist(), rows.field("crowded").to_pylist(), low.tolist(), (begin[text] + low).tolist(), (begin[text] + high + 1).tolist(), strict=True):
-                starts.setdefault((t, key, crowded, runs[a:b].tobytes()), []).append(start)
-            if starts:
-                t, key, crowded, held = zip(*starts, strict=True)
-                own = part["text_key"].take(pa.array(t))
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(crowded), own, pa.array(list(starts.values()), pa.list_(pa.int32())), pa.array(held, pa.binary())], ["key", "crowded", "text_key", "starts", "runs"])
+            begin = np.repeat(np.cumsum(size) - size, windows.value_lengths().to_numpy())
+            rows = windows.flatten()
+            low, high = (begin + rows.field(c).to_numpy() for c in ("low", "high"))
+            held = [runs[4 * a : 4 * b + 4] for a, b in zip(low.tolist(), high.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*[rows.field(c) for c in ("key", "content", "text_key", "high_key")], pa.array(held, pa.binary())], ["key", "content", "text_key", "high_key", "runs"])
 
 
 def _table_of_runs(packed: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,44 +211,42 @@ def _blanked(runs: np.ndarray, shared: np.ndarray, known: np.ndarray, first: np.
     return np.where(shared & known[:, None] & (place >= first[:, None]) & (place <= last[:, None]), runs, np.uint32(0))
 
 
-def _held_by_several(runs: np.ndarray, cell: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Whether each run stands in windows of two or more texts of its cell."""
+def _held_by_several(runs: np.ndarray, cell: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether each run stands in windows of two or more texts of its cell; a window's texts go from `low` to `high`."""
     row, place = np.nonzero(runs)
     _, kind = np.unique(cell[row].astype(np.uint64) << np.uint64(32) | runs[row, place], return_inverse=True)
     one = np.zeros(kind.max(initial=-1) + 1, np.int64)
-    one[kind] = text[row]
+    one[kind] = low[row]
     several = np.zeros(len(one), bool)
-    several[kind[one[kind] != text[row]]] = True
+    several[kind[(one[kind] != low[row]) | (low != high)[row]]] = True
     shared = np.zeros(runs.shape, bool)
     shared[row, place] = several[kind]
     return shared
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of each window."""
+def _runs_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run of each window, without blanks."""
     for batch in batches:
         size = np.array([len(p) // 4 for p in batch["runs"].to_pylist()], np.int64)
-        row = pa.array(np.repeat(np.arange(len(batch)), size))
         run = np.frombuffer(b"".join(batch["runs"].to_pylist()), np.uint32).astype(np.int64)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(size) - size, size)
-        yield pa.RecordBatch.from_arrays([*[batch[c].take(row) for c in ("window", "key", "text_key")], pa.array(place.astype(np.int32)), pa.array(run)], ["window", "key", "text_key", "place", "run"])
+        row = pa.array(np.repeat(np.arange(len(batch)), size)[run != 0])
+        yield pa.RecordBatch.from_arrays([*[batch[c].take(row) for c in ("content", "key", "text_key", "high_key")], pa.array(run[run != 0])], ["content", "key", "text_key", "high_key", "run"])
 
 
 def _simplified(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Windows without what can't be repeated, from their first run that can be on."""
     for batch in batches:
         runs, size = _table_of_runs(batch["runs"].to_pylist(), width)
-        shared = np.zeros(runs.shape, bool)
-        places = batch["places"]
-        shared[np.repeat(np.arange(len(batch)), np.diff(places.offsets.to_numpy())), places.flatten().to_numpy()] = True
+        alone = batch["alone"]
+        row = np.repeat(np.arange(len(batch)), alone.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        shared = (runs != 0) & ~np.isin(np.arange(len(batch))[:, None] << 32 | runs.astype(np.int64), row << 32 | alone.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
         # As many blanks as a repeated stretch can have stay before its first shared run.
         known, first, last = repeated_stretch(shared, size, width)
         runs = _blanked(runs, shared, known, first, last)
         kept = np.flatnonzero(known)
-        starts = [[s + int(first[i]) for s in batch["starts"][i].as_py()] for i in kept.tolist()]
         held = [runs[i, first[i] : last[i] + 1].tobytes() for i in kept.tolist()]
         own = pa.array(kept)
-        yield pa.RecordBatch.from_arrays([batch["key"].take(own), batch["text_key"].take(own), pa.array(starts, pa.list_(pa.int32())), pa.array(held, pa.binary())], ["key", "text_key", "starts", "runs"])
+        yield pa.RecordBatch.from_arrays([*[batch[c].take(own) for c in ("key", "content", "text_key", "high_key")], pa.array(first[kept].astype(np.int32)), pa.array(held, pa.binary())], ["key", "content", "text_key", "high_key", "offset", "runs"])
 
 
 def _moved_up(runs: np.ndarray, offset: np.ndarray) -> np.ndarray:
@@ -248,7 +290,7 @@ def _compared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         low, high, side = (table[c].to_numpy() for c in ("text_key", "high_key", "side"))
         (runs, size), offset = _table_of_runs(table["runs"].to_pylist(), width), np.zeros(len(cell), np.int64)
         whole = np.flatnonzero(side < 0)  # the cell has the whole group, nothing blanked yet
-        shared = _held_by_several(runs[whole], cell[whole], low[whole])
+        shared = _held_by_several(runs[whole], cell[whole], low[whole], high[whole])
         known, first, last = repeated_stretch(shared, size[whole], width)
         offset[whole], size[whole] = first, last - first + 1
         runs[whole] = _moved_up(_blanked(runs[whole], shared, known, first, last), first)
@@ -284,29 +326,40 @@ def _compared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             smallest = least.copy()
             np.minimum.at(smallest, root, least)
             of, own = of[found], left[found]
-            made = [table[c].combine_chunks().take(pa.array(own)) for c in ("content", "text_key", "starts")]
+            made = [table[c].combine_chunks().take(pa.array(own)) for c in ("content", "text_key")]
             yield pa.RecordBatch.from_arrays(
-                [*made, pa.array(first[of] + offset[own]), pa.array(last[of] + offset[own]), pa.array(smallest[root[of]])], ["content", "text_key", "starts", "first", "last", "linked"]
+                [*made, pa.array(first[of] + offset[own]), pa.array(last[of] + offset[own]), pa.array(smallest[root[of]])], ["content", "text_key", "first", "last", "linked"]
             )
 
 
+def _stored(made: DataFrame, path: str) -> DataFrame:
+    """The same rows, written out; Spark removes the shuffles behind them at once."""
+    conf, setting = made.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        made.write.parquet(path)
+    finally:
+        conf.set(setting, before)
+    return made.sparkSession.read.parquet(path)
+
+
 def _crowded_cells(fragments: DataFrame, width: int, work: str) -> tuple[DataFrame, DataFrame]:
-    """The windows of crowded groups by their simplified content, and the cells where every two contents meet."""
-    spark = fragments.sparkSession
-    fragments = fragments.withColumn("window", F.xxhash64("key", "text_key", "runs"))
-    places = fragments.mapInArrow(_places, "window long, key long, text_key long, place int, run long")
-    shared = places.groupBy("key", "run").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").select("key", "run")
-    held = places.join(shared, ["key", "run"]).groupBy("window").agg(F.collect_set("place").alias("places"))
-    simple = fragments.join(held, "window").mapInArrow(lambda batches: _simplified(batches, width), "key long, text_key long, starts array<int>, runs binary")
-    simple.withColumn("content", F.xxhash64("key", "runs")).write.parquet(f"{work}/crowded")
-    members = spark.read.parquet(f"{work}/crowded")
-    contents = members.groupBy("key", "content").agg(F.min("text_key").alias("text_key"), F.max("text_key").alias("high_key"), F.first("runs").alias("runs"))
+    """The windows of crowded groups by their simplified content, and the cells where every two of those meet."""
+    fragments = _stored(fragments, f"{work}/crowded")
+    runs = fragments.mapInArrow(_runs_held, "content long, key long, text_key long, high_key long, run long")
+    # A run of a single text is left out of two of its windows; where more hold it, it stays in the others and matches nothing.
+    alone = runs.groupBy("key", "run").agg(F.min("text_key").alias("a"), F.max("high_key").alias("b"), F.min("content").alias("c"), F.max("content").alias("d")).where("a = b")
+    alone = alone.select("run", F.explode(F.array("c", "d")).alias("content")).groupBy("content").agg(F.collect_set("run").alias("alone"))
+    simple = fragments.join(alone, "content", "left").mapInArrow(lambda batches: _simplified(batches, width), "key long, content long, text_key long, high_key long, offset int, runs binary")
+    members = _stored(simple.withColumn("simple", F.xxhash64("key", "runs")), f"{work}/simplified")
+    contents = members.groupBy("key", "simple").agg(F.min("text_key").alias("text_key"), F.max("high_key").alias("high_key"), F.first("runs").alias("runs"))
     parts = contents.groupBy("key").agg(F.ceil(F.count("*") / CROWD).alias("parts"))
-    met = contents.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("content"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    met = contents.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("simple"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     # Side 0 meets all of its cell, 1 and 2 only each other.
     side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
     cell = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
-    return members, met.select(cell.alias("cell"), side.alias("side"), "content", "text_key", "high_key", F.array(F.lit(0)).alias("starts"), "runs")
+    return members.select("content", "simple", "offset"), met.select(cell.alias("cell"), side.alias("side"), F.col("simple").alias("content"), "text_key", "high_key", "runs")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -335,34 +388,40 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     map_texts(texts, "text", ["doc_id", "text_key"], counted, lambda part: [text_counts(words(part).text, len(part))]).select("document.*", "n_words").write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
     one_row = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_words").alias("n_words"))
-    one_row.write.parquet(f"{work}/classes")
-    classes = spark.read.parquet(f"{work}/classes")
-
-    windows = map_texts(texts, "text", ["text_key"], T.StructType([T.StructField("windows", WINDOWS)]), lambda part: _windows(part, width))
-    windows = windows.select("document.text_key", F.inline("windows")).repartition("key")
-    own = F.struct("text_key", "low", "high")  # all columns, so that both readers share one shuffle
-    groups = windows.groupBy("key").agg(F.min(own).alias("a"), F.max(own).alias("b"), F.count("*").alias("n")).where("a.text_key != b.text_key").select("key", (F.col("n") > CROWD).alias("crowded"))
-    by_text = windows.join(groups, "key").groupBy("text_key").agg(F.collect_set(F.struct("key", "crowded", "low", "high")).alias("windows"))
-    wanted = texts.join(by_text.join(classes.select("text_key", "doc_id"), "text_key"), ["doc_id", "text_key"]).select("text_key", "text", "windows")
-    wanted.mapInArrow(_fragments, FRAGMENT).write.parquet(f"{work}/fragments")
-    fragments = spark.read.parquet(f"{work}/fragments")
-
-    members, crowded = _crowded_cells(fragments.where("crowded"), width, work)
-    cells = fragments.where("not crowded").select(F.col("key").alias("cell"), F.lit(-1).alias("side"), F.lit(None).cast("long").alias("content"), "text_key", F.col("text_key").alias("high_key"), "starts", "runs")
+    classes = _stored(one_row, f"{work}/classes")
+
+    sampled = T.StructType([T.StructField("runs", T.ArrayType(T.LongType()))])
+    runs = map_texts(texts, "text", ["text_key"], sampled, _sampled_runs).select("document.text_key", F.explode("runs").alias("run")).repartition("run")
+    several = runs.groupBy("run").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a != b").select("run")
+    shared = _stored(runs.join(several, "run").groupBy("text_key").agg(F.collect_set("run").alias("shared")), f"{work}/shared")
+    wanted = classes.where(F.col("n_words") >= passage).select("text_key", "doc_id").join(shared, "text_key", "left")
+    stretches = texts.join(wanted, ["doc_id", "text_key"]).select("text_key", "text", "shared").mapInArrow(lambda batches: _stretches(batches, width), "text_key long, stretch int, runs binary")
+    stretches = _stored(stretches, f"{work}/stretches")
+
+    # Equal windows are one content, whose runs are sent out once, and only if others have its smallest hash.
+    windows = _stored(stretches.mapInArrow(lambda batches: _windows(batches, width), WINDOW), f"{work}/windows")
+    contents = windows.repartition("key").groupBy("key", "content").agg(F.min(F.struct("text_key", "stretch", "low", "high")).alias("one"), F.max("text_key").alias("high_key"))
+    groups = contents.groupBy("key").agg(F.min("one.text_key").alias("a"), F.max("high_key").alias("b"), F.count("*").alias("n")).where("a != b").select("key", "n")
+    contents = _stored(contents.join(groups, "key").select("key", "n", "content", "one.*", "high_key"), f"{work}/contents")
+
+    def fragments(chosen: DataFrame) -> DataFrame:
+        by_stretch = chosen.groupBy("text_key", "stretch").agg(F.collect_list(F.struct("key", "content", "text_key", "high_key", "low", "high")).alias("windows"))
+        return stretches.join(by_stretch, ["text_key", "stretch"]).select("runs", "windows").mapInArrow(_fragments, FRAGMENT)
+
+    simplified, crowded = _crowded_cells(fragments(contents.where(F.col("n") > CROWD)), width, work)
+    cells = fragments(contents.where((F.col("n") > 1) & (F.col("n") <= CROWD))).select(F.col("key").alias("cell"), F.lit(-1).alias("side"), "content", "text_key", "high_key", "runs")
     compared = cells.unionByName(crowded).repartition("cell").sortWithinPartitions("cell")
-    compared.mapInArrow(lambda batches: _compared(batches, width), "content long, text_key long, starts array<int>, first long, last long, linked long").write.parquet(f"{work}/found")
-    found = spark.read.parquet(f"{work}/found")
+    found = _stored(compared.mapInArrow(lambda batches: _compared(batches, width), "content long, text_key long, first long, last long, linked long"), f"{work}/found")
     # A content may repeat in several cells.  Its texts get one row each and hang together by
     # the smallest of them, as do many contents around one passage; so their links stay few.
-    of_contents = found.where("content is not null")
-    bounds = of_contents.groupBy("content").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.first("text_key").alias("linked"))
-    held_contents = members.select("content", "text_key", "starts").join(bounds, "content")
-    found.where("content is null").drop("content").unionByName(held_contents.drop("content")).select("text_key", "linked", F.explode("starts").alias("start"), "first", "last").select(
-        "text_key", "linked", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + SHINGLE - 1).alias("last")
-    ).distinct().write.parquet(f"{work}/links")
-    links = spark.read.parquet(f"{work}/links")
-
-    edges = links.select(F.col("text_key").alias("ID"), F.col("linked").alias("key")).union(of_contents.select("linked", "text_key")).distinct()
+    bounds = found.groupBy("content").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.first("linked").alias("linked"))
+    of_crowded = bounds.withColumnRenamed("content", "simple").join(simplified, "simple").select("content", (F.col("first") + F.col("offset")).alias("first"), (F.col("last") + F.col("offset")).alias("last"), "linked")
+    only_equal = contents.where("n = 1").select("content", F.lit(0).cast("long").alias("first"), (F.col("high") - F.col("low")).cast("long").alias("last"), F.col("text_key").alias("linked"))
+    start = F.col("stretch") + F.col("low")
+    links = windows.select("content", "text_key", start.alias("start")).join(bounds.unionByName(of_crowded).unionByName(only_equal), "content")
+    links = _stored(links.select("text_key", "linked", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + SHINGLE - 1).alias("last")).distinct(), f"{work}/links")
+
+    edges = links.select(F.col("text_key").alias("ID"), F.col("linked").alias("key")).union(found.select("linked", "text_key")).distinct()
     labels = connected_components(edges.select("ID").distinct(), edges, f"{work}/components")
     spans = _merged(links.select("text_key", "first", "last"))
     held = classes.join(labels.withColumnRenamed("ID", "text_key"), "text_key", "left").join(spans, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))

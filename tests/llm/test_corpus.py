@@ -89,6 +89,15 @@ def test_a_passage_that_one_text_repeats_is_found(spark):
     assert _classes(spark, texts) == [i - i % 2 for i in range(len(texts))]
 
 
+def test_a_word_said_again_and_again_gives_few_windows():
+    runs = np.r_[np.arange(1, 101), np.full(1_000, 7), np.arange(200, 300)].astype(np.uint64)
+    could = passages.could_repeat(np.zeros(len(runs), bool), np.zeros(len(runs), int), 46)
+    low, high, least = passages.compact_windows(runs, could, 46)
+    begun = np.concatenate([np.arange(a, b - 44) for a, b in zip(low, high, strict=True)])
+    assert begun.tolist() == list(range(len(runs) - 45))  # every passage lies in one window
+    assert (high - low < 91).all() and (least == 7).sum() < 30
+
+
 def test_passages_with_a_changed_word_reach_the_recall(spark):
     dice, texts = np.random.default_rng(7), []
     text = lambda n: [f"w{i}" for i in dice.integers(0, 1 << 40, n)]
