@@ -12,14 +12,14 @@ text's window, and the other way round, which is what two equally long passages
 similarity 0.8 share.
 
 So a passage with more than 1/9 of its runs in no other text can't be repeated.  One run in
-`SAMPLED` is looked up in all texts, and only stretches without too many such runs get
-windows; this leaves out most texts, and common lines shorter than a passage, but no
-repeated passage.  Equal windows are one content, compared once.
-
-Where more than `CROWD` contents have the same smallest hash, runs that only one text of
-the group holds are blanked, which makes more windows around one common passage equal.
-Those still different are dealt out as pairs of parts, so that every two meet in a task of
-bounded size.
+`SAMPLED` is looked up in all texts, and only stretches without too many such runs are
+kept; this leaves out most texts, and common lines shorter than a passage, but no
+repeated passage.  Then each run of these stretches is looked up in the others, and those
+of a single text are left out of its windows.  That makes most windows around one common
+passage equal, whatever stands next to it.  Equal windows are one content, compared once.
+
+Where more than `CROWD` contents have the same smallest hash, they are dealt out as pairs
+of parts, so that every two meet in a task of bounded size.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
 # One run in so many is looked up in all texts, to find the stretches that could be repeated.
 SAMPLED = 3
 STRETCH_RUNS = 1 << 19
-# Different windows with the same smallest hash that are compared without leaving out first what only one text has.
+# Different windows with the same smallest hash that are compared in one part.
 CROWD = 256
 CHUNK_ROWS = 4_096
 # Pairs of windows that are looked at together, pairs that are compared run by run together, and bits of a sketch.
@@ -115,18 +115,21 @@ def _sampled_runs(texts: Texts) -> list:
     return [pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(value.view(np.int64)))]
 
 
+def _among(value: np.ndarray, row: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each run is in the list of its row."""
+    tagged = lambda value, row: mixed(value ^ mixed(row.astype(np.uint64) + np.uint64(1)))
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return np.isin(tagged(value, row), tagged(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), owner))
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The parts of each text that could be repeated, as runs of eight bytes; 0 stands for one that no other text has."""
-    tagged = lambda value, text: mixed(value ^ mixed(text.astype(np.uint64) + np.uint64(1)))
     for batch in batches:
         for part in slices(batch, "text"):
             found = words(Texts.of(part["text"]))
             value, at = shingles(found, SHINGLE)
-            text, shared = found.text[at], part["shared"]
-            owner = np.repeat(np.arange(len(part)), shared.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            known = tagged(shared.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), owner)
-            alone = _sampled(value)
-            alone[alone] = ~np.isin(tagged(value[alone], text[alone]), known)
+            text, alone = found.text[at], _sampled(value)
+            alone[alone] = ~_among(value[alone], text[alone], part["shared"])
             begin = np.flatnonzero(could_repeat(alone, text, width))
             if not len(begin):
                 continue
@@ -150,39 +153,80 @@ def _bounded(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray
         at = end
 
 
+def _runs_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run of each stretch, without blanks."""
+    for batch in batches:
+        for part, value, size in _bounded(batch):
+            row = pa.array(np.repeat(np.arange(len(part)), size)[value != 0])
+            yield pa.RecordBatch.from_arrays([part["text_key"].take(row), pa.array(value[value != 0].view(np.int64))], ["text_key", "run"])
+
+
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stretch with a byte for each run: 1 if another text has it too."""
+    for batch in batches:
+        for part, value, size in _bounded(batch):
+            shared = (value != 0) & ~_among(value, np.repeat(np.arange(len(part)), size), part["alone"])
+            end = np.cumsum(size)
+            held = [shared[a:b].tobytes() for a, b in zip((end - size).tolist(), end.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*[part[c] for c in ("text_key", "stretch", "runs")], pa.array(held, pa.binary())], ["text_key", "stretch", "runs", "shared"])
+
+
+def marked_stretches(stretches: DataFrame) -> DataFrame:
+    """The stretches, and which of their runs stand in those of two or more texts."""
+    runs = stretches.mapInArrow(_runs_held, "text_key long, run long")
+    alone = runs.groupBy("run").agg(F.min("text_key").alias("text_key"), F.max("text_key").alias("b")).where("text_key = b")
+    alone = alone.groupBy("text_key").agg(F.collect_list("run").alias("alone"))
+    return stretches.join(alone, "text_key", "left").mapInArrow(_marked, "text_key long, stretch int, runs binary, shared binary")
+
+
+def _shared(part: pa.RecordBatch) -> np.ndarray:
+    """Whether another text has each run of some stretches."""
+    return np.frombuffer(b"".join(part["shared"].to_pylist()), bool)
+
+
 WINDOW = "key long, content long, text_key long, stretch int, low int, high int"
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The compact windows of each stretch, by their smallest hash; `content` stands for that and all their runs."""
+    """The compact windows of each stretch, by their smallest hash, from the first to the last passage that could be repeated.
+
+    `content` stands for that hash and all runs that other texts have.
+    """
     for batch in batches:
         for part, value, size in _bounded(batch):
-            own = np.repeat(np.arange(len(part)), size)
+            own, shared = np.repeat(np.arange(len(part)), size), _shared(part)
             could, made = could_repeat(value == 0, own, width), []
             for number in range(hashes()):
-                salted = np.where(value != 0, mixed(value + np.uint64(number + 1)) | np.uint64(1), ~np.uint64(0))
+                # The last bit tells whether another text has the run.
+                salted = np.where(value != 0, mixed(value + np.uint64(number + 1)) & ~np.uint64(1) | shared, ~np.uint64(0))
                 made.append(compact_windows(salted, could, width))
             low, high, key = (np.concatenate(x) for x in zip(*made, strict=True))
+            passages = np.flatnonzero(could_repeat(~shared, own, width))
+            first, last = np.searchsorted(passages, low), np.searchsorted(passages, high - width + 1, side="right") - 1
+            kept = (first <= last) & (key % np.uint64(2) == 1)
+            low, high, key = passages[first[kept]], passages[last[kept]] + width - 1, key[kept]
+            value = np.where(shared, value, np.uint64(0))
             content, own = mixed(range_hashes(value, low, high + 1) ^ key), own[low]
             begin, rows = (np.cumsum(size) - size)[own], pa.array(own)
             bounds = [pa.array((x - begin).astype(np.int32)) for x in (low, high)]
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), part["text_key"].take(rows), part["stretch"].take(rows), *bounds], ["key", "content", "text_key", "stretch", "low", "high"])
 
 
-FRAGMENT = "key long, content long, text_key long, high_key long, runs binary"
+CONTENT = ["key", "parts", "content", "text_key", "high_key"]
+FRAGMENT = "key long, parts long, content long, text_key long, high_key long, runs binary"
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs in each chosen window, four bytes each."""
+    """The runs in each chosen window that other texts have, four bytes each."""
     for batch in batches:
         for part, value, size in _bounded(batch):
-            runs = np.where(value != 0, value.astype(np.uint32) | np.uint32(1), np.uint32(0)).tobytes()
+            runs = np.where(_shared(part), value.astype(np.uint32) | np.uint32(1), np.uint32(0)).tobytes()
             windows = part["windows"]
             begin = np.repeat(np.cumsum(size) - size, windows.value_lengths().to_numpy())
             rows = windows.flatten()
             low, high = (begin + rows.field(c).to_numpy() for c in ("low", "high"))
             held = [runs[4 * a : 4 * b + 4] for a, b in zip(low.tolist(), high.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*[rows.field(c) for c in ("key", "content", "text_key", "high_key")], pa.array(held, pa.binary())], ["key", "content", "text_key", "high_key", "runs"])
+            yield pa.RecordBatch.from_arrays([*[rows.field(c) for c in CONTENT], pa.array(held, pa.binary())], [*CONTENT, "runs"])
 
 
 def _table_of_runs(packed: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -224,31 +268,6 @@ def _held_by_several(runs: np.ndarray, cell: np.ndarray, low: np.ndarray, high:
     return shared
 
 
-def _runs_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of each window, without blanks."""
-    for batch in batches:
-        size = np.array([len(p) // 4 for p in batch["runs"].to_pylist()], np.int64)
-        run = np.frombuffer(b"".join(batch["runs"].to_pylist()), np.uint32).astype(np.int64)
-        row = pa.array(np.repeat(np.arange(len(batch)), size)[run != 0])
-        yield pa.RecordBatch.from_arrays([*[batch[c].take(row) for c in ("content", "key", "text_key", "high_key")], pa.array(run[run != 0])], ["content", "key", "text_key", "high_key", "run"])
-
-
-def _simplified(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Windows without what can't be repeated, from their first run that can be on."""
-    for batch in batches:
-        runs, size = _table_of_runs(batch["runs"].to_pylist(), width)
-        alone = batch["alone"]
-        row = np.repeat(np.arange(len(batch)), alone.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        shared = (runs != 0) & ~np.isin(np.arange(len(batch))[:, None] << 32 | runs.astype(np.int64), row << 32 | alone.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-        # As many blanks as a repeated stretch can have stay before its first shared run.
-        known, first, last = repeated_stretch(shared, size, width)
-        runs = _blanked(runs, shared, known, first, last)
-        kept = np.flatnonzero(known)
-        held = [runs[i, first[i] : last[i] + 1].tobytes() for i in kept.tolist()]
-        own = pa.array(kept)
-        yield pa.RecordBatch.from_arrays([*[batch[c].take(own) for c in ("key", "content", "text_key", "high_key")], pa.array(first[kept].astype(np.int32)), pa.array(held, pa.binary())], ["key", "content", "text_key", "high_key", "offset", "runs"])
-
-
 def _moved_up(runs: np.ndarray, offset: np.ndarray) -> np.ndarray:
     """Each row from its offset on, blank behind its end."""
     place = np.arange(runs.shape[1]) + offset[:, None]
@@ -289,13 +308,14 @@ def _compared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         cell = np.unique(table["cell"].to_numpy(), return_inverse=True)[1]
         low, high, side = (table[c].to_numpy() for c in ("text_key", "high_key", "side"))
         (runs, size), offset = _table_of_runs(table["runs"].to_pylist(), width), np.zeros(len(cell), np.int64)
-        whole = np.flatnonzero(side < 0)  # the cell has the whole group, nothing blanked yet
+        whole = np.flatnonzero(side < 0)  # the cell has the whole group, so what only one of its texts has can't match
         shared = _held_by_several(runs[whole], cell[whole], low[whole], high[whole])
         known, first, last = repeated_stretch(shared, size[whole], width)
         offset[whole], size[whole] = first, last - first + 1
+        # As many blanks as a repeated stretch can have stay before its first shared run.
         runs[whole] = _moved_up(_blanked(runs[whole], shared, known, first, last), first)
 
-        # Windows around one common passage are equal now, and equal ones are compared as one.
+        # More windows are equal now, and equal ones are compared as one.
         left = np.flatnonzero(runs.any(axis=1))
         if not len(left):
             continue
@@ -344,22 +364,13 @@ def _stored(made: DataFrame, path: str) -> DataFrame:
     return made.sparkSession.read.parquet(path)
 
 
-def _crowded_cells(fragments: DataFrame, width: int, work: str) -> tuple[DataFrame, DataFrame]:
-    """The windows of crowded groups by their simplified content, and the cells where every two of those meet."""
-    fragments = _stored(fragments, f"{work}/crowded")
-    runs = fragments.mapInArrow(_runs_held, "content long, key long, text_key long, high_key long, run long")
-    # A run of a single text is left out of two of its windows; where more hold it, it stays in the others and matches nothing.
-    alone = runs.groupBy("key", "run").agg(F.min("text_key").alias("a"), F.max("high_key").alias("b"), F.min("content").alias("c"), F.max("content").alias("d")).where("a = b")
-    alone = alone.select("run", F.explode(F.array("c", "d")).alias("content")).groupBy("content").agg(F.collect_set("run").alias("alone"))
-    simple = fragments.join(alone, "content", "left").mapInArrow(lambda batches: _simplified(batches, width), "key long, content long, text_key long, high_key long, offset int, runs binary")
-    members = _stored(simple.withColumn("simple", F.xxhash64("key", "runs")), f"{work}/simplified")
-    contents = members.groupBy("key", "simple").agg(F.min("text_key").alias("text_key"), F.max("high_key").alias("high_key"), F.first("runs").alias("runs"))
-    parts = contents.groupBy("key").agg(F.ceil(F.count("*") / CROWD).alias("parts"))
-    met = contents.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("simple"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    # Side 0 meets all of its cell, 1 and 2 only each other.
-    side = F.when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
+def _cells(fragments: DataFrame) -> DataFrame:
+    """The cells where every two windows with the same smallest hash meet, one for each pair of parts."""
+    met = fragments.withColumn("part", F.pmod(F.xxhash64("content"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    # Side -1 is a whole group; it and side 0 meet all of their cell, 1 and 2 only each other.
+    side = F.when(F.col("parts") == 1, -1).when(F.col("part") == F.col("other"), 0).when(F.col("part") < F.col("other"), 1).otherwise(2)
     cell = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
-    return members.select("content", "simple", "offset"), met.select(cell.alias("cell"), side.alias("side"), F.col("simple").alias("content"), "text_key", "high_key", "runs")
+    return met.select(cell.alias("cell"), side.alias("side"), "content", "text_key", "high_key", "runs")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -396,7 +407,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = _stored(runs.join(several, "run").groupBy("text_key").agg(F.collect_set("run").alias("shared")), f"{work}/shared")
     wanted = classes.where(F.col("n_words") >= passage).select("text_key", "doc_id").join(shared, "text_key", "left")
     stretches = texts.join(wanted, ["doc_id", "text_key"]).select("text_key", "text", "shared").mapInArrow(lambda batches: _stretches(batches, width), "text_key long, stretch int, runs binary")
-    stretches = _stored(stretches, f"{work}/stretches")
+    stretches = _stored(marked_stretches(_stored(stretches, f"{work}/likely")), f"{work}/stretches")
 
     # Equal windows are one content, whose runs are sent out once, and only if others have its smallest hash.
     windows = _stored(stretches.mapInArrow(lambda batches: _windows(batches, width), WINDOW), f"{work}/windows")
@@ -404,21 +415,17 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     groups = contents.groupBy("key").agg(F.min("one.text_key").alias("a"), F.max("high_key").alias("b"), F.count("*").alias("n")).where("a != b").select("key", "n")
     contents = _stored(contents.join(groups, "key").select("key", "n", "content", "one.*", "high_key"), f"{work}/contents")
 
-    def fragments(chosen: DataFrame) -> DataFrame:
-        by_stretch = chosen.groupBy("text_key", "stretch").agg(F.collect_list(F.struct("key", "content", "text_key", "high_key", "low", "high")).alias("windows"))
-        return stretches.join(by_stretch, ["text_key", "stretch"]).select("runs", "windows").mapInArrow(_fragments, FRAGMENT)
-
-    simplified, crowded = _crowded_cells(fragments(contents.where(F.col("n") > CROWD)), width, work)
-    cells = fragments(contents.where((F.col("n") > 1) & (F.col("n") <= CROWD))).select(F.col("key").alias("cell"), F.lit(-1).alias("side"), "content", "text_key", "high_key", "runs")
-    compared = cells.unionByName(crowded).repartition("cell").sortWithinPartitions("cell")
+    several = contents.where("n > 1").withColumn("parts", F.ceil(F.col("n") / CROWD))
+    by_stretch = several.groupBy("text_key", "stretch").agg(F.collect_list(F.struct(*CONTENT, "low", "high")).alias("windows"))
+    fragments = stretches.join(by_stretch, ["text_key", "stretch"]).select("runs", "shared", "windows").mapInArrow(_fragments, FRAGMENT)
+    compared = _cells(fragments).repartition("cell").sortWithinPartitions("cell")
     found = _stored(compared.mapInArrow(lambda batches: _compared(batches, width), "content long, text_key long, first long, last long, linked long"), f"{work}/found")
     # A content may repeat in several cells.  Its texts get one row each and hang together by
     # the smallest of them, as do many contents around one passage; so their links stay few.
     bounds = found.groupBy("content").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.first("linked").alias("linked"))
-    of_crowded = bounds.withColumnRenamed("content", "simple").join(simplified, "simple").select("content", (F.col("first") + F.col("offset")).alias("first"), (F.col("last") + F.col("offset")).alias("last"), "linked")
     only_equal = contents.where("n = 1").select("content", F.lit(0).cast("long").alias("first"), (F.col("high") - F.col("low")).cast("long").alias("last"), F.col("text_key").alias("linked"))
     start = F.col("stretch") + F.col("low")
-    links = windows.select("content", "text_key", start.alias("start")).join(bounds.unionByName(of_crowded).unionByName(only_equal), "content")
+    links = windows.select("content", "text_key", start.alias("start")).join(bounds.unionByName(only_equal), "content")
     links = _stored(links.select("text_key", "linked", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + SHINGLE - 1).alias("last")).distinct(), f"{work}/links")
 
     edges = links.select(F.col("text_key").alias("ID"), F.col("linked").alias("key")).union(found.select("linked", "text_key")).distinct()

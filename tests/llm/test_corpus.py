@@ -89,6 +89,16 @@ def test_a_passage_that_one_text_repeats_is_found(spark):
     assert _classes(spark, texts) == [i - i % 2 for i in range(len(texts))]
 
 
+def test_a_common_passage_gives_few_different_windows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(passages, "run_dir", lambda spark, job: str(tmp_path / job))
+    dice = np.random.default_rng(8)
+    text = lambda n: [f"w{i}" for i in dice.integers(0, 1 << 40, n)]
+    notice = text(60)
+    assert set(_classes(spark, [text(40) + notice + text(40) for _ in range(300)])) == {0}
+    # Whatever stands next to the passage makes no window of its own, so the windows don't grow with the texts.
+    assert spark.read.parquet(str(tmp_path / "passages" / "contents")).count() < 300
+
+
 def test_a_word_said_again_and_again_gives_few_windows():
     runs = np.r_[np.arange(1, 101), np.full(1_000, 7), np.arange(200, 300)].astype(np.uint64)
     could = passages.could_repeat(np.zeros(len(runs), bool), np.zeros(len(runs), int), 46)
